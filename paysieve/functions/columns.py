@@ -40,12 +40,27 @@ def text_columns(fields: Iterable[StructField]) -> list[str]:
     return [field.name for field in fields if isinstance(field.dataType, StringType)]
 
 
+def _can_be_nan(field: StructField) -> bool:
+    return isinstance(field.dataType, (DoubleType, FloatType))
+
+
 def gap_sql(field: StructField) -> str:
     """SQL that is true where the field has no usable value: null or NaN. Empty text is a value."""
     name = quoted(field.name)
-    if isinstance(field.dataType, (DoubleType, FloatType)):
-        return f"({name} IS NULL OR isnan({name}))"
-    return f"({name} IS NULL)"
+    return f"({name} IS NULL OR isnan({name}))" if _can_be_nan(field) else f"({name} IS NULL)"
+
+
+def has_no_gap(fields: Iterable[StructField]) -> Column:
+    """True where none of the fields is null or NaN.
+
+    This is one condition per column on purpose. ``dropna`` makes a single condition of all of them, and if the columns
+    are cast or renamed, the optimizer derives a variant of it for every subset of them and runs out of memory.
+    """
+    conditions = (
+        f"nanvl({quoted(field.name)}, NULL) IS NOT NULL" if _can_be_nan(field) else f"{quoted(field.name)} IS NOT NULL"
+        for field in fields
+    )
+    return F.expr(" AND ".join(["true", *conditions]))
 
 
 def literal_array(values: Iterable[object], element_type: str) -> Column:

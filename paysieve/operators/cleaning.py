@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from paysieve.functions.columns import gap_sql, literal_array, quoted, select_columns
+from paysieve.functions.columns import gap_sql, has_no_gap, select_columns
 from paysieve.functions.copies import COPIES, copies_column, count_rows
 from paysieve.functions.long_form import COLUMN_NAME, COLUMN_NO, one_row_per_column
 from paysieve.operators.completeness import MIN_SHARE, SHARE_DIGITS, completeness, filled_share, is_dense
@@ -57,8 +57,8 @@ def low_cardinality_columns(columns: Sequence[str], levels: DataFrame, max_level
 
 def drop_incomplete_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The rows without null or NaN in ``columns``, which default to all."""
-    required = rows.columns if columns is None else columns
-    return rows.dropna(subset=[quoted(name) for name in required]) if required else rows
+    schema = rows.schema
+    return rows.where(has_no_gap(schema if columns is None else (schema[name] for name in columns)))
 
 
 def clean(payments: Payments, choice: ColumnChoice | None = None) -> Payments:

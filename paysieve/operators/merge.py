@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from paysieve.functions.columns import quoted, select_columns
+from paysieve.functions.columns import has_no_gap, quoted, select_columns
 from paysieve.functions.copies import COPIES, expand_copies
 from paysieve.layout import KEY, LABEL
 
@@ -132,8 +132,7 @@ class Payments:
         return self._join_counted(*sides, how)
 
     def _complete_rows(self, table: DataFrame) -> DataFrame:
-        required = [quoted(name) for name in table.columns if name in self._required]
-        return table.dropna(subset=required) if required else table
+        return table.where(has_no_gap(field for field in table.schema if field.name in self._required))
 
     def _sides(self) -> list[DataFrame]:
         wanted = self._chosen | {self.key, self.label}
