@@ -59,7 +59,9 @@ def prune_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | N
 def drop_incomplete_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the payments that have a value in every dense column to ``clean``, and return their core columns."""
     folder = job_folder(spark, "drop_incomplete_rows", output_dir)
-    return write_table(clean_payments(spark, data_dir).rows(), f"{folder}/clean").select(*CORE_COLUMNS)
+    payments = clean_payments(spark, data_dir)
+    rows = payments.with_columns([*CORE_COLUMNS, *payments.columns]).rows()
+    return write_table(rows, f"{folder}/clean").select(*CORE_COLUMNS)
 
 
 def drop_high_cardinality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

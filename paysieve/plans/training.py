@@ -18,7 +18,7 @@ from paysieve.operators import splits
 from paysieve.operators.confusion import misclassified
 from paysieve.operators.curves import scorecard
 from paysieve.operators.selection import select_features
-from paysieve.plans.stages import clean_payments, unlabelled_payments
+from paysieve.plans.stages import clean_payments, learning_rows, unlabelled_payments
 from paysieve.session import side_by_side
 from paysieve.sources.inputs import small_table
 from paysieve.sources.outputs import write_table
@@ -41,11 +41,6 @@ SMALL_MODELS = (
 RIDGE_PENALTY = 0.01
 
 
-def learning_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table, joined once for the several passes that learning makes over it."""
-    return checkpointed(clean_payments(spark, data_dir).weighted())
-
-
 def fit_on_training_side(rows: DataFrame, candidate: Candidate, without: Collection[str] = ()) -> FraudModel:
     """Fit vocabularies and classifier without a look at the holdout."""
     return train(rows.where(splits.is_training()), select_features(rows.schema, without), candidate)

@@ -15,7 +15,8 @@ from paysieve.models.search import Search, cross_validate
 from paysieve.models.training import TrainingSet, training_set
 from paysieve.operators import confusion, curves, splits, tracking
 from paysieve.operators.selection import select_features
-from paysieve.plans.training import learning_rows, score_both_sides
+from paysieve.plans.stages import learning_rows
+from paysieve.plans.training import score_both_sides
 from paysieve.sources.inputs import read_input
 from paysieve.sources.outputs import read_table, write_table
 from paysieve.sources.workspace import checkpointed, job_folder
