@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StringType, StructType
+from pyspark.sql.types import DoubleType, FractionalType, IntegralType, StringType, StructType
 
 from paysieve.functions.columns import quoted
 
@@ -37,9 +37,9 @@ def fields_fit(schema: StructType) -> Column:
     whole = [field.name for field in schema if isinstance(field.dataType, IntegralType)]
     fractional = [field.name for field in schema if isinstance(field.dataType, FractionalType)]
     castable = [
-        f"({quoted(field.name)} IS NULL OR try_cast({quoted(field.name)} AS {field.dataType.simpleString()}) IS NOT NULL)"
+        f"isnull({quoted(field.name)}) = isnull(try_cast({quoted(field.name)} AS {field.dataType.simpleString()}))"
         for field in schema
-        if field.dataType.typeName() not in ("double", StringType.typeName())
+        if not isinstance(field.dataType, (DoubleType, StringType))
     ]
     in_range = F.expr(" AND ".join(["true", *castable]))
     return _all_match(whole, WHOLE_NUMBER) & _all_match(fractional, DECIMAL_OR_NAN) & in_range

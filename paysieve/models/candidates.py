@@ -21,7 +21,11 @@ LOGISTIC = "logistic"
 TREE = "tree"
 BOOSTED = "boosted"
 
-FITTED_CLASSES = {LOGISTIC: LogisticRegressionModel, TREE: DecisionTreeClassificationModel, BOOSTED: GBTClassificationModel}
+FITTED_CLASSES = {
+    LOGISTIC: LogisticRegressionModel,
+    TREE: DecisionTreeClassificationModel,
+    BOOSTED: GBTClassificationModel,
+}
 
 # A split that changes nothing can still show a gain in the last bits of a double.
 _SMALLEST_REAL_GAIN = 1e-15

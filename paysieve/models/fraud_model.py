@@ -33,7 +33,7 @@ def set_output_columns(stage: ProbabilisticClassifier | ProbabilisticClassificat
 
 
 def apply_classifier(classifier: ProbabilisticClassificationModel | None, matrix: DataFrame) -> DataFrame:
-    """Add the ``probability`` and ``margin`` of fraud. Without a classifier no fraud is known, so the probability is 0."""
+    """Add the ``probability`` and ``margin`` of fraud. Without a classifier, the probability is 0."""
     if classifier is None:
         return matrix.withColumns({PROBABILITY: F.lit(0.0), MARGIN: F.lit(float("-inf"))})
     fraud_entries = {name: vector_to_array(F.col(vector))[1] for name, vector in _VECTORS.items()}
@@ -58,8 +58,8 @@ class FraudModel:
         gaps = ", ".join(["false", *(gap_sql(schema[name]) for name in self.encoder.features.terms)])
         checked = rows.withColumn(SCORABLE, F.expr(f"NOT array_contains(array({gaps}), true)"))
         scored = apply_classifier(self.classifier, self.encoder.with_features(checked)).drop(FEATURES)
-        results = {PROBABILITY: F.col(PROBABILITY), MARGIN: F.col(MARGIN), PREDICTION: predicted_class(F.col(PROBABILITY))}
-        return scored.withColumns({name: F.when(F.col(SCORABLE), value) for name, value in results.items()})
+        scored = scored.withColumns({name: F.when(F.col(SCORABLE), F.col(name)) for name in (PROBABILITY, MARGIN)})
+        return scored.withColumn(PREDICTION, predicted_class(F.col(PROBABILITY)))
 
     def save(self, folder: str) -> None:
         """Make this the model that ``folder`` holds. An earlier one stays in force until this one is complete."""

@@ -126,8 +126,9 @@ def odds_ratios(rows: DataFrame, columns: Sequence[str], reg_param: float, label
         varying = [name for name in columns if statistics[name].stddev]
         scaled = [f"({quoted(name)} - {statistics[name].mean!r}D) / {statistics[name].stddev!r}D" for name in varying]
         features = array_to_vector(F.expr(f"array({', '.join(scaled or ['0D'])})")).alias(FEATURES)
+        ridge = LogisticRegression(regParam=reg_param, standardization=False, **_CONVERGENCE)
         with held_for_fitting(rows.select(target(label), features, *copies_column(rows))) as (matrix, _):
-            fitted = fit_classifier(LogisticRegression(regParam=reg_param, standardization=False, **_CONVERGENCE), matrix)
+            fitted = fit_classifier(ridge, matrix)
         coefficients = dict.fromkeys(columns, 0.0) | dict(zip(varying, fitted.coefficients.toArray()))
         coefficients["intercept"] = fitted.intercept
     ratios = ({"term": term, "odds_ratio": math.exp(value)} for term, value in coefficients.items())

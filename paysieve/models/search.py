@@ -19,7 +19,7 @@ from paysieve.functions.copies import copies_column, count_rows
 from paysieve.layout import PROBABILITY
 from paysieve.models.candidates import BOOSTED, Candidate
 from paysieve.models.fraud_model import apply_classifier, set_output_columns
-from paysieve.models.training import TARGET, TrainingSet, fit_classifier
+from paysieve.models.training import TARGET, TrainingSet, fit_classifier, in_full_tasks
 from paysieve.operators import splits
 from paysieve.operators.curves import curve_areas
 from paysieve.operators.splits import FOLD, FOLDS
@@ -105,7 +105,8 @@ def _validation_scores(
     scores = [f"_score_{no}" for no in range(len(classifiers))]
     for name, classifier in zip(scores, classifiers):
         validation = apply_classifier(classifier, validation).withColumnRenamed(rank_by, name)
-    return validation.select(FOLD, TARGET, *copies_column(validation), F.posexplode(F.array(*scores)).alias(CANDIDATE, "score"))
+    by_candidate = F.posexplode(F.array(*scores)).alias(CANDIDATE, "score")
+    return validation.select(FOLD, TARGET, *copies_column(validation), by_candidate)
 
 
 def cross_validate(
@@ -123,7 +124,8 @@ def cross_validate(
     spark = training.matrix.sparkSession
     matrix = training.matrix.withColumn(FOLD, splits.fold(training.key, folds))
     sizes = dict(matrix.groupBy(FOLD).agg(count_rows(matrix)).collect())
-    others = {fold: matrix.where(F.col(FOLD) != fold) for fold in sizes}
+    for_fitting = in_full_tasks(matrix, training.row_count, parallel_fits)
+    others = {fold: for_fitting.where(F.col(FOLD) != fold) for fold in sizes}
     fitted_as = {candidate: _longest_of_its_kind(candidate, grid) for candidate in grid}
 
     def fit(task: tuple[Candidate, int]) -> ProbabilisticClassificationModel | None:
@@ -137,7 +139,9 @@ def cross_validate(
 
     def classifier(candidate: Candidate, fold: int) -> ProbabilisticClassificationModel | None:
         fitted = fits[fitted_as[candidate], fold]
-        return fitted if fitted is None or fitted_as[candidate] == candidate else first_trees(fitted, candidate.max_iter)
+        if fitted is None or fitted_as[candidate] == candidate:
+            return fitted
+        return first_trees(fitted, candidate.max_iter)
 
     def score(fold: int) -> DataFrame:
         classifiers = [classifier(candidate, fold) for candidate in grid]

@@ -23,7 +23,7 @@ from paysieve.sources.workspace import checkpointed
 TARGET = "label"
 
 # A fit makes dozens of passes. Below this many rows, starting a task costs more than its share of a pass.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 4000
 
 # Gradients are summed in a tree that is deep enough for no step to merge more than about this many.
 GRADIENTS_PER_MERGE = 100
@@ -41,6 +41,11 @@ def design_matrix(rows: DataFrame, encoder: FeatureEncoder, key: str = KEY, labe
     return encoder.with_features(rows).select(key, target(label), FEATURES, *copies_column(rows))
 
 
+def in_full_tasks(matrix: DataFrame, row_count: int, fits_at_once: int = 1) -> DataFrame:
+    """Merge partitions that are too small to be worth a task. Fits that run side by side each need fewer tasks."""
+    return matrix.coalesce(max(1, row_count // (MIN_ROWS_PER_TASK * fits_at_once)))
+
+
 @contextmanager
 def held_for_fitting(matrix: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     """Yield the matrix, cached for the length of the block, and its number of rows.
@@ -51,7 +56,7 @@ def held_for_fitting(matrix: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     cached = checkpointed(matrix).persist()
     try:
         row_count = cached.count()
-        yield cached.coalesce(max(1, row_count // MIN_ROWS_PER_TASK)), row_count
+        yield in_full_tasks(cached, row_count), row_count
     finally:
         cached.unpersist()
 

@@ -57,7 +57,9 @@ def _merged_completeness(payments: Payments) -> DataFrame:
     number = {name: position for position, name in enumerate(payments.columns, start=1)}
     in_transactions = [number[name] for name in payments.transactions.columns if name in number]
     # Both tables have a flag for the key; only the first is counted.
-    in_identities = [None if name == payments.key else number[name] for name in payments.identities.columns if name in number]
+    in_identities = [
+        None if name == payments.key else number[name] for name in payments.identities.columns if name in number
+    ]
     columns_of_word = [*batched(in_transactions, _WORD_BITS), *batched(in_identities, _WORD_BITS)]
 
     patterns = (

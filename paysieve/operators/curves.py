@@ -23,16 +23,19 @@ from paysieve.sources.workspace import checkpointed
 MAX_BROADCAST_GROUPS = 2000
 
 
-def threshold_counts(scored: DataFrame, by: Sequence[str] = (), score: str = PROBABILITY, label: str = LABEL) -> DataFrame:
+def threshold_counts(
+    scored: DataFrame, by: Sequence[str] = (), score: str = PROBABILITY, label: str = LABEL
+) -> DataFrame:
     """One row per group and distinct score, the ``threshold``.
 
     ``fraud`` and ``honest`` count the rows at the threshold and ``point`` is 1. Each of the three also comes as
     ``_so_far``, at or above the threshold, and as ``_total``.
     """
+    fraud, honest = (count_rows(scored, F.col(label) == value) for value in (1, 0))
     steps = (
         scored.where(F.col(score).isNotNull())
         .groupBy(*by, F.col(score).alias("threshold"))
-        .agg(count_rows(scored, F.col(label) == 1).alias("fraud"), count_rows(scored, F.col(label) == 0).alias("honest"))
+        .agg(fraud.alias("fraud"), honest.alias("honest"))
         .withColumn("point", F.lit(1))
     )
     return running_totals(steps, by, [F.desc("threshold")], ["fraud", "honest", "point"])
@@ -102,12 +105,11 @@ def scorecard(
 
 def _roc_points(counts: DataFrame, by: Sequence[str], point_no: Column) -> DataFrame:
     """The counts as ROC points numbered from 1, with the origin before the first."""
-    numbered = counts.withColumn("point_no", point_no)
-    point = F.struct("point_no", "threshold", _share_flagged("honest").alias("fpr"), _share_flagged("fraud").alias("tpr"))
-    origin = F.struct(
-        F.lit(0).alias("point_no"), F.lit(None).alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")
-    )
-    return numbered.select(*by, F.inline(F.when(F.col("point_no") == 1, F.array(origin, point)).otherwise(F.array(point))))
+    fpr, tpr = _share_flagged("honest").alias("fpr"), _share_flagged("fraud").alias("tpr")
+    point = F.struct("point_no", "threshold", fpr, tpr)
+    origin = F.expr("named_struct('point_no', 0, 'threshold', NULL, 'fpr', 0D, 'tpr', 0D)")
+    points = F.when(F.col("point_no") == 1, F.array(origin, point)).otherwise(F.array(point))
+    return counts.withColumn("point_no", point_no).select(*by, F.inline(points))
 
 
 def roc_curve(scored: DataFrame, by: Sequence[str] = (), score: str = PROBABILITY, label: str = LABEL) -> DataFrame:
@@ -128,7 +130,8 @@ def thinned_roc_curve(
         return F.floor((F.try_divide(fraud, "fraud_total") + F.try_divide(honest, "honest_total")) * points / 2)
 
     counts = _with_both_classes(threshold_counts(scored, by, score, label))
-    kept = counts.where(stretch(F.col("fraud_so_far"), F.col("honest_so_far")) > stretch(_above("fraud"), _above("honest")))
+    reached = stretch(F.col("fraud_so_far"), F.col("honest_so_far"))
+    kept = counts.where(reached > stretch(_above("fraud"), _above("honest")))
     return _roc_points(kept, by, F.row_number().over(Window.partitionBy(*by).orderBy("point_so_far")))
 
 
@@ -145,7 +148,11 @@ def pr_curve(scored: DataFrame, by: Sequence[str] = (), score: str = PROBABILITY
 
 
 def cutoffs_for_recall(
-    scored: DataFrame, target_percents: Sequence[int], by: Sequence[str] = (), score: str = PROBABILITY, label: str = LABEL
+    scored: DataFrame,
+    target_percents: Sequence[int],
+    by: Sequence[str] = (),
+    score: str = PROBABILITY,
+    label: str = LABEL,
 ) -> DataFrame:
     """Per group with fraud and per target: the highest threshold that catches that share of the fraud, and its cost."""
     needed = F.col("target_percent") * F.col("fraud_total")
@@ -174,7 +181,8 @@ def approx_curve_areas(
     and the bin between two edges holds only about ``2 / bins`` of the fraud, however the scores are distributed.
     """
     edge_count = bins // 2 + 1
-    rows = scored.where(F.col(score).isNotNull()).select(F.struct(*by).alias("_group"), score, label, *copies_column(scored))
+    carried = [label, *copies_column(scored)]
+    rows = scored.where(F.col(score).isNotNull()).select(F.struct(*by).alias("_group"), score, *carried)
     quantiles = literal_array((edge / (edge_count - 1) for edge in range(edge_count)), "double")
     edges = checkpointed(
         rows.where(F.col(label) == 1).groupBy("_group").agg(F.percentile_approx(score, quantiles).alias("_edges"))
@@ -187,6 +195,7 @@ def approx_curve_areas(
     below = F.col("_below")
     for power in reversed(range(edge_count.bit_length())):
         step = 2**power
-        located = located.withColumn("_below", below + F.when(F.get("_edges", below + (step - 1)) < F.col(score), step).otherwise(0))
+        is_past = F.get("_edges", below + (step - 1)) < F.col(score)
+        located = located.withColumn("_below", below + F.when(is_past, step).otherwise(0))
     score_bin = 2 * below + F.when(F.get("_edges", below) == F.col(score), 1).otherwise(0)
-    return curve_areas(located.select("_group.*", score_bin.alias("_bin"), label, *copies_column(scored)), by, "_bin", label)
+    return curve_areas(located.select("_group.*", score_bin.alias("_bin"), *carried), by, "_bin", label)

@@ -106,7 +106,8 @@ def control_totals(rows: DataFrame) -> DataFrame:
         F.count("*").alias("distinct_values"),
         F.sum(F.col("size") * F.col("row_count")).alias("total"),
     )
-    data_type = F.element_at(literal_array((field.dataType.simpleString() for field in fields), "string"), F.col(COLUMN_NO))
+    types = literal_array((field.dataType.simpleString() for field in fields), "string")
+    data_type = F.element_at(types, F.col(COLUMN_NO))
     return one_row_per_column(totals, fields.names).fillna(0).select(
         COLUMN_NAME, COLUMN_NO, data_type.alias("data_type"), "value_count", "distinct_values", "total"
     )

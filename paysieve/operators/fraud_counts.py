@@ -1,4 +1,4 @@
-"""How much fraud there is, overall and by category. Each report is one aggregate that is combined before its shuffle."""
+"""How much fraud there is, overall and by category. Each report is one aggregate, combined before its shuffle."""
 
 from __future__ import annotations
 
@@ -34,7 +34,8 @@ def class_balance(rows: DataFrame, label: str = LABEL) -> DataFrame:
 
 def fraud_counts(rows: DataFrame, by: Sequence[str], label: str = LABEL) -> DataFrame:
     """``count_fraud`` and ``count`` of every group. Works on streams."""
-    return rows.groupBy(*by).agg(count_rows(rows, F.col(label) == 1).alias("count_fraud"), count_rows(rows).alias("count"))
+    frauds = count_rows(rows, F.col(label) == 1)
+    return rows.groupBy(*by).agg(frauds.alias("count_fraud"), count_rows(rows).alias("count"))
 
 
 def with_fraud_rate(counts: DataFrame) -> DataFrame:
@@ -51,8 +52,10 @@ def fraud_overview(rows: DataFrame, categories: Sequence[str], label: str = LABE
     """The class counts and the ``defrauded_groups`` of several columns, as ``report`` and ``group_value``."""
     reports = [label, *categories]
     counts = fraud_counts(level_rows(rows, reports, keep=[label]), [COLUMN_NO, LEVEL], label)
-    named = counts.select(column_name(reports).alias("report"), F.col(LEVEL).alias("group_value"), "count_fraud", "count")
-    return named.where((F.col("report") == label) | (F.col("group_value").isNotNull() & (F.col("count_fraud") > 0)))
+    is_reported = (column_name(reports) == label) | (F.col(LEVEL).isNotNull() & (F.col("count_fraud") > 0))
+    return counts.where(is_reported).select(
+        column_name(reports).alias("report"), F.col(LEVEL).alias("group_value"), "count_fraud", "count"
+    )
 
 
 def fraud_rates(rows: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:

@@ -57,5 +57,6 @@ def preview(rows: DataFrame, order_by: str = KEY, size: int = 25) -> DataFrame:
     """The first ``size`` rows by ``order_by``, numbered in ``row_no``. Each copy of a row takes a place."""
     first = rows.orderBy(order_by).limit(size)
     repeats = F.explode(F.sequence(F.lit(1), F.least(copies(rows), F.lit(size))))
-    numbered = first.withColumn("_repeat", repeats).select(F.row_number().over(Window.orderBy(order_by)).alias("row_no"), "*")
+    row_no = F.row_number().over(Window.orderBy(order_by)).alias("row_no")
+    numbered = first.withColumn("_repeat", repeats).select(row_no, "*")
     return numbered.where(F.col("row_no") <= size).drop(COPIES, "_repeat")

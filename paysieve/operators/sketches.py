@@ -64,12 +64,16 @@ def equal_count_cuts(rows: DataFrame, columns: Sequence[str], bins: int) -> Data
 
 
 def _sketched_cuts(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
+    def aggregate_sql(column: str) -> str:
+        return f"kll_sketch_agg_double(double({column}), {QUANTILE_SKETCH_SIZE})"
+
     ranks = literal_array((cut_no / bins for cut_no in range(1, bins)), "double")
+    cuts = F.posexplode(F.kll_sketch_get_quantile_double("sketch", ranks)).alias("position", "cut_value")
     return (
-        _partial_sketches(rows, columns, lambda column: f"kll_sketch_agg_double(double({column}), {QUANTILE_SKETCH_SIZE})")
+        _partial_sketches(rows, columns, aggregate_sql)
         .groupBy(COLUMN_NO)
         .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
-        .select(COLUMN_NO, F.posexplode(F.kll_sketch_get_quantile_double("sketch", ranks)).alias("position", "cut_value"))
+        .select(COLUMN_NO, cuts)
         .withColumn("cut_no", F.col("position") + 1)
     )
 

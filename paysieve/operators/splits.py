@@ -6,7 +6,7 @@ change with the order or partitioning of the input, or when a task is run again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.layout import KEY
@@ -37,6 +37,14 @@ def side(key: str = KEY, train_share: float = TRAIN_SHARE, seed: int = SEED) ->
     return F.when(is_training(key, train_share, seed), TRAIN).otherwise(HOLDOUT).alias(SIDE)
 
 
+def split(
+    rows: DataFrame, key: str = KEY, train_share: float = TRAIN_SHARE, seed: int = SEED
+) -> tuple[DataFrame, DataFrame]:
+    """The training rows and the holdout rows."""
+    training = is_training(key, train_share, seed)
+    return rows.where(training), rows.where(~training)
+
+
 def fold(key: str = KEY, folds: int = FOLDS, seed: int = SEED) -> Column:
     """0 to ``folds - 1`` with equal chance, independently of the side."""
     return F.floor(_draw(key, seed, FOLD) * folds).cast("int").alias(FOLD)

@@ -53,10 +53,10 @@ class Vocabulary:
         levels = checkpointed(ranked.select(column_name(columns), LEVEL, index, "row_count", "group_size"))
 
         short_level = F.when(F.octet_length(LEVEL) <= COMMON_LEVEL_BYTES, F.col(LEVEL))
-        head = levels.where(F.col(LEVEL_INDEX) < common_levels).select(COLUMN_NAME, LEVEL_INDEX, "group_size", short_level)
+        head = levels.where(F.col(LEVEL_INDEX) < common_levels)
         sizes = dict.fromkeys(columns, 0)
         common: dict[str, list[str | None]] = {name: [] for name in columns}
-        for name, _, size, level in sorted(head.collect()):
+        for name, _, size, level in sorted(head.select(COLUMN_NAME, LEVEL_INDEX, "group_size", short_level).collect()):
             sizes[name] = size
             common[name].append(level)
         return cls(levels.drop("group_size"), sizes, common)
@@ -95,7 +95,8 @@ class Vocabulary:
     def write(self, path: str) -> None:
         """Write to a new folder."""
         self.table.write.parquet(f"{path}/levels")
-        filesystem.write_json(self.table.sparkSession, f"{path}/common.json", {"sizes": self.sizes, "common": self.common})
+        summary = {"sizes": self.sizes, "common": self.common}
+        filesystem.write_json(self.table.sparkSession, f"{path}/common.json", summary)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Vocabulary:

@@ -83,7 +83,7 @@ def select_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The role of each clean column, and its place among the terms of the full model and of the one without v features."""
+    """The role of each clean column, and its place among the model terms with and without the v features."""
     schema = clean_payments(spark, data_dir).schema
     features = selection.select_features(schema)
     roles = {KEY: "key", LABEL: "label"}
@@ -91,7 +91,8 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = _places(features.terms)
     reduced_terms = _places(selection.select_features(schema, without=PROVIDER_FEATURES).terms)
     rows = (
-        {COLUMN_NAME: name, "column_role": roles[name], "term_no": terms.get(name), "reduced_term_no": reduced_terms.get(name)}
+        {COLUMN_NAME: name, "column_role": roles[name]}
+        | {"term_no": terms.get(name), "reduced_term_no": reduced_terms.get(name)}
         for name in schema.names
     )
     return small_table(spark, rows, "column_name string, column_role string, term_no int, reduced_term_no int")

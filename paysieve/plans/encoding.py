@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import quoted
+from paysieve.functions.copies import expand_copies
 from paysieve.functions.long_form import COLUMN_NAME
 from paysieve.functions.vectors import nonzero_slots, nonzero_values, vector_width
 from paysieve.layout import KEY, LABEL, TIME
@@ -72,7 +73,7 @@ def build_design_matrix(spark: SparkSession, data_dir: str, output_dir: str | No
     ColumnChoice(tuple(payments.columns)).save(spark, f"{folder}/column_choice")
     encoder.save(f"{folder}/encoder")
     vector = F.col(FEATURES)
-    return write_table(design_matrix(payments.rows(), encoder), f"{folder}/design_matrix").select(
+    return write_table(expand_copies(design_matrix(payments.weighted(), encoder)), f"{folder}/design_matrix").select(
         KEY,
         TARGET,
         vector_width(vector).alias("width"),

@@ -78,7 +78,7 @@ def complete_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unlabelled_profile_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column's filled share among labelled and unlabelled payments, to see whether the column choice still fits."""
+    """Each column's filled share among labelled and unlabelled payments, to see if the column choice still fits."""
     return profiles.profile_shift(
         profiles.completeness(merged_payments(spark, data_dir)),
         profiles.completeness(unlabelled_payments(spark, data_dir)),

@@ -36,7 +36,8 @@ MODEL_NAMES = (*SEARCHED_MODELS, REDUCED_MODEL)
 def _report_and_clean(spark: SparkSession, transaction_files: str, identity_files: str, folder: str) -> None:
     """Write the reports and, last of all, the checkpoint, so that a finished checkpoint vouches for them too."""
     payments = merge_deliveries(
-        read_delivery(spark, transaction_files, TRANSACTION_SCHEMA), read_delivery(spark, identity_files, IDENTITY_SCHEMA)
+        read_delivery(spark, transaction_files, TRANSACTION_SCHEMA),
+        read_delivery(spark, identity_files, IDENTITY_SCHEMA),
     )
     categories = [PRODUCT, CARD_COMPANY]
     write_table(fraud_overview(payments.with_columns(categories).counted(), categories), f"{folder}/fraud_report")

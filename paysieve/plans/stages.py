@@ -56,7 +56,7 @@ def restore_delivery(spark: SparkSession, data_dir: str, table: str, folder: str
 
 
 def read_delivery(spark: SparkSession, files: str, declared: StructType) -> InferredTable:
-    """Delivered records with inferred types. Without a single file there is no header, so the declared one stands in."""
+    """Delivered records with inferred types. Without any file there is no header, so the declared one stands in."""
     table = read_inferred(spark, files, keep_as_text=NAME_COLUMNS)
     return table if table.rows.columns else InferredTable(read_declared(spark, files, declared), 0)
 

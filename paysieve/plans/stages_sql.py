@@ -35,7 +35,8 @@ CLEAN = f"""{MERGED},
 kept AS (
     SELECT column_name, data_type, row_number() OVER (ORDER BY merged_profile.column_no) AS place
     FROM merged_profile WHERE filled_percent >= 95),
-numeric_features AS (SELECT * FROM kept WHERE data_type <> 'string' AND column_name NOT IN ('transactionid', 'isfraud')),
+numeric_features AS (
+    SELECT * FROM kept WHERE data_type <> 'string' AND column_name NOT IN ('transactionid', 'isfraud')),
 gaps AS (SELECT row_id, column_name FROM merged_cells SEMI JOIN kept USING (column_name) WHERE is_gap),
 clean AS (SELECT * FROM merged ANTI JOIN gaps USING (row_id)),
 clean_cells AS (

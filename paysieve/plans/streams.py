@@ -35,7 +35,11 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
         spark.read.schema(records.schema)
         .parquet(f"{folder}/records")
         .groupBy("file_id")
-        .agg(F.count("*").alias("kept"), F.count_if(F.col(LABEL) == 1).alias("count_fraud"), F.sum(AMOUNT).alias("amount"))
+        .agg(
+            F.count("*").alias("kept"),
+            F.count_if(F.col(LABEL) == 1).alias("count_fraud"),
+            F.sum(AMOUNT).alias("amount"),
+        )
     )
 
 
@@ -70,7 +74,7 @@ def stream_daily_confusion(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_score_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each arriving unlabelled payment one entry in ``verdicts``. The first run trains the ``model`` for all runs."""
+    """Give each arriving unlabelled payment one entry in ``verdicts``. Only the first run trains the ``model``."""
     folder = job_folder(spark, "stream_score_payments", output_dir)
     if not is_finished(spark, f"{folder}/model"):
         save_scoring_model(spark, data_dir, f"{folder}/model")

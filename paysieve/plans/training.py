@@ -144,8 +144,7 @@ def boosting_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = learning_rows(spark, data_dir)
     model = fit_on_training_side(rows, STANDARD_BOOSTED)
     kept_rows = rows.agg(count_rows(rows)).first()[0]
-    sides = (splits.is_training(), ~splits.is_training())
-    losses = zip(*side_by_side(spark, lambda side: inspection.loss_by_tree(model, rows.where(side)), sides))
+    losses = zip(*side_by_side(spark, lambda side: inspection.loss_by_tree(model, side), splits.split(rows)))
     trace = (
         {"round_no": trees, "kept_rows": kept_rows, "train_loss": train_loss, "holdout_loss": holdout_loss}
         for trees, (train_loss, holdout_loss) in enumerate(losses, start=1)

@@ -54,9 +54,8 @@ def tune_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def tune_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate eight boosted models that differ in depth, bins and number of trees."""
     folds = _tune(spark, data_dir, "tune_boosted_trees", output_dir, BOOSTED_GRID)
-    return folds.select(
-        tracking.CANDIDATE, splits.FOLD, "max_depth", "max_bins", "max_iter", "fold_rows", "fold_auc", "mean_auc", "is_best"
-    )
+    parameters = ("max_depth", "max_bins", "max_iter")
+    return folds.select(tracking.CANDIDATE, splits.FOLD, *parameters, "fold_rows", "fold_auc", "mean_auc", "is_best")
 
 
 def tune_across_families(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,7 +63,9 @@ def tune_across_families(spark: SparkSession, data_dir: str, output_dir: str | N
     return _tune(spark, data_dir, "tune_across_families", output_dir, MIXED_GRID)
 
 
-def _select(spark: SparkSession, data_dir: str, job: str, output_dir: str | None, grid: Sequence[Candidate]) -> DataFrame:
+def _select(
+    spark: SparkSession, data_dir: str, job: str, output_dir: str | None, grid: Sequence[Candidate]
+) -> DataFrame:
     folder = job_folder(spark, job, output_dir)
     rows = learning_rows(spark, data_dir)
     with training_side(rows) as training:

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A megabyte of these files is millions of values, which is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Code generated for hundreds of columns is slow to compile, so more of it is kept.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than building the expression.
@@ -35,7 +37,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> list[Result]:
     """Submit the Spark jobs of independent pieces of work together, so that one's pauses leave no executor idle."""
     with ThreadPoolExecutor(at_once) as pool:
         # Each piece is wrapped on its own, so that it gets its own copy of the caller's job group and properties.

@@ -22,7 +22,9 @@ def raise_alerts(scores: DataFrame, alert_table: str, every: str | None = None)
         return append_stream(first_deliveries(alerts, [MODEL, KEY]), alert_table, every)
 
 
-def summarise_alerts(spark: SparkSession, alert_table: str, summary_table: str, every: str | None = None) -> StreamingQuery:
+def summarise_alerts(
+    spark: SparkSession, alert_table: str, summary_table: str, every: str | None = None
+) -> StreamingQuery:
     """Follow the alert table, and upsert the count, amount and time span of each card that gets a new alert."""
     schema = ", ".join(f"{name} {data_type}" for name, data_type in ALERT_TYPES.items())
     summary = (

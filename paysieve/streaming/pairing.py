@@ -6,6 +6,8 @@ row whose partner is missing is parked in a Parquet table, and the merged table
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -64,6 +66,5 @@ def merge_streams(
     )
     create_table(arrivals.sparkSession, merged_table, _unpacked(arrivals, key).schema)
     create_table(arrivals.sparkSession, waiting_table, arrivals.schema)
-    return process_batches(
-        arrivals, lambda batch, batch_id: merge_arrivals(batch, batch_id, merged_table, waiting_table, key), merged_table, every
-    )
+    merge = partial(merge_arrivals, merged_table=merged_table, waiting_table=waiting_table, key=key)
+    return process_batches(arrivals, merge, merged_table, every)

@@ -27,7 +27,8 @@ def verdicts(model: FraudModel, transactions: DataFrame, identities: DataFrame,
         for table in (transactions, identities)
     )
     looked_up = payments.drop(COPIES).join(known.withColumnRenamed(COPIES, "_identity_rows").hint("merge"), key, "left")
-    status = F.when(F.col("_identity_rows").isNull(), "no_identity").when(F.col(SCORABLE), "scored").otherwise("incomplete")
+    found_status = F.when(F.col(SCORABLE), "scored").otherwise("incomplete")
+    status = F.when(F.col("_identity_rows").isNull(), "no_identity").otherwise(found_status)
     results = [F.when(F.col("status") == "scored", F.col(name)).alias(name) for name in (PROBABILITY, PREDICTION)]
     return model.score(looked_up).withColumn("status", status).select(key, "status", *results)
 
@@ -41,13 +42,13 @@ def score_stream(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append the verdict of each payment that has none yet. Identities are read afresh for each batch."""
-    schema = StructType([transactions.schema[key], *StructType.fromDDL(f"status string, {PROBABILITY} double, {PREDICTION} int")])
-    create_table(transactions.sparkSession, table, schema)
+    verdict_fields = StructType.fromDDL(f"status string, {PROBABILITY} double, {PREDICTION} int")
+    create_table(transactions.sparkSession, table, StructType([transactions.schema[key], *verdict_fields]))
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         spark, nearby = batch.sparkSession, within_key_range(batch, key)
         judged = read_table(spark, table).where(nearby).select(key)
-        fresh = verdicts(model, batch, read_identities(spark).where(nearby), key).join(judged.hint("merge"), key, "left_anti")
-        append_batch(fresh, table, batch_id)
+        arrived = verdicts(model, batch, read_identities(spark).where(nearby), key)
+        append_batch(arrived.join(judged.hint("merge"), key, "left_anti"), table, batch_id)
 
     return process_batches(transactions, judge, table, every)

@@ -17,8 +17,9 @@ NAN = float("nan")
 # One payment is delivered this often, and so is its identity.
 HOT_COPIES = 40
 
-ODD_TEXTS = ["", " ", "a", "A", "a ", "007", " 7 ", "1e3", "null", "NaN", "\\N", 'x "y", z\\', "é", "é"]
-ODD_TEXTS += ["～", "\U0001f9ed", "#1", '""']
+ODD_TEXTS = ["", " ", "a", "A", "a ", "007", " 7 ", "1e3", "null", "NaN", "\\N", 'x "y", z\\', "#1", '""']
+ODD_TEXTS += ["\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"]
+ODD_TEXTS += ["\N{FULLWIDTH TILDE}", "\N{COMPASS}"]
 
 BAD_NUMBERS = ["n/a", "12d", "1f", "Inf", "Infinity", "nan", " 1", "1 ", "0x10", "1.2.3", "1,5", "-", ".", "1e"]
 GOOD_NUMBERS = ["NaN", "+1", "-.5", "5.", "1e3", "1E-3", "007"]
@@ -138,7 +139,8 @@ def _tuning_log(chance: random.Random) -> pa.Table:
 
 
 def _with_ints(table: pa.Table, *names: str) -> pa.Table:
-    return table.cast(pa.schema(field.with_type(pa.int32()) if field.name in names else field for field in table.schema))
+    fields = [field.with_type(pa.int32()) if field.name in names else field for field in table.schema]
+    return table.cast(pa.schema(fields))
 
 
 def awkward_tables() -> dict[str, pa.Table]:

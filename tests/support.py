@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -21,6 +23,32 @@ def scale_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+class JobRuns:
+    """Runs a set of jobs side by side as soon as one result is asked for, since small jobs mostly wait on planning."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, jobs: Iterable[Callable], output_root: Path) -> None:
+        self.spark, self.data_dir, self.jobs, self.output_root = spark, data_dir, list(jobs), output_root
+        self._pool = ThreadPoolExecutor(4)
+        self._runs: dict[Callable, Future] = {}
+
+    def folder(self, job: Callable) -> str:
+        """Where the job writes."""
+        return str(self.output_root / job.__name__)
+
+    def result(self, job: Callable) -> pa.Table:
+        """What the job returns."""
+        if not self._runs:
+            self._runs = {each: self._pool.submit(self._run, each) for each in dict.fromkeys([job, *self.jobs])}
+        return self._runs[job].result()
+
+    def close(self) -> None:
+        self._pool.shutdown(cancel_futures=True)
+
+    def _run(self, job: Callable) -> pa.Table:
+        where_to_write = [self.folder(job)] if "output_dir" in inspect.signature(job).parameters else []
+        return job(self.spark, self.data_dir, *where_to_write).toArrow()
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of the given tuples."""
     fields = StructType.fromDDL(schema)

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns that result, on the supplied tables and on awkward ones."""
 
+from contextlib import closing
+
 import pytest
 
 from paysieve.plans import (
@@ -20,7 +22,7 @@ from paysieve.plans import (
     tuning,
     tuning_sql,
 )
-from tests.support import assert_matches_sql, scale_dir
+from tests.support import JobRuns, assert_matches_sql, scale_dir
 
 STATED_JOBS = {
     ingest.ingest_transaction_csv: ingest_sql.VALID_TRANSACTIONS,
@@ -93,6 +95,7 @@ JOBS_ON_NOTHING = [
     ingest.load_and_merge_csv,
     ingest.csv_infer_schema,
     cleaning.prune_sparse_columns,
+    cleaning.drop_incomplete_rows,
     cleaning.clean_and_checkpoint,
     cleaning.completeness_threshold_sweep,
     profiling.stage_shapes,
@@ -105,17 +108,34 @@ JOBS_ON_NOTHING = [
 ]
 
 
+@pytest.fixture(scope="module")
+def supplied(spark, tmp_path_factory):
+    with closing(JobRuns(spark, scale_dir("sf0.001"), STATED_JOBS, tmp_path_factory.mktemp("out"))) as runs:
+        yield runs
+
+
+@pytest.fixture(scope="module")
+def awkward(spark, awkward_dir, tmp_path_factory):
+    with closing(JobRuns(spark, awkward_dir, STATED_JOBS, tmp_path_factory.mktemp("out"))) as runs:
+        yield runs
+
+
+@pytest.fixture(scope="module")
+def empty(spark, empty_dir, tmp_path_factory):
+    with closing(JobRuns(spark, empty_dir, JOBS_ON_NOTHING, tmp_path_factory.mktemp("out"))) as runs:
+        yield runs
+
+
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_supplied_tables(spark, job):
-    data_dir = scale_dir("sf0.001")
-    assert_matches_sql(job(spark, data_dir).toArrow(), data_dir, STATED_JOBS[job])
+def test_on_supplied_tables(supplied, job):
+    assert_matches_sql(supplied.result(job), supplied.data_dir, STATED_JOBS[job])
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_awkward_tables(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir).toArrow(), awkward_dir, STATED_JOBS[job])
+def test_on_awkward_tables(awkward, job):
+    assert_matches_sql(awkward.result(job), awkward.data_dir, STATED_JOBS[job])
 
 
 @pytest.mark.parametrize("job", JOBS_ON_NOTHING)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir).toArrow(), empty_dir, STATED_JOBS[job])
+def test_on_empty_tables(empty, job):
+    assert_matches_sql(empty.result(job), empty.data_dir, STATED_JOBS[job])
