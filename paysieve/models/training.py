@@ -69,6 +69,8 @@ def fit_classifier(estimator: ProbabilisticClassifier, matrix: DataFrame) -> Pro
     if isinstance(estimator, LogisticRegression):
         depth = math.ceil(math.log(max(matrix.rdd.getNumPartitions(), 1), GRADIENTS_PER_MERGE))
         estimator.setAggregationDepth(max(depth, 2))
+        # Told of two classes, this learner takes a label that never varies for fraud, so it must count them itself.
+        matrix = matrix.withMetadata(TARGET, {"ml_attr": {"type": "numeric"}})
     return estimator.fit(matrix)
 
 
