@@ -27,8 +27,9 @@ from paysieve.operators.tracking import CANDIDATE, RUN, summarise_fits
 from paysieve.session import side_by_side
 from paysieve.sources.inputs import small_table
 
-# A fit leaves the cluster idle between its passes, so this many run side by side.
-PARALLEL_FITS = 8
+# A fit leaves the cluster idle between its passes, so several run side by side.
+MIN_PARALLEL_FITS = 2
+MAX_PARALLEL_FITS = 8
 
 # Means are cut off here, well above the noise of a floating-point sum, so that equal candidates really tie.
 _MEAN_DIGITS = 12
@@ -98,6 +99,12 @@ def _longest_of_its_kind(candidate: Candidate, grid: Sequence[Candidate]) -> Can
     return max(alike, key=lambda other: other.max_iter)
 
 
+def _fits_to_fill_the_cluster(matrix: DataFrame) -> int:
+    """Enough fits for four tasks per core. Each fit caches its own form of the matrix, so more would only spill."""
+    cores = matrix.sparkSession.sparkContext.defaultParallelism
+    return min(max(4 * cores // max(matrix.rdd.getNumPartitions(), 1), MIN_PARALLEL_FITS), MAX_PARALLEL_FITS)
+
+
 def _validation_scores(
     validation: DataFrame, classifiers: Sequence[ProbabilisticClassificationModel | None], rank_by: str
 ) -> DataFrame:
@@ -114,7 +121,7 @@ def cross_validate(
     grid: Sequence[Candidate],
     folds: int = FOLDS,
     rank_by: str = PROBABILITY,
-    parallel_fits: int = PARALLEL_FITS,
+    parallel_fits: int | None = None,
 ) -> Search:
     """Fit every candidate without each fold in turn, and take the exact ROC area of its scores on that fold.
 
@@ -122,6 +129,7 @@ def cross_validate(
     rows as Spark's evaluator does by default, which understates trees: it orders leaves by frauds, not fraud share.
     """
     spark = training.matrix.sparkSession
+    parallel_fits = parallel_fits or _fits_to_fill_the_cluster(training.matrix)
     matrix = training.matrix.withColumn(FOLD, splits.fold(training.key, folds))
     sizes = dict(matrix.groupBy(FOLD).agg(count_rows(matrix)).collect())
     for_fitting = in_full_tasks(matrix, training.row_count, parallel_fits)

@@ -71,6 +71,9 @@ def fit_classifier(estimator: ProbabilisticClassifier, matrix: DataFrame) -> Pro
         estimator.setAggregationDepth(max(depth, 2))
         # Told of two classes, this learner takes a label that never varies for fraud, so it must count them itself.
         matrix = matrix.withMetadata(TARGET, {"ml_attr": {"type": "numeric"}})
+    elif len(matrix.select(TARGET).take(2)) == 1:
+        # Trees allow no more bins than rows, and a one-hot slot needs two. A row given twice has the same shares.
+        matrix = matrix.union(matrix)
     return estimator.fit(matrix)
 
 

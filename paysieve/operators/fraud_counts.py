@@ -61,6 +61,7 @@ def fraud_overview(rows: DataFrame, categories: Sequence[str], label: str = LABE
 def fraud_rates(rows: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
     """For every level of every column, null included: its counts, its ``fraud_rate`` and its share of all fraud."""
     counts = checkpointed(fraud_counts(level_rows(rows, columns, keep=[label]), [COLUMN_NO, LEVEL], label))
+    # One row per column, however many levels there are.
     per_column = counts.groupBy(COLUMN_NO).agg(F.sum("count_fraud").alias("all_fraud"))
     return with_fraud_rate(counts.join(F.broadcast(per_column), COLUMN_NO)).select(
         column_name(columns),

@@ -22,19 +22,26 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[Column],
     Rows that tie in ``order`` enter together and share a task, so heavy ties should be aggregated first.
     """
     # Range bounds come from a sample. The checkpoint fixes them for both uses below and for any retried task.
-    blocks = checkpointed(rows.repartitionByRange(*by, *order).withColumn(_BLOCK, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*by, *order).withColumn(_BLOCK, F.spark_partition_id())
+    # Sorting by the order alone is fast, and leaves little to do for the window's slower sort by all its keys.
+    blocks = checkpointed(ranges.sortWithinPartitions(*order))
+    block_count = blocks.rdd.getNumPartitions()
+
     in_block = Window.partitionBy(_BLOCK, *by).orderBy(*order)
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {f"{amount}_so_far": F.sum(amount).over(in_block) for amount in amounts}
     sums |= {f"{amount}_total": F.sum(amount).over(whole_block) for amount in amounts}
-    totals = blocks.withColumns(sums)
-    if blocks.rdd.getNumPartitions() > 1:
-        totals = (
-            totals.withColumn("_piece", F.struct(_BLOCK, *by))
-            .join(F.broadcast(_sums_of_other_blocks(blocks, by, amounts)), "_piece", "left")
-            .withColumns({name: F.col(name) + F.coalesce(F.col("_elsewhere")[name], F.lit(0)) for name in sums})
-        )
-    return totals.drop(_BLOCK, "_piece", "_elsewhere")
+    if block_count <= 1:
+        return blocks.withColumns(sums).drop(_BLOCK)
+    return (
+        # Hashing the block numbers would give some tasks several blocks and others none.
+        blocks.repartitionById(block_count, _BLOCK)
+        .withColumns(sums)
+        .withColumn("_piece", F.struct(_BLOCK, *by))
+        .join(F.broadcast(_sums_of_other_blocks(blocks, by, amounts)), "_piece", "left")
+        .withColumns({name: F.col(name) + F.coalesce(F.col("_elsewhere")[name], F.lit(0)) for name in sums})
+        .drop(_BLOCK, "_piece", "_elsewhere")
+    )
 
 
 def _sums_of_other_blocks(blocks: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:

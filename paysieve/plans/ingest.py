@@ -57,7 +57,7 @@ def load_and_merge_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     folder = job_folder(spark, "load_and_merge_csv", output_dir)
     transactions, identities = _inferred_deliveries(spark, data_dir, folder)
-    merged = write_table(merge_deliveries(transactions, identities).rows(), f"{folder}/merged")
+    merged = write_table(merge_deliveries(transactions.rows, identities.rows).rows(), f"{folder}/merged")
 
     stages = {"transaction": transactions, "identity": identities, "merged": (merged, merged.count())}
     shapes = (
@@ -76,7 +76,8 @@ def fraud_report_from_csv(spark: SparkSession, data_dir: str, output_dir: str |
     Writes these as ``fraud_report``, and statistics of every merged column as ``column_summary``.
     """
     folder = job_folder(spark, "fraud_report_from_csv", output_dir)
-    merged = checkpointed(merge_deliveries(*_inferred_deliveries(spark, data_dir, folder)).weighted())
+    transactions, identities = _inferred_deliveries(spark, data_dir, folder)
+    merged = checkpointed(merge_deliveries(transactions.rows, identities.rows).weighted())
     write_table(describe_table(merged), f"{folder}/column_summary")
     return write_table(fraud_overview(merged, [PRODUCT, CARD_COMPANY]), f"{folder}/fraud_report")
 

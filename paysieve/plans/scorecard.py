@@ -35,9 +35,10 @@ MODEL_NAMES = (*SEARCHED_MODELS, REDUCED_MODEL)
 
 def _report_and_clean(spark: SparkSession, transaction_files: str, identity_files: str, folder: str) -> None:
     """Write the reports and, last of all, the checkpoint, so that a finished checkpoint vouches for them too."""
+    # The records are landed as Parquet, so that the passes below read only their columns and parse no text.
     payments = merge_deliveries(
-        read_delivery(spark, transaction_files, TRANSACTION_SCHEMA),
-        read_delivery(spark, identity_files, IDENTITY_SCHEMA),
+        write_table(read_delivery(spark, transaction_files, TRANSACTION_SCHEMA).rows, f"{folder}/transactions"),
+        write_table(read_delivery(spark, identity_files, IDENTITY_SCHEMA).rows, f"{folder}/identities"),
     )
     categories = [PRODUCT, CARD_COMPANY]
     write_table(fraud_overview(payments.with_columns(categories).counted(), categories), f"{folder}/fraud_report")
@@ -82,8 +83,9 @@ def _evaluate_models(rows: DataFrame, folder: str) -> DataFrame:
 def analyse_csv_folders(spark: SparkSession, transaction_files: str, identity_files: str, output_dir: str) -> DataFrame:
     """Report on, clean and learn from two folders of CSV files, and return the holdout scorecard of three models.
 
-    Writes ``fraud_report``, ``completeness``, the CSV checkpoint ``clean``, ``tracking``, ``models``, ``misclassified``
-    and ``scorecard``. Run on the same ``output_dir`` again, it goes on from the finished checkpoint and saved models.
+    Writes the typed ``transactions`` and ``identities``, ``fraud_report``, ``completeness``, the CSV checkpoint
+    ``clean``, ``tracking``, ``models``, ``misclassified`` and ``scorecard``. Run on the same ``output_dir`` again, it
+    goes on from the finished checkpoint and saved models.
     """
     if not is_finished(spark, f"{output_dir}/clean"):
         _report_and_clean(spark, transaction_files, identity_files, output_dir)

@@ -61,6 +61,6 @@ def read_delivery(spark: SparkSession, files: str, declared: StructType) -> Infe
     return table if table.rows.columns else InferredTable(read_declared(spark, files, declared), 0)
 
 
-def merge_deliveries(transactions: InferredTable, identities: InferredTable) -> Payments:
+def merge_deliveries(transactions: DataFrame, identities: DataFrame) -> Payments:
     """Join delivered records. Records of one payment can differ, for one of them may be damaged."""
-    return Payments(transactions.rows, identities.rows, repeats_are_copies=False)
+    return Payments(transactions, identities, repeats_are_copies=False)

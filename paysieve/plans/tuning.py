@@ -17,6 +17,7 @@ from paysieve.operators import confusion, curves, splits, tracking
 from paysieve.operators.selection import select_features
 from paysieve.plans.stages import learning_rows
 from paysieve.plans.training import score_both_sides
+from paysieve.session import side_by_side
 from paysieve.sources.inputs import read_input
 from paysieve.sources.outputs import read_table, write_table
 from paysieve.sources.workspace import checkpointed, job_folder
@@ -80,8 +81,7 @@ def _select(
         "holdout_confusion": confusion.confusion_matrix(counts),
         "training_roc_curve": curves.roc_curve(scored.where(F.col(splits.SIDE) == splits.TRAIN)),
     }
-    for name, report in reports.items():
-        write_table(report, f"{folder}/{name}")
+    side_by_side(spark, lambda name: write_table(reports[name], f"{folder}/{name}"), reports)
     return expand_copies(scored.withColumn("winner", F.lit(winner)))
 
 

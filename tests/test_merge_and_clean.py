@@ -14,7 +14,8 @@ from tests.support import assert_rows, clean_table, executed_plan, frame, scale_
 
 def test_copies_of_a_hot_payment_are_counted_and_never_paired(spark):
     keys = spark.range(900_000).selectExpr("if(id < 300000, 0, id) AS transactionid")
-    payments = Payments(keys.selectExpr("*", "int(transactionid = 0) AS isfraud"), keys.selectExpr("*", "'x' AS device"))
+    transactions = keys.selectExpr("*", "int(transactionid = 0) AS isfraud")
+    payments = Payments(transactions, keys.selectExpr("*", "'x' AS device"))
     assert_rows(class_balance(payments.weighted()).drop("share"), [(1, 300_000**2), (0, 600_000)])
 
 

@@ -57,6 +57,12 @@ def test_running_totals_carry_over_between_tasks(spark, many_tasks):
     assert_rows(running_totals(table, ["name"], [F.desc("at")], ["n"]), expected)
 
 
+def test_the_curve_of_one_model_is_spread_evenly_over_tasks(spark, many_tasks):
+    scored = spark.range(8000).selectExpr("'hot' AS model", "id / 8000 AS probability", "int(id % 2) AS isfraud")
+    sizes = [size for _, size in curves.pr_curve(scored, ["model"]).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1500
+
+
 def test_areas_agree_with_all_pairs_and_with_the_evaluator(spark, many_tasks, scores):
     scored = frame(spark, SCORED, scores)
     evaluator = BinaryClassificationEvaluator(

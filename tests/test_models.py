@@ -81,6 +81,13 @@ def test_one_class_is_learned_as_that_class(rows, label):
             assert set(np.round(scored.toArrow()["probability"])) == {label}
 
 
+def test_copies_of_a_single_payment_can_be_learned(spark):
+    rows = frame(spark, f"{SCHEMA}, _copies bigint", [(1, 1, 2.5, "a", 10**9)])
+    with training_set(rows, select_features(rows.schema)) as training:
+        for candidate in (logistic(0.01, 0, 5), tree(2, 8), boosted(2, 8, 2)):
+            assert training.fit(candidate).score(rows).first().prediction == 1
+
+
 @pytest.mark.parametrize("fraud_at_b", [0, 1])
 def test_a_split_on_a_level_is_named_whichever_way_it_points(spark, fraud_at_b):
     payments = [(key, fraud_at_b if shop == "b" else 1 - fraud_at_b, 1.0, shop) for key, shop in enumerate("abc" * 9)]
