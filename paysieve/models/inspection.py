@@ -1,33 +1,25 @@
-"""Make fitted models readable: a tree's rules, boosting's loss tree by tree, and a regression's odds ratios."""
+"""Make fitted trees readable: a decision tree's rules, and the loss of boosting tree by tree."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 from py4j.java_gateway import JavaObject
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import quoted
-from paysieve.functions.copies import copies_column, count_rows
+from paysieve.functions.copies import count_rows
 from paysieve.functions.long_form import COLUMN_NAME
 from paysieve.layout import KEY, LABEL
 from paysieve.models.fraud_model import FraudModel
-from paysieve.models.training import design_matrix, fit_classifier, held_for_fitting, target
-from paysieve.operators.describe import describe_numbers
-from paysieve.operators.encoding import FEATURES
+from paysieve.models.training import design_matrix
 from paysieve.operators.levels import LEVEL
 from paysieve.sources.inputs import small_table
 
 ROOT = 1
 
-# Iteration goes on until the loss stops changing in its last digits.
-_CONVERGENCE = {"tol": 1e-14, "maxIter": 1000}
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -112,24 +104,3 @@ def loss_by_tree(model: FraudModel, rows: DataFrame, key: str = KEY, label: str
         return [None] * model.candidate.max_iter
     # Spark's logistic loss for boosting is twice the negative log-probability.
     return [loss / 2 for loss in model.classifier.evaluateEachIteration(design_matrix(rows, model.encoder, key, label))]
-
-
-def odds_ratios(rows: DataFrame, columns: Sequence[str], reg_param: float, label: str = LABEL) -> DataFrame:
-    """By what factor one standard deviation of each numeric column multiplies the odds of fraud.
-
-    The model is a ridge logistic regression fitted to convergence; ``intercept`` gives the odds of a payment that is
-    average in every column. A constant column gets 1, and there are no rows unless both classes occur.
-    """
-    statistics = {row[COLUMN_NAME]: row for row in describe_numbers(rows, [label, *columns]).collect()}
-    coefficients = {}
-    if statistics[label].stddev:
-        varying = [name for name in columns if statistics[name].stddev]
-        scaled = [f"({quoted(name)} - {statistics[name].mean!r}D) / {statistics[name].stddev!r}D" for name in varying]
-        features = array_to_vector(F.expr(f"array({', '.join(scaled or ['0D'])})")).alias(FEATURES)
-        ridge = LogisticRegression(regParam=reg_param, standardization=False, **_CONVERGENCE)
-        with held_for_fitting(rows.select(target(label), features, *copies_column(rows))) as (matrix, _):
-            fitted = fit_classifier(ridge, matrix)
-        coefficients = dict.fromkeys(columns, 0.0) | dict(zip(varying, fitted.coefficients.toArray()))
-        coefficients["intercept"] = fitted.intercept
-    ratios = ({"term": term, "odds_ratio": math.exp(value)} for term, value in coefficients.items())
-    return small_table(rows.sparkSession, ratios, "term string, odds_ratio double")

@@ -38,9 +38,16 @@ def side(key: str = KEY, train_share: float = TRAIN_SHARE, seed: int = SEED) ->
 
 
 def split(
-    rows: DataFrame, key: str = KEY, train_share: float = TRAIN_SHARE, seed: int = SEED
+    rows: DataFrame, key: str | None = KEY, train_share: float = TRAIN_SHARE, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:
-    """The training rows and the holdout rows."""
+    """The training rows and the holdout rows.
+
+    A table without a key is split row by row. That depends on its partitioning, which a checkpoint first pins down so
+    that the two sides never overlap.
+    """
+    if key is None:
+        training_rows, holdout = checkpointed(rows).randomSplit([train_share, 1.0 - train_share], seed)
+        return training_rows, holdout
     training = is_training(key, train_share, seed)
     return rows.where(training), rows.where(~training)
 

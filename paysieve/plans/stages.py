@@ -56,9 +56,14 @@ def restore_delivery(spark: SparkSession, data_dir: str, table: str, folder: str
 
 
 def read_delivery(spark: SparkSession, files: str, declared: StructType) -> InferredTable:
-    """Delivered records with inferred types. Without any file there is no header, so the declared one stands in."""
-    table = read_inferred(spark, files, keep_as_text=NAME_COLUMNS)
-    return table if table.rows.columns else InferredTable(read_declared(spark, files, declared), 0)
+    """Delivered records with inferred types and lower-case column names, however the header spells them.
+
+    Without any file there is no header, so the declared one stands in.
+    """
+    rows, row_count = read_inferred(spark, files, keep_as_text=NAME_COLUMNS)
+    if not rows.columns:
+        rows = read_declared(spark, files, declared)
+    return InferredTable(rows.toDF(*map(str.lower, rows.columns)), row_count)
 
 
 def merge_deliveries(transactions: DataFrame, identities: DataFrame) -> Payments:

@@ -13,6 +13,7 @@ from paysieve.layout import KEY, LABEL, PREDICTION, PROBABILITY, PROVIDER_FEATUR
 from paysieve.models import inspection
 from paysieve.models.candidates import TREE_BINS, Candidate, boosted, logistic, tree
 from paysieve.models.fraud_model import MARGIN, SCORABLE, FraudModel
+from paysieve.models.odds import odds_ratios
 from paysieve.models.training import train, training_set
 from paysieve.operators import splits
 from paysieve.operators.confusion import misclassified
@@ -136,7 +137,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature's effect on the odds of fraud, per standard deviation, from a converged ridge regression."""
     payments = clean_payments(spark, data_dir)
     columns = select_features(payments.schema).numeric
-    return inspection.odds_ratios(checkpointed(payments.with_columns(columns).weighted()), columns, RIDGE_PENALTY)
+    return odds_ratios(checkpointed(payments.with_columns(columns).weighted()), columns, RIDGE_PENALTY)
 
 
 def boosting_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,5 +104,6 @@ def read_inferred(spark: SparkSession, folder: str, keep_as_text: Collection[str
     """
     fields = read_fields(spark, folder)
     columns = infer_types(fields).collect()
-    types = {column.column_name: column.data_type for column in columns if column.column_name not in keep_as_text}
+    text = {name.lower() for name in keep_as_text}
+    types = {column.column_name: column.data_type for column in columns if column.column_name.lower() not in text}
     return InferredTable(_typed(fields, types), columns[0].row_count if columns else 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,6 +37,8 @@ def lay_out_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
         .sortWithinPartitions("file_id", "part", "line_no")
         .drop("line_no")
         .write.mode("append")
+        # Under a number of its own, this write cannot publish the leftovers of one that crashed in the same folder.
+        .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         .partitionBy("file_id", "part")
         .text(folder)
     )

@@ -52,6 +52,12 @@ def test_split_depends_on_key_and_seed_alone(spark):
     assert keys.where(splits.is_training() != splits.is_training(seed=12)).count() > 600
 
 
+def test_split_without_a_key_loses_and_repeats_no_row(spark):
+    training, holdout = splits.split(spark.range(2000).repartition(3), key=None)
+    assert_rows(training.union(holdout), zip(range(2000)))
+    assert training.count() == pytest.approx(1400, abs=90)
+
+
 def test_sides_and_folds_are_balanced_in_each_class(spark):
     data_dir = scale_dir("sf0.01")
     sides = encoding.train_holdout_split(spark, data_dir).toArrow().to_pandas()

@@ -22,6 +22,8 @@ from paysieve.plans import (
     tuning,
     tuning_sql,
 )
+from paysieve.sources.inputs import read_input
+from paysieve.sources.outputs import read_table
 from tests.support import JobRuns, assert_matches_sql, scale_dir
 
 STATED_JOBS = {
@@ -136,6 +138,37 @@ def test_on_awkward_tables(awkward, job):
     assert_matches_sql(awkward.result(job), awkward.data_dir, STATED_JOBS[job])
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "width"),
+    [
+        (ingest.ingest_transaction_csv, "records", 394),
+        (ingest.load_and_merge_csv, "merged", 434),
+        (cleaning.drop_incomplete_rows, "clean", 15),
+    ],
+)
+def test_tables_are_written_at_full_width(spark, awkward, job, table, width):
+    row_count = awkward.result(job).num_rows
+    written = read_table(spark, f"{awkward.folder(job)}/{table}")
+    assert (written.count(), len(written.columns)) == (row_count, width)
+
+
+def test_every_dropped_line_is_quarantined_as_it_was_delivered(spark, awkward):
+    audit = awkward.result(ingest.csv_malformed_audit).to_pandas().groupby("table_name").sum()
+    quarantine = read_table(spark, f"{awkward.folder(ingest.csv_malformed_audit)}/quarantine").collect()
+    for table, counts in audit.iterrows():
+        lines = {(row.file_id, row.line_no, row.line_text) for row in quarantine if row.table_name == table}
+        assert len(lines) == counts.records - counts.kept > 0
+        assert lines < set(map(tuple, read_input(spark, awkward.data_dir, table).collect()))
+
+
+def test_report_from_csv_summarises_every_merged_column(spark, awkward):
+    report = awkward.result(ingest.fraud_report_from_csv).to_pandas().groupby("report").sum()
+    summary = read_table(spark, f"{awkward.folder(ingest.fraud_report_from_csv)}/column_summary")
+    assert summary.count() == 434
+    fraud_share = report.count_fraud["isfraud"] / report["count"]["isfraud"]
+    assert summary.where("column_name = 'isfraud'").first().mean == pytest.approx(fraud_share)
+
+
 @pytest.mark.parametrize("job", JOBS_ON_NOTHING)
 def test_on_empty_tables(empty, job):
     assert_matches_sql(empty.result(job), empty.data_dir, STATED_JOBS[job])

@@ -156,7 +156,7 @@ def test_odds_ratios_are_those_of_the_exact_minimum(either):
     weights = ridge_by_newton(standardised(numbers, numbers), clean.isfraud.to_numpy())
     ratios = either.result(training.logistic_coefficients).to_pandas().set_index("term").odds_ratio
     assert len(ratios) == len(weights)
-    np.testing.assert_allclose(ratios[["intercept", *numbers.columns]], np.exp(weights), rtol=1e-6)
+    np.testing.assert_allclose(ratios[["intercept", *numbers.columns]], np.exp(weights), rtol=1e-10)
 
 
 def test_unlabelled_scores_follow_the_converged_model(supplied):

@@ -13,6 +13,8 @@ from paysieve.models.inspection import Rule, tree_rules
 from paysieve.models.search import Search, cross_validate, first_trees
 from paysieve.models.training import train, training_set
 from paysieve.operators import splits
+from paysieve.operators.cleaning import clean
+from paysieve.operators.merge import Payments
 from paysieve.operators.selection import select_features
 from tests.support import assert_rows, frame
 
@@ -73,6 +75,16 @@ def test_saving_again_replaces_the_model_and_gaps_are_not_scored(spark, rows, tm
     assert {(row.probability, row.prediction) for row in scored[1:]} == {(None, None)}
 
 
+def test_any_column_names_will_do(spark, rows):
+    renamed = rows.toDF("Id", "Chargeback", "amount.usd", "shop name.text")
+    payments = Payments(renamed.drop("shop name.text"), renamed.select("Id", "`shop name.text`"), "Id", "Chargeback")
+    merged = clean(payments).rows()
+    features = select_features(merged.schema, key="Id", label="Chargeback")
+    scored = train(merged, features, tree(2, 8), "Id", "Chargeback").score(merged)
+    expected = train(rows, select_features(rows.schema), tree(2, 8)).score(rows)
+    assert_rows(scored.select("Id", "probability"), expected.select("transactionid", "probability").collect())
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_class_is_learned_as_that_class(rows, label):
     with training_set(rows.where(f"isfraud = {label}"), select_features(rows.schema)) as training:

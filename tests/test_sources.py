@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from paysieve.layout import IDENTITY_SCHEMA, TRANSACTION_SCHEMA
 from paysieve.operators.tracking import record_runs
 from paysieve.plans import cleaning, encoding, encoding_sql, ingest, ingest_sql
+from paysieve.plans.stages import read_delivery
 from paysieve.sources import outputs
 from paysieve.sources.csv_checkpoint import read_csv_checkpoint, write_csv_checkpoint
 from paysieve.sources.csv_files import read_declared, read_inferred
@@ -38,8 +39,18 @@ def test_malformed_records_are_dropped_whichever_columns_are_used(spark, tmp_pat
     assert_rows(declared.select("a"), [(1,), (4,)])
 
 
+def test_delivered_headers_may_use_any_case(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("TransactionID,isFraud,ProductCD,V1\n1,0,007,2.5\n")
+    rows = read_delivery(spark, str(tmp_path), TRANSACTION_SCHEMA).rows
+    assert rows.first().asDict() == {"transactionid": 1, "isfraud": 0, "productcd": "007", "v1": 2.5}
+
+
 def test_a_long_file_is_laid_out_in_parts_and_only_once(spark, tmp_path):
     lines = [(7, number, "head" if number == 1 else f"row {number}") for number in range(7, 0, -1)]
+    # This stands in for what a task of a crashed write leaves behind.
+    leftover = tmp_path / "_temporary/0/task_1_0001_m_000000/file_id=7/part=0"
+    leftover.mkdir(parents=True)
+    (leftover / "part-0.txt").write_text("head\nrow 2\nrow 3\n")
     for _ in range(2):
         lay_out_files(frame(spark, "file_id bigint, line_no bigint, line_text string", lines), str(tmp_path), 3)
     parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("file_id=7/*/part-*"))]
