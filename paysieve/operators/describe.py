@@ -16,29 +16,38 @@ from paysieve.functions.numbers import finite_number
 STATISTICS = ("value_count", "mean", "stddev", "min_value", "max_value")
 
 
+def _anchor(number: Column) -> Column:
+    """A large number cut to its first ten bits, and 0 for any other."""
+    unit = F.pow(2.0, F.rint(F.log2(F.abs(number))) - 10)
+    return F.when(F.abs(number).between(2.0**20, 2.0**1000), F.rint(number / unit) * unit).otherwise(0.0)
+
+
 def _summarise(cells: DataFrame, number: Column, by: Sequence[str]) -> DataFrame:
     """Count and range of ``value``, and mean and sample standard deviation of ``number``, per column and ``by``.
 
-    Spark's variance is numerically stable but takes no weights. It is therefore taken among rows with equally many
-    copies, and those few groups are pooled afterwards.
+    Spark's variance takes no weights, and loses digits on numbers that are large next to their spread, such as ids and
+    times. It is therefore taken of the distances to a nearby anchor, among rows with equally many copies, and those
+    few groups are pooled afterwards.
     """
     groups = [COLUMN_NO, *by]
+    distance = F.col("number") - F.col("anchor")
     alike = (
         cells.select(*groups, VALUE, copies(cells).alias(COPIES), number.alias("number"))
-        .groupBy(*groups, COPIES)
+        .withColumn("anchor", _anchor(F.col("number")))
+        .groupBy(*groups, COPIES, "anchor")
         .agg(
             (F.count(VALUE) * F.col(COPIES)).alias("values"),
             (F.count("number") * F.col(COPIES)).alias("numbers"),
-            F.avg("number").alias("group_mean"),
-            F.var_pop("number").alias("group_variance"),
+            F.avg(distance).alias("mean_distance"),
+            F.var_pop(distance).alias("variance"),
             F.min(VALUE).alias("least"),
             F.max(VALUE).alias("greatest"),
         )
     )
     pool = Window.partitionBy(*groups)
-    numbers = F.col("numbers")
-    mean = F.try_divide(F.sum(numbers * F.col("group_mean")).over(pool), F.sum(numbers).over(pool))
-    squares = F.sum(numbers * (F.col("group_variance") + (F.col("group_mean") - F.col("pooled_mean")) ** 2))
+    numbers, anchor, mean_distance = F.col("numbers"), F.col("anchor"), F.col("mean_distance")
+    mean = F.try_divide(F.sum(numbers * (anchor + mean_distance)).over(pool), F.sum(numbers).over(pool))
+    squares = F.sum(numbers * (F.col("variance") + (anchor - F.col("pooled_mean") + mean_distance) ** 2))
     constant = (F.min("least") == F.max("greatest")) & ~F.isnan(squares)
     stddev = F.when(F.sum(numbers) > 1, F.when(constant, 0.0).otherwise(F.sqrt(squares / (F.sum(numbers) - 1))))
     return alike.withColumn("pooled_mean", mean).groupBy(*groups).agg(

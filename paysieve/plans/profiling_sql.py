@@ -5,10 +5,15 @@ from paysieve.plans.stages_sql import CLEAN, DECIMAL, MERGED, UNLABELLED, profil
 _NUMBER_STATISTICS = """
     count(number) AS value_count, avg(number) AS mean,
     CASE WHEN count(number) > 1 AND isnan(max(number)) THEN max(number)
-         ELSE stddev_samp(CASE WHEN NOT isnan(number) THEN number END) END AS stddev,
+         ELSE stddev_samp(CASE WHEN NOT isnan(number) THEN number - least_number END) END AS stddev,
     min(number) AS min_value, max(number) AS max_value"""
 
 
+def _with_least_number(cells: str) -> str:
+    """Spread is measured from the column's least number, so that large values cost it no digits."""
+    return f"(SELECT *, min(number) OVER (PARTITION BY column_name) AS least_number FROM {cells})"
+
+
 def _shape(stage: str, rows: str, columns: str, order: str) -> str:
     return f"""
 SELECT '{stage}' AS stage, (SELECT count(*) FROM {rows}) AS row_count, count(*)::INT AS column_count,
@@ -28,7 +33,8 @@ UNION ALL {_shape("clean", "clean", "kept", "place")}
 NUMERIC_STATISTICS = f"""
 WITH {MERGED}
 SELECT column_name, {_NUMBER_STATISTICS}
-FROM merged_columns LEFT JOIN merged_cells USING (column_name, data_type) WHERE data_type <> 'string' GROUP BY ALL
+FROM merged_columns LEFT JOIN {_with_least_number("merged_cells")} USING (column_name, data_type)
+WHERE data_type <> 'string' GROUP BY ALL
 """
 
 TEXT_STATISTICS = f"""
@@ -45,7 +51,7 @@ FROM texts GROUP BY ALL
 STATISTICS_BY_CLASS = f"""
 WITH {CLEAN}
 SELECT column_name, isfraud, {_NUMBER_STATISTICS}
-FROM clean_cells SEMI JOIN numeric_features USING (column_name) GROUP BY ALL
+FROM {_with_least_number("clean_cells")} SEMI JOIN numeric_features USING (column_name) GROUP BY ALL
 """
 
 TRANSACTION_VALUE_COUNTS = "SELECT count(COLUMNS(*)) FROM train_transaction"

@@ -7,9 +7,10 @@ import pytest
 
 from paysieve.models.fraud_model import FraudModel
 from paysieve.plans import streams, streams_sql
-from paysieve.sources.inputs import read_input
+from paysieve.sources.inputs import read_input, stream_input
 from paysieve.sources.outputs import read_table
 from paysieve.sources.versions import current_version
+from paysieve.streaming.alerts import raise_alerts, summarise_alerts
 from paysieve.streaming.verdicts import verdicts
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import assert_matches_sql, assert_rows, merged_table
@@ -51,6 +52,28 @@ def test_a_replayed_batch_and_late_rows_change_nothing(spark, tmp_path, job):
     assert_matches_sql(job(spark, data_dir, str(tmp_path / "out")).toArrow(), data_dir, STATED_STREAMS[job])
 
 
+def test_running_alert_queries_follow_each_new_file(spark, tmp_path):
+    data_dir, alerts, summary = deliver(tmp_path / "in", 0), f"{tmp_path}/alerts", f"{tmp_path}/summary"
+    queries = [
+        raise_alerts(stream_input(spark, data_dir, "model_scores"), alerts, every="100 milliseconds"),
+        summarise_alerts(spark, alerts, summary, every="100 milliseconds"),
+    ]
+    try:
+        queries[0].processAllAvailable()
+        # A running query must never see half a file, so the second one is written elsewhere and then linked in.
+        deliver(tmp_path / "staged", 1)
+        second = "model_scores.parquet/part-1.parquet"
+        (tmp_path / "in" / second).hardlink_to(tmp_path / "staged" / second)
+        for query in queries:
+            # The first wait can end on a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert_matches_sql(read_table(spark, summary).toArrow(), data_dir, streams_sql.ALERTS_BY_CARD)
+
+
 def test_merged_table_has_every_column(spark, awkward_dir, tmp_path):
     streams.stream_join_identity(spark, awkward_dir, str(tmp_path))
     assert read_table(spark, f"{tmp_path}/merged").columns == merged_table(awkward_dir).column_names
