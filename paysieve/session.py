@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: now for name, value in settings.items() if (now := spark.conf.get(name)) != value}
+    for name in earlier:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

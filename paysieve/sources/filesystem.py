@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -30,11 +31,34 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield matches[position].getPath().getName()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI that names its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name within ``parent``, and remove that folder when the block ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new small file. An existing file is an error."""
     system, location = _locate(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file."""
+    write_bytes(spark, path, text.encode())
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
