@@ -27,6 +27,8 @@ from paysieve.sources.workspace import landed
 CAPACITY = 1024
 # Pieces that are packed together, on average. More would hardly lower the padding.
 GROUP_PIECES = 8192
+# The window count rises by at least this share, so that a few tries suffice.
+MIN_RISE = 0.007
 
 ID_BYTES = 4
 
@@ -108,7 +110,7 @@ def fill_windows(lengths: list[int], capacity: int) -> list[list[int]]:
         excess = sum(load - capacity for load, _ in windows if load > capacity)
         if not excess:
             return [items for _, items in windows]
-        count += math.ceil(excess / capacity)
+        count += max(math.ceil(excess / capacity), int(count * MIN_RISE))
 
 
 def _cut(encoder: TokenEncoder, capacity: int, batch: pa.RecordBatch) -> Columns:

@@ -17,7 +17,7 @@ import numpy as np
 
 from paysieve.llm.arrays import combine, mix, odd_constants, run_offsets, window_hashes
 
-ROUNDS = 10
+ROUNDS = 8
 # A symbol of this many words is seldom shared by chance.
 MIN_ANCHOR_WORDS = 6
 
