@@ -22,9 +22,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 MEMO_SLOTS = 2**22
 MEMO_IDS = 2**23
 
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 100
 # Text on which a tokenizer must give the same ids word by word as it does whole.
-_PROBE = " It's  a\ttest,\n\n of 12 345   woŕds;\r\n  ΣΣ ( 中文 ).\n　 'll end  "
+_PROBE = " It's  a\ttest,\n\n of 12 345   woŕds;\r\n  ΣΣ ( 中文 ).\n　 'll e.g. www.example.com,the end.  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -93,12 +93,13 @@ class TokenEncoder:
 
 
 def _words_with_space(texts: pa.Array) -> Spans:
-    """Cut wherever ASCII white space follows a character that is certainly no white space."""
+    """Cut before ASCII white space that follows no other white space, and before a stop or comma after a letter."""
     data, offsets = text_bytes(texts)
     spaces = is_space(data)
     # White space beyond ASCII is two bytes that begin with C2, or three that begin with E1 to E3.
     doubtful = (np.roll(data, 1) == 0xC2) | (np.roll(data, 2) - np.uint8(0xE1) < 3)
-    return cut_after(data, offsets, spaces[1:] & ~(spaces | doubtful)[:-1])
+    letters, marks = data - np.uint8(ord("a")) < 26, (data == ord(".")) | (data == ord(","))
+    return cut_after(data, offsets, spaces[1:] & ~(spaces | doubtful)[:-1] | marks[1:] & letters[:-1])
 
 
 def _whole_texts(texts: pa.Array) -> Spans:
@@ -116,5 +117,6 @@ def _worker_state(definition: str) -> tuple[Memo, Callable[[pa.Array], Spans]]:
     def encode(texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    word_by_word = chain.from_iterable(encode(_words_with_space(pa.array([_PROBE])).strings()))
-    return Memo(encode), _words_with_space if [list(word_by_word)] == encode([_PROBE]) else _whole_texts
+    probe = "  ".join([*(token.content for token in tokenizer.get_added_tokens_decoder().values()), _PROBE])
+    word_by_word = chain.from_iterable(encode(_words_with_space(pa.array([probe])).strings()))
+    return Memo(encode), _words_with_space if [list(word_by_word)] == encode([probe]) else _whole_texts
