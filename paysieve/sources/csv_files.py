@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from paysieve.functions.columns import literal_array, quoted
 from paysieve.functions.long_form import COLUMN_NO, VALUE, melt, one_row_per_column
 from paysieve.functions.numbers import INFERRED_TYPES, fields_fit, narrowest_type
-from paysieve.sources.inputs import BYTES_PER_BATCH
+from paysieve.sources.inputs import BYTES_PER_BATCH, FILES_OF_ANY_AGE
 
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
@@ -77,6 +77,7 @@ def stream_declared(
     """The records of ``read_declared`` as a stream, each with the path of its file in ``file_path``."""
     fields = (
         spark.readStream.options(**_READ_OPTIONS, recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch)
+        .options(**FILES_OF_ANY_AGE)
         .schema(as_text_schema(schema))
         .csv(folder)
     )

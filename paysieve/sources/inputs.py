@@ -12,6 +12,9 @@ from paysieve.functions.columns import literal_array
 # A backlog is worked off in micro-batches of about this much input, so that a stop loses little work.
 BYTES_PER_BATCH = 64 * 2**30
 
+# By default Spark skips, without a word, a file that is a week older than the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which is one file or a folder of files."""
@@ -22,7 +25,7 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     """The same table as a stream: the files that it has now, and then each file that is added."""
     # A file stream takes a folder or a pattern, and this pattern matches a single file too.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(read_input(spark, data_dir, name).schema)
+    reader = spark.readStream.options(**FILES_OF_ANY_AGE).schema(read_input(spark, data_dir, name).schema)
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 

@@ -11,28 +11,57 @@ from pyspark.sql.types import StructType
 from paysieve.functions.numbers import fields_fit
 from paysieve.sources import filesystem
 from paysieve.sources.csv_files import CSV_DIALECT, as_text_schema
+from paysieve.sources.outputs import append_table, create_table, read_table
 
 # A delivered file can be of any size. It is laid out in parts, so that no task has to write it whole.
 LINES_PER_PART = 100_000
 
 DROP_REASONS = ("too_few_fields", "too_many_fields", "bad_number")
 
+_LINE = ["file_id", "line_no"]
+
+
+def write_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+    """Write the archived lines as CSV files under ``<folder>/file_id=<id>/part=<n>``, each part with the header."""
+    _write_parts(lines.withColumn("part", _stretch(lines_per_part)), _headers(lines), folder)
+
 
 def lay_out_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write the archived lines as CSV files under ``<folder>/file_id=<id>/part=<n>``, each part with the header.
+    """Like ``write_files``, but only for the lines that the folder lacks, in whatever order they were archived.
 
-    Parts that the folder already has are left alone, so calling this again adds only what is missing.
+    They become further parts of their files. Lines wait for as long as their file has no header. Each line is first
+    entered in a register with its part, so a call that stopped midway is finished by the next.
     """
-    spark = lines.sparkSession
-    lines = lines.select("file_id", F.expr(f"(line_no - 1) div {lines_per_part} AS part"), "line_no", "line_text")
-    headers = lines.where(F.col("line_no") == 1).drop("part")
-    if filesystem.exists(spark, folder):
-        present = spark.read.format("binaryFile").load(folder)
-        if "part" in present.columns:
-            lines = lines.join(present.select("file_id", "part"), ["file_id", "part"], "left_anti")
-    later_parts = lines.where(F.col("line_no") > lines_per_part).select("file_id", "part").distinct()
+    spark, register = lines.sparkSession, f"{folder}/_register"
+    headers = _headers(lines)
+    create_table(spark, register, StructType.fromDDL("file_id bigint, line_no bigint, part bigint"))
+    numbers = lines.selectExpr("bigint(file_id) AS file_id", "bigint(line_no) AS line_no")
+    new = numbers.join(read_table(spark, register), _LINE, "left_anti").withColumn("stretch", _stretch(lines_per_part))
+    parts = new.groupBy("file_id", "stretch").agg(F.min("line_no").alias("part")).join(headers, "file_id", "left_semi")
+    append_table(new.join(parts, ["file_id", "stretch"]).select(*_LINE, "part"), register)
+
+    pending = read_table(spark, register)
+    present = spark.read.format("binaryFile").load(folder)
+    if "part" in present.columns:
+        pending = pending.join(present.select("file_id", "part"), ["file_id", "part"], "left_anti")
+    _write_parts(lines.join(pending, _LINE), headers, folder)
+
+
+def _stretch(lines_per_part: int) -> Column:
+    """The first of the ``lines_per_part`` line numbers among which a line lies."""
+    return F.col("line_no") - (F.col("line_no") - 1) % lines_per_part
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") == 1).select(*_LINE, "line_text")
+
+
+def _write_parts(lines: DataFrame, headers: DataFrame, folder: str) -> None:
+    """A part is numbered by its first line, so only part 1 has the header already."""
+    later_parts = lines.where(F.col("part") > 1).select("file_id", "part").distinct()
     (
-        lines.unionByName(later_parts.join(headers, "file_id"))
+        lines.select(*_LINE, "part", "line_text")
+        .unionByName(later_parts.join(headers, "file_id"))
         .repartition("file_id", "part")
         .sortWithinPartitions("file_id", "part", "line_no")
         .drop("line_no")

@@ -7,7 +7,8 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,12 @@ from paysieve.sources.versions import VERSION, current_version, is_finished, new
 
 CONTENTS_FILE = "_table.json"
 
-# An upsert that would make readers combine more versions than this writes the table out as one.
+# Rows that come with this column are stored in one folder per value of it, which can be read or replaced alone.
+KEY_RANGE = "key_range"
+
+# A change that would make readers combine more versions than this writes the table, or the key range, out as one.
 MAX_UPSERT_VERSIONS = 32
+MAX_RANGE_VERSIONS = 8
 
 
 @dataclass(frozen=True)
@@ -37,25 +42,55 @@ def _contents(spark: SparkSession, folder: str) -> _Contents:
     return _Contents(**filesystem.read_json(spark, f"{current_version(spark, folder)}/{CONTENTS_FILE}"))
 
 
+def _contents_to_extend(rows: DataFrame, folder: str) -> _Contents:
+    """What the table holds before ``rows`` are added. Other columns or types are refused, and it stays readable."""
+    schema = rows.drop(KEY_RANGE).schema
+    create_table(rows.sparkSession, folder, schema)
+    contents = _contents(rows.sparkSession, folder)
+    held, offered = StructType.fromJson(contents.schema).simpleString(), schema.simpleString()
+    if held != offered:
+        raise ValueError(f"The table {folder} holds {held}, and cannot take rows of {offered}.")
+    return contents
+
+
 def _add_version(
     rows: DataFrame, folder: str, earlier: Sequence[str] = (), keys: Sequence[str] = (), batch_id: int = -1
 ) -> None:
-    with new_version(rows.sparkSession, folder) as path:
-        rows.write.parquet(path)
-        contents = _Contents(rows.schema.jsonValue(), [*earlier, posixpath.basename(path)], list(keys), batch_id)
-        filesystem.write_json(rows.sparkSession, f"{path}/{CONTENTS_FILE}", asdict(contents))
+    spark = rows.sparkSession
+    with new_version(spark, folder) as path:
+        added = [posixpath.basename(path)]
+        if batch_id >= 0 and KEY_RANGE in rows.columns:
+            rows.hint("rebalance", KEY_RANGE).write.partitionBy(KEY_RANGE).parquet(path)
+            added = [f"{added[0]}/{name}" for name in filesystem.names_descending(spark, f"{path}/{KEY_RANGE}=*")]
+            rows = rows.drop(KEY_RANGE)
+        else:
+            rows.write.parquet(path)
+        contents = _Contents(rows.schema.jsonValue(), [*earlier, *added], list(keys), batch_id)
+        filesystem.write_json(spark, f"{path}/{CONTENTS_FILE}", asdict(contents))
+
+
+def _key_range(version: str) -> int | None:
+    _, found, number = version.partition(f"/{KEY_RANGE}=")
+    return int(number) if found else None
+
 
+def _is_replay(contents: _Contents, batch_id: int) -> bool:
+    if batch_id < contents.batch_id:
+        raise ValueError(f"Batch {batch_id} comes after batch {contents.batch_id}: the stream has lost its progress.")
+    return batch_id == contents.batch_id
 
-def read_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The current rows of a table."""
+
+def read_table(spark: SparkSession, folder: str, key_ranges: Collection[int] | None = None) -> DataFrame:
+    """The current rows of a table, or those in some of its key ranges. No other range is even listed."""
     contents = _contents(spark, folder)
-    reader = spark.read.schema(StructType.fromJson(contents.schema)).option("basePath", folder)
-    rows = reader.parquet(*(f"{folder}/{version}" for version in contents.versions))
-    if contents.keys and len(contents.versions) > 1:
-        keyed = rows.withColumn("_key", F.struct(*contents.keys))
-        newest = keyed.groupBy("_key").agg(F.max(VERSION).alias(VERSION))
-        rows = keyed.join(newest, ["_key", VERSION], "left_semi").drop("_key")
-    return rows.drop(VERSION)
+    schema = StructType.fromJson(contents.schema)
+    paths = [f"{folder}/{name}" for name in contents.versions if key_ranges is None or _key_range(name) in key_ranges]
+    if not contents.keys or len(paths) < 2:
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    rows = spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+    keyed = rows.withColumn("_key", F.struct(*contents.keys))
+    newest = keyed.groupBy("_key").agg(F.max(VERSION).alias(VERSION))
+    return keyed.join(newest, ["_key", VERSION], "left_semi").drop("_key", VERSION)
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -68,22 +103,40 @@ def create_table(spark: SparkSession, folder: str, schema: StructType) -> None:
     """Start an empty table, unless there is a table already."""
     if not is_finished(spark, folder):
         with new_version(spark, folder) as path:
-            contents = _Contents(schema.jsonValue(), [posixpath.basename(path)])
-            filesystem.write_json(spark, f"{path}/{CONTENTS_FILE}", asdict(contents))
+            filesystem.write_json(spark, f"{path}/{CONTENTS_FILE}", asdict(_Contents(schema.jsonValue())))
+
+
+def append_table(rows: DataFrame, folder: str) -> None:
+    """Add rows to a table."""
+    _add_version(rows, folder, _contents_to_extend(rows, folder).versions)
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Add the rows of a micro-batch. A batch that is replayed after a stop adds nothing."""
-    create_table(rows.sparkSession, folder, rows.schema)
-    contents = _contents(rows.sparkSession, folder)
-    if batch_id > contents.batch_id:
+    contents = _contents_to_extend(rows, folder)
+    if _is_replay(contents, batch_id):
+        return
+    counts = Counter(map(_key_range, contents.versions))
+    scattered = {name for name in contents.versions if counts[_key_range(name)] >= MAX_RANGE_VERSIONS}
+    if scattered and KEY_RANGE in rows.columns:
+        reader = rows.sparkSession.read.schema(rows.schema).option("basePath", folder)
+        rows = rows.unionByName(reader.parquet(*(f"{folder}/{name}" for name in scattered)).drop(VERSION))
+        _add_version(rows, folder, [name for name in contents.versions if name not in scattered], batch_id=batch_id)
+    else:
         _add_version(rows, folder, contents.versions, batch_id=batch_id)
 
 
+def replace_ranges(rows: DataFrame, folder: str, key_ranges: Collection[int], batch_id: int) -> None:
+    """Make the rows of a micro-batch all that the table holds in these key ranges. A replay changes nothing."""
+    contents = _contents_to_extend(rows, folder)
+    if not _is_replay(contents, batch_id):
+        untouched = [name for name in contents.versions if _key_range(name) not in key_ranges]
+        _add_version(rows, folder, untouched, batch_id=batch_id)
+
+
 def upsert_table(rows: DataFrame, folder: str, keys: Sequence[str]) -> None:
     """Let ``rows`` replace all rows of the table that have the same ``keys``, and leave the others alone."""
-    spark = rows.sparkSession
-    earlier = _contents(spark, folder).versions if is_finished(spark, folder) else []
+    earlier = _contents_to_extend(rows, folder).versions
     _add_version(rows, folder, earlier, keys)
     if len(earlier) >= MAX_UPSERT_VERSIONS:
-        _add_version(read_table(spark, folder), folder, keys=keys)
+        _add_version(read_table(rows.sparkSession, folder), folder, keys=keys)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -17,22 +19,46 @@ VERSION = "output_version"
 FINISHED_MARKER = "_FINISHED"
 
 
-def _newest_first(spark: SparkSession, folder: str) -> Iterator[str]:
-    return filesystem.names_descending(spark, f"{folder}/{VERSION}=*")
+@dataclass
+class _Sighting:
+    """The newest version of a folder that this process has seen."""
+
+    number: int = 0
+
+
+@lru_cache(maxsize=1024)
+def _last_seen(folder: str) -> _Sighting:
+    return _Sighting()
+
+
+def _path(folder: str, number: int) -> str:
+    return f"{folder}/{VERSION}={number:09d}"
+
+
+def _newest(spark: SparkSession, folder: str) -> int:
+    """The highest version number, or 0. A stream makes many versions, so they are listed only at the first look."""
+    seen = _last_seen(folder)
+    number = seen.number
+    if not number or not filesystem.exists(spark, _path(folder, number)):
+        name = next(filesystem.names_descending(spark, f"{folder}/{VERSION}=*"), f"{VERSION}=0")
+        number = int(name.split("=")[1])
+    while filesystem.exists(spark, _path(folder, number + 1)):
+        number += 1
+    seen.number = number
+    return number
 
 
 @contextmanager
 def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield a fresh path within ``folder``, which becomes the current version if the block ends without an error."""
-    newest = next(_newest_first(spark, folder), f"{VERSION}=0")
-    path = f"{folder}/{VERSION}={int(newest.split('=')[1]) + 1:09d}"
+    path = _path(folder, _newest(spark, folder) + 1)
     yield path
     filesystem.write_text(spark, f"{path}/{FINISHED_MARKER}", "")
 
 
 def find_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest finished version, if there is one."""
-    paths = (f"{folder}/{name}" for name in _newest_first(spark, folder))
+    paths = (_path(folder, number) for number in range(_newest(spark, folder), 0, -1))
     return next((path for path in paths if filesystem.exists(spark, f"{path}/{FINISHED_MARKER}")), None)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.functions.rates import FRAUD_CUTOFF
 from paysieve.layout import AMOUNT, CARD, KEY, MODEL, PROBABILITY, TIME
+from paysieve.sources.inputs import FILES_OF_ANY_AGE
 from paysieve.streaming.repeats import first_deliveries
 from paysieve.streaming.sinks import append_stream, state_on_disk, upsert_stream
 
@@ -28,7 +29,8 @@ def summarise_alerts(
     """Follow the alert table, and upsert the count, amount and time span of each card that gets a new alert."""
     schema = ", ".join(f"{name} {data_type}" for name, data_type in ALERT_TYPES.items())
     summary = (
-        spark.readStream.schema(schema)
+        spark.readStream.options(**FILES_OF_ANY_AGE)
+        .schema(schema)
         .parquet(alert_table)
         .groupBy(MODEL, CARD)
         .agg(

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.functions.columns import quoted
 from paysieve.layout import KEY
-from paysieve.sources.outputs import append_batch, create_table, read_table
+from paysieve.sources.outputs import append_batch, create_table, read_table, replace_ranges
 from paysieve.sources.workspace import checkpointed
-from paysieve.streaming.repeats import within_key_range
+from paysieve.streaming.key_ranges import KeyRanges
 from paysieve.streaming.sinks import process_batches
 
 _HALVES = ("transaction", "identity")
@@ -31,25 +31,25 @@ def _unpacked(pairs: DataFrame, key: str) -> DataFrame:
     return pairs.select(key, *(f"{half}.*" for half in _HALVES))
 
 
-def merge_arrivals(arrivals: DataFrame, batch_id: int, merged_table: str, waiting_table: str, key: str = KEY) -> None:
+def merge_arrivals(
+    arrivals: DataFrame, batch_id: int, merged_table: str, waiting_table: str, ranges: KeyRanges = KeyRanges(KEY)
+) -> None:
     """Pair one batch of ``(key, transaction, identity)`` halves with each other and with those that wait.
 
-    Either table takes a batch only once, and neither write changes what the other gets, so a replay is safe.
+    Only the key ranges of the batch are read, and those of the waiting table are rewritten without the rows that found
+    their partner. Either table takes a batch only once, and a row waits until its pair is stored, so a replay is safe.
     """
-    spark = arrivals.sparkSession
-    nearby = within_key_range(arrivals, key)
-    merged_keys = read_table(spark, merged_table).where(nearby).select(key)
-    waiting = read_table(spark, waiting_table).where(nearby).join(arrivals.select(key).distinct(), key, "left_semi")
+    spark, key, touched = arrivals.sparkSession, ranges.key, ranges.touched_by(arrivals)
+    merged_keys = read_table(spark, merged_table, touched).select(key)
     pairs = checkpointed(
-        arrivals.withColumn("parked", F.lit(False))
-        .unionByName(waiting.withColumn("parked", F.lit(True)))
+        arrivals.unionByName(read_table(spark, waiting_table, touched))
         .groupBy(key)
-        .agg(*(F.any_value(half, True).alias(half) for half in _HALVES), F.bool_or("parked").alias("parked"))
+        .agg(*(F.any_value(half, True).alias(half) for half in _HALVES))
         .join(merged_keys.hint("merge"), key, "left_anti")
     )
     whole = F.col("transaction").isNotNull() & F.col("identity").isNotNull()
-    append_batch(_unpacked(pairs.where(whole), key), merged_table, batch_id)
-    append_batch(pairs.where(~whole & ~F.col("parked")).drop("parked"), waiting_table, batch_id)
+    append_batch(ranges.mark(_unpacked(pairs.where(whole), key)), merged_table, batch_id)
+    replace_ranges(ranges.mark(pairs.where(~whole)), waiting_table, touched, batch_id)
 
 
 def merge_streams(
@@ -57,14 +57,14 @@ def merge_streams(
     identities: DataFrame,
     merged_table: str,
     waiting_table: str,
-    key: str = KEY,
+    ranges: KeyRanges = KeyRanges(KEY),
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep a table with one row, of all columns, for each key that has arrived on both streams."""
-    arrivals = _packed(transactions, key, "transaction").unionByName(
-        _packed(identities, key, "identity"), allowMissingColumns=True
+    arrivals = _packed(transactions, ranges.key, "transaction").unionByName(
+        _packed(identities, ranges.key, "identity"), allowMissingColumns=True
     )
-    create_table(arrivals.sparkSession, merged_table, _unpacked(arrivals, key).schema)
+    create_table(arrivals.sparkSession, merged_table, _unpacked(arrivals, ranges.key).schema)
     create_table(arrivals.sparkSession, waiting_table, arrivals.schema)
-    merge = partial(merge_arrivals, merged_table=merged_table, waiting_table=waiting_table, key=key)
+    merge = partial(merge_arrivals, merged_table=merged_table, waiting_table=waiting_table, ranges=ranges)
     return process_batches(arrivals, merge, merged_table, every)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from paysieve.sources import filesystem
 from paysieve.sources.outputs import create_table, upsert_table
 
 # State that grows with the payments or cards is kept on disk, and only its changes are uploaded per batch.
@@ -37,26 +38,41 @@ def progress_folder(table: str) -> str:
     return f"{table}_progress"
 
 
-def _start(writer: DataStreamWriter, table: str, every: str | None) -> StreamingQuery:
-    """Run a batch ``every`` so often, such as "1 minute"; without that, work off what has arrived and stop."""
+def _start(spark: SparkSession, writer: DataStreamWriter, table: str, every: str | None) -> StreamingQuery:
+    """Run a batch ``every`` so often, such as "1 minute"; without that, work off what has arrived and stop.
+
+    A table remembers the query that writes it. Any other query would number its batches from 0 again, and they would
+    be taken for replays and dropped, so it is refused.
+    """
+    progress, writer_file = progress_folder(table), f"{table}/_stream.json"
+    known = _query_id(spark, writer_file)
+    if known and known != _query_id(spark, f"{progress}/metadata"):
+        raise RuntimeError(f"{progress} is not the progress of the stream that wrote {table}. Use a new folder.")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", progress_folder(table)).trigger(**trigger).start()
+    query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    if not known:
+        filesystem.write_json(spark, writer_file, {"id": query.id})
+    return query
+
+
+def _query_id(spark: SparkSession, path: str) -> str | None:
+    return filesystem.read_json(spark, path)["id"] if filesystem.exists(spark, path) else None
 
 
 def append_stream(rows: DataFrame, table: str, every: str | None = None) -> StreamingQuery:
     """Append the rows to a plain Parquet folder."""
-    return _start(rows.writeStream.format("parquet").option("path", table), table, every)
+    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", table), table, every)
 
 
 def upsert_stream(aggregates: DataFrame, table: str, keys: Sequence[str], every: str | None = None) -> StreamingQuery:
     """Upsert the groups that each batch changes. They carry whole totals, so a replayed batch does no harm."""
     create_table(aggregates.sparkSession, table, aggregates.schema)
     writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda batch, _: upsert_table(batch, table, keys))
-    return _start(writer, table, every)
+    return _start(aggregates.sparkSession, writer, table, every)
 
 
 def process_batches(
     rows: DataFrame, process: Callable[[DataFrame, int], None], table: str, every: str | None = None
 ) -> StreamingQuery:
     """Hand each batch and its id to ``process``, which writes ``table`` and must tolerate a replay."""
-    return _start(rows.writeStream.foreachBatch(process), table, every)
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(process), table, every)

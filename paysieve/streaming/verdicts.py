@@ -15,7 +15,7 @@ from paysieve.layout import KEY, PREDICTION, PROBABILITY
 from paysieve.models.fraud_model import SCORABLE, FraudModel
 from paysieve.operators.merge import count_copies
 from paysieve.sources.outputs import append_batch, create_table, read_table
-from paysieve.streaming.repeats import within_key_range
+from paysieve.streaming.key_ranges import KeyRanges
 from paysieve.streaming.sinks import process_batches
 
 
@@ -38,17 +38,18 @@ def score_stream(
     transactions: DataFrame,
     read_identities: Callable[[SparkSession], DataFrame],
     table: str,
-    key: str = KEY,
+    ranges: KeyRanges = KeyRanges(KEY),
     every: str | None = None,
 ) -> StreamingQuery:
     """Append the verdict of each payment that has none yet. Identities are read afresh for each batch."""
+    key = ranges.key
     verdict_fields = StructType.fromDDL(f"status string, {PROBABILITY} double, {PREDICTION} int")
     create_table(transactions.sparkSession, table, StructType([transactions.schema[key], *verdict_fields]))
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        spark, nearby = batch.sparkSession, within_key_range(batch, key)
-        judged = read_table(spark, table).where(nearby).select(key)
-        arrived = verdicts(model, batch, read_identities(spark).where(nearby), key)
-        append_batch(arrived.join(judged.hint("merge"), key, "left_anti"), table, batch_id)
+        spark, touched = batch.sparkSession, ranges.touched_by(batch)
+        judged = read_table(spark, table, touched).select(key)
+        arrived = verdicts(model, batch, read_identities(spark).where(ranges.near(touched)), key)
+        append_batch(ranges.mark(arrived.join(judged.hint("merge"), key, "left_anti")), table, batch_id)
 
     return process_batches(transactions, judge, table, every)

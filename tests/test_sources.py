@@ -57,6 +57,15 @@ def test_a_long_file_is_laid_out_in_parts_and_only_once(spark, tmp_path):
     assert parts == [["head", "row 2", "row 3"], ["head", "row 4", "row 5", "row 6"], ["head", "row 7"]]
 
 
+def test_lines_that_come_later_become_further_parts(spark, tmp_path):
+    archived = []
+    for numbers in ([3], [1, 5], [2, 4, 6]):
+        archived += [(7, number, "head" if number == 1 else f"row {number}") for number in numbers]
+        lay_out_files(frame(spark, "file_id bigint, line_no bigint, line_text string", archived), str(tmp_path))
+    parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("file_id=7/*/part-*"))]
+    assert parts == [["head", "row 3", "row 5"], ["head", "row 2", "row 4", "row 6"]]
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(rows=st.lists(st.tuples(TEXTS, st.none() | st.floats(), TEXTS), min_size=30))
 @example(rows=[(text, None, text) for text in (*ODD_TEXTS, None)])
@@ -103,10 +112,20 @@ def test_recording_a_run_again_replaces_only_that_run(spark, tmp_path, monkeypat
         assert_rows(outputs.read_table(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("schema", ["run_id string, candidate_no int", "run_id int, other int", "run_id int"])
+def test_rows_of_another_schema_are_refused_and_the_table_stays_readable(spark, tmp_path, schema):
+    record_runs(frame(spark, "run_id int, candidate_no int", [(1, 0)]), str(tmp_path))
+    with pytest.raises(ValueError, match="cannot take"):
+        record_runs(frame(spark, schema, [(None, 1)]), str(tmp_path))
+    assert_rows(outputs.read_table(spark, str(tmp_path)), [(1, 0)])
+
+
 def test_a_replayed_batch_is_not_appended_twice(spark, tmp_path):
     for batch_id in (0, 1, 1):
         outputs.append_batch(frame(spark, "batch int", [(batch_id,)]), str(tmp_path), batch_id)
     assert_rows(outputs.read_table(spark, str(tmp_path)), [(0,), (1,)])
+    with pytest.raises(ValueError, match="lost its progress"):
+        outputs.append_batch(frame(spark, "batch int", [(0,)]), str(tmp_path), 0)
 
 
 def test_a_cluster_must_name_a_shared_folder():
