@@ -4,23 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.long_form import COLUMN_NAME, COLUMN_NO, VALUE, melt, one_row_per_column
 from paysieve.layout import LABEL, MODEL
 from paysieve.operators.curves import curve_areas, scorecard
-from paysieve.operators.running import with_position
 from paysieve.operators.splits import FOLD
 from paysieve.operators.tracking import TIE_DIGITS
 
 
 def compare_models(scored: DataFrame, model: str = MODEL) -> DataFrame:
     """The ``scorecard`` of each model with its ``recall_rank``, since missed fraud costs more than a false alarm."""
-    ranked = with_position(scorecard(scored, [model]), [], [F.asc_nulls_first("fraud_recall")])
-    better_models = F.col("group_size") - F.col("position")
-    rank = F.when(F.col("fraud_recall").isNotNull(), better_models + 1).cast("int")
-    return ranked.withColumn("recall_rank", rank).drop("position", "group_size")
+    rank = F.rank().over(Window.orderBy(F.desc_nulls_last("fraud_recall")))
+    return scorecard(scored, [model]).withColumn("recall_rank", F.when(F.col("fraud_recall").isNotNull(), rank))
 
 
 def cross_validated_areas(scored: DataFrame, model: str = MODEL, fold: str = FOLD) -> DataFrame:
@@ -33,9 +30,8 @@ def cross_validated_areas(scored: DataFrame, model: str = MODEL, fold: str = FOL
         F.avg("roc_auc").alias("mean_auc"),
         F.stddev_pop("roc_auc").alias("stddev_auc"),
     )
-    ranked = with_position(means, [], [F.round("mean_auc", TIE_DIGITS).desc_nulls_last(), F.asc(model)])
-    is_best = (F.col("position") == 1) & F.col("mean_auc").isNotNull()
-    return ranked.withColumn("is_best", is_best).drop("position", "group_size")
+    place = F.row_number().over(Window.orderBy(F.round("mean_auc", TIE_DIGITS).desc_nulls_last(), model))
+    return means.withColumn("is_best", (place == 1) & F.col("mean_auc").isNotNull())
 
 
 def feature_areas(rows: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:

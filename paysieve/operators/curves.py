@@ -6,20 +6,21 @@ and a group's distinct scores are spread over many tasks. Rows without a score a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions import rates
 from paysieve.functions.columns import literal_array
-from paysieve.functions.copies import copies_column, count_rows
+from paysieve.functions.copies import COPIES, copies_column, count_rows
 from paysieve.layout import LABEL, PROBABILITY
 from paysieve.operators.confusion import with_metrics
-from paysieve.operators.running import running_totals
+from paysieve.operators.running import running_totals, with_count_below
+from paysieve.operators.skew import spread_join
 from paysieve.sources.workspace import checkpointed
 
-# The bin edges of up to this many groups, at 4 KB each, are broadcast. Those of more groups are joined by a shuffle.
+# The bin edges of up to this many groups, at 4 KB each, are broadcast. More are joined by a salted shuffle.
 MAX_BROADCAST_GROUPS = 2000
 
 
@@ -38,7 +39,7 @@ def threshold_counts(
         .agg(fraud.alias("fraud"), honest.alias("honest"))
         .withColumn("point", F.lit(1))
     )
-    return running_totals(steps, by, [F.desc("threshold")], ["fraud", "honest", "point"])
+    return running_totals(steps, by, [-F.col("threshold")], ["fraud", "honest", "point"])
 
 
 def _above(count: str) -> Column:
@@ -103,11 +104,15 @@ def scorecard(
     return with_metrics(threshold_counts(scored, by, score, label).groupBy(*by).agg(*_area_aggregates(), *cells))
 
 
-def _roc_points(counts: DataFrame, by: Sequence[str], point_no: Column) -> DataFrame:
-    """The counts as ROC points numbered from 1, with the origin before the first."""
-    fpr, tpr = _share_flagged("honest").alias("fpr"), _share_flagged("fraud").alias("tpr")
-    point = F.struct("point_no", "threshold", fpr, tpr)
-    origin = F.expr("named_struct('point_no', 0, 'threshold', NULL, 'fpr', 0D, 'tpr', 0D)")
+def _roc_points(
+    counts: DataFrame, by: Sequence[str], point_no: Column, totals: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The counts as ROC points numbered from 1, with the origin before the first. ``totals`` are carried along."""
+    figures = {"fpr": _share_flagged("honest"), "tpr": _share_flagged("fraud")}
+    figures |= {name: F.col(total) for name, total in (totals or {}).items()}
+    point = F.struct("point_no", "threshold", *(figure.alias(name) for name, figure in figures.items()))
+    zeros = (F.lit(0).alias(name) for name in figures)
+    origin = F.struct(F.lit(0).alias("point_no"), F.lit(None).alias("threshold"), *zeros)
     points = F.when(F.col("point_no") == 1, F.array(origin, point)).otherwise(F.array(point))
     return counts.withColumn("point_no", point_no).select(*by, F.inline(points))
 
@@ -117,6 +122,12 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = (), score: str = PROBABILIT
     return _roc_points(_with_both_classes(threshold_counts(scored, by, score, label)), by, F.col("point_so_far"))
 
 
+def counted_roc_curve(scored: DataFrame, score: str = PROBABILITY, label: str = LABEL) -> DataFrame:
+    """The ``roc_curve`` of all rows, with ``tp`` and ``fp``: the frauds and others at or above each threshold."""
+    counts = _with_both_classes(threshold_counts(scored, (), score, label))
+    return _roc_points(counts, (), F.col("point_so_far"), {"tp": "fraud_so_far", "fp": "honest_so_far"})
+
+
 def thinned_roc_curve(
     scored: DataFrame, by: Sequence[str] = (), score: str = PROBABILITY, label: str = LABEL, points: int = 1000
 ) -> DataFrame:
@@ -188,14 +199,13 @@ def approx_curve_areas(
         rows.where(F.col(label) == 1).groupBy("_group").agg(F.percentile_approx(score, quantiles).alias("_edges"))
     )
     if edges.count() <= MAX_BROADCAST_GROUPS:
-        edges = F.broadcast(edges)
+        located = rows.join(F.broadcast(edges), "_group", "left")
+    else:
+        distinct = rows.groupBy("_group", score, label).agg(count_rows(rows).alias(COPIES))
+        located = spread_join(distinct, edges, "_group", [score], "left")
 
-    # A binary search for the number of edges below the score, one projection per step so that it stays compiled.
-    located = rows.join(edges, "_group", "left").withColumn("_below", F.lit(0))
+    located = with_count_below(located, F.col("_edges"), edge_count, F.col(score), "_below")
     below = F.col("_below")
-    for power in reversed(range(edge_count.bit_length())):
-        step = 2**power
-        is_past = F.get("_edges", below + (step - 1)) < F.col(score)
-        located = located.withColumn("_below", below + F.when(is_past, step).otherwise(0))
     score_bin = 2 * below + F.when(F.get("_edges", below) == F.col(score), 1).otherwise(0)
-    return curve_areas(located.select("_group.*", score_bin.alias("_bin"), *carried), by, "_bin", label)
+    binned = located.select("_group.*", score_bin.alias("_bin"), label, *copies_column(located))
+    return curve_areas(binned, by, "_bin", label)

@@ -4,29 +4,22 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Callable, Iterable
-from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from paysieve.functions.columns import has_no_gap, quoted, select_columns
+from paysieve.functions.columns import has_no_gap, numeric_columns, quoted, select_columns
 from paysieve.functions.copies import COPIES, expand_copies
 from paysieve.layout import KEY, LABEL
 
-# A key with at most this many rows in both tables together joins to at most 1,024 rows.
-HOT_KEY_ROWS = 64
+# Up to this many numbers are aggregated one by one in a hash table. Wider rows, and text, need a sort by the key.
+MAX_HASHED_COLUMNS = 32
 
 TRANSACTION_SUMMARY = "_transaction_summary"
 IDENTITY_SUMMARY = "_identity_summary"
 
 
-def has_hot_key(transactions: DataFrame, identities: DataFrame, key: str) -> bool:
-    """Whether some key has more than ``HOT_KEY_ROWS`` rows. Only the key columns are read."""
-    keys = transactions.select(key).union(identities.select(key))
-    return (keys.groupBy(key).count().agg(F.max("count")).first()[0] or 0) > HOT_KEY_ROWS
-
-
 def count_copies(rows: DataFrame, key: str, repeats_are_copies: bool = True) -> DataFrame:
     """Each distinct row once, with its ``_copies``. Copies are counted before the shuffle.
 
@@ -35,8 +28,9 @@ def count_copies(rows: DataFrame, key: str, repeats_are_copies: bool = True) ->
     """
     others = [quoted(name) for name in rows.columns if name != key]
     count = F.count("*").alias(COPIES)
-    if not others:
-        return rows.groupBy(key).agg(count)
+    few_numbers = len(numeric_columns(rows.drop(key).schema)) == len(others) <= MAX_HASHED_COLUMNS
+    if not others or (repeats_are_copies and few_numbers):
+        return rows.groupBy(key).agg(*(F.expr(f"any_value({name}) AS {name}") for name in others), count)
     packed = rows.selectExpr(quoted(key), f"struct({', '.join(others)}) AS _row")
     if repeats_are_copies:
         counted = packed.groupBy(key).agg(F.any_value("_row").alias("_row"), count)
@@ -49,8 +43,8 @@ class Payments:
     """Transactions inner-joined to their identities; repeated rows multiply.
 
     The join waits until the columns and rows that are needed are known, so that each table is cut down before it is
-    shuffled. ``rows``, ``weighted`` and ``counted`` then give the same multiset in three forms. Each includes the key
-    and, if the transactions have one, the label.
+    shuffled. ``rows`` and ``counted`` then give the same multiset in two forms. Each includes the key and, if the
+    transactions have one, the label.
     """
 
     def __init__(
@@ -72,7 +66,6 @@ class Payments:
         self._fields = [*transactions.schema, *(field for field in identities.schema if field.name != key)]
         self._chosen = frozenset(field.name for field in self._fields)
         self._required: frozenset[str] = frozenset()
-        self._has_hot_key = cache(partial(has_hot_key, transactions, identities, key))
 
     @property
     def schema(self) -> StructType:
@@ -100,18 +93,12 @@ class Payments:
         return complete
 
     def counted(self) -> DataFrame:
-        """Each distinct joined row once, with its ``_copies``. This is the form for aggregates of a few columns."""
+        """Each distinct joined row once, with its ``_copies``. This is the form for aggregates and learners."""
         return self._join_counted(*self._sides(), "inner")
 
-    def weighted(self) -> DataFrame:
-        """The form for aggregates of many columns: plain rows, unless a hot key makes counting copies worthwhile."""
-        if self._has_hot_key():
-            return self.counted()
-        return self._join(*self._sides(), "inner")
-
     def rows(self) -> DataFrame:
         """One row per joined pair. Those of a hot key are spread over many tasks."""
-        return expand_copies(self.weighted())
+        return expand_copies(self.counted())
 
     def summarised(
         self, summary_sql: Callable[[list[StructField]], str], keep: Iterable[str] = (), how: str = "inner"
@@ -141,12 +128,9 @@ class Payments:
             for table in (self.transactions, self.identities)
         ]
 
-    def _join(self, transactions: DataFrame, identities: DataFrame, how: str) -> DataFrame:
-        # Both tables grow with the data, and their file sizes understate them manyfold, so neither may be broadcast.
-        return transactions.join(identities.hint("merge"), self.key, how)
-
     def _join_counted(self, transactions: DataFrame, identities: DataFrame, how: str) -> DataFrame:
         left, right = (count_copies(side, self.key, self.repeats_are_copies) for side in (transactions, identities))
-        joined = self._join(left, right.withColumnRenamed(COPIES, "_identity_copies"), how)
+        # Both tables grow with the data, and their file sizes understate them manyfold, so neither may be broadcast.
+        joined = left.join(right.withColumnRenamed(COPIES, "_identity_copies").hint("merge"), self.key, how)
         pairs = F.col(COPIES) * F.coalesce("_identity_copies", F.lit(1))
         return joined.withColumn(COPIES, pairs).drop("_identity_copies")

@@ -1,41 +1,50 @@
 """Running totals and ranks within groups of any size.
 
-A window partitioned by the group would put a whole group into one task. Here the rows are range-partitioned into
-blocks, each block is summed up on its own, and only the sums of the blocks are brought together.
+A window partitioned by the group would put a whole group into one task. Here the rows are shuffled once into
+ranges, the blocks. Each block is summed up on its own, and only the sums of the blocks are brought together.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysieve.functions.columns import literal_array
+from paysieve.session import shuffle_partitions
 from paysieve.sources.workspace import checkpointed
 
+# Fewer rows than this are not worth a task of their own.
+MIN_ROWS_PER_BLOCK = 50_000
+# The bounds of the blocks are picked from this many sampled rows per block, which evens them out to about 10%.
+SAMPLES_PER_BLOCK = 100
+
 _BLOCK = "_block"
 
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_so_far`` and ``<amount>_total`` for each of the non-null ``amounts``, within each ``by`` group.
 
-    Rows that tie in ``order`` enter together and share a task, so heavy ties should be aggregated first.
+    Rows enter in ascending ``order``, nulls first; negate a number to go downwards. Rows that tie enter together and
+    share a task, so heavy ties should be aggregated first.
     """
-    # Range bounds come from a sample. The checkpoint fixes them for both uses below and for any retried task.
-    ranges = rows.repartitionByRange(*by, *order).withColumn(_BLOCK, F.spark_partition_id())
-    # Sorting by the order alone is fast, and leaves little to do for the window's slower sort by all its keys.
-    blocks = checkpointed(ranges.sortWithinPartitions(*order))
-    block_count = blocks.rdd.getNumPartitions()
+    key = F.struct(*(part.alias(f"part_{no}") for no, part in enumerate([*map(F.col, by), *order])))
+    stored = checkpointed(rows.withColumn("_key", key))
+    bounds = _block_bounds(stored)
+    literal = literal_array(bounds, stored.schema["_key"].dataType.simpleString())
+    blocks = with_count_below(stored, literal, len(bounds), F.col("_key"), _BLOCK).drop("_key")
 
     in_block = Window.partitionBy(_BLOCK, *by).orderBy(*order)
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {f"{amount}_so_far": F.sum(amount).over(in_block) for amount in amounts}
     sums |= {f"{amount}_total": F.sum(amount).over(whole_block) for amount in amounts}
-    if block_count <= 1:
-        return blocks.withColumns(sums).drop(_BLOCK)
+    if not bounds:
+        return blocks.coalesce(1).withColumns(sums).drop(_BLOCK)
     return (
         # Hashing the block numbers would give some tasks several blocks and others none.
-        blocks.repartitionById(block_count, _BLOCK)
+        blocks.repartitionById(len(bounds) + 1, _BLOCK)
         .withColumns(sums)
         .withColumn("_piece", F.struct(_BLOCK, *by))
         .join(F.broadcast(_sums_of_other_blocks(blocks, by, amounts)), "_piece", "left")
@@ -44,6 +53,29 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[Column],
     )
 
 
+def with_count_below(rows: DataFrame, bounds: Column, size: int, value: Column, name: str) -> DataFrame:
+    """Add ``name``: how many of the ascending ``bounds``, of which there are at most ``size``, lie below the value.
+
+    This is a binary search, with one projection per step so that it stays compiled.
+    """
+    rows, below = rows.withColumn(name, F.lit(0)), F.col(name)
+    for step in (2**power for power in reversed(range(size.bit_length()))):
+        rows = rows.withColumn(name, below + F.when(F.get(bounds, below + (step - 1)) < value, step).otherwise(0))
+    return rows
+
+
+def _block_bounds(stored: DataFrame) -> list[dict]:
+    """The keys at which one block ends and the next begins. They decide the balance of the tasks, never a result."""
+    row_count = stored.count()
+    blocks = min(shuffle_partitions(stored.sparkSession), row_count // MIN_ROWS_PER_BLOCK)
+    if blocks < 2:
+        return []
+    sample = stored.where(F.pmod(F.xxhash64("_key"), F.lit(row_count)) < blocks * SAMPLES_PER_BLOCK)
+    picks = f"transform(sequence(1L, {blocks - 1}L), n -> get(keys, int(n * size(keys) div {blocks})))"
+    ordered = sample.agg(F.sort_array(F.collect_set("_key")).alias("keys"))
+    return json.loads(ordered.selectExpr(f"to_json(array_compact({picks}))").first()[0])
+
+
 def _sums_of_other_blocks(blocks: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """What a group holds in earlier blocks and in all other blocks.
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import literal_array, quoted
-from paysieve.functions.copies import COPIES, copies_column, count_rows
-from paysieve.functions.long_form import COLUMN_NO, VALUE, column_name, melt, one_row_per_column
-from paysieve.operators.running import running_totals
+from paysieve.functions.copies import COPIES, copies, copies_column
+from paysieve.functions.long_form import COLUMN_NO, column_name, one_row_per_column
+from paysieve.sources.inputs import small_table
 
 # 2^14 registers give a standard error of 0.8% in 8 KB.
 DISTINCT_SKETCH_BITS = 14
@@ -22,8 +22,10 @@ QUANTILE_SKETCH_SIZE = 4096
 TASKS_PER_MERGE = 256
 
 
-def _partial_sketches(rows: DataFrame, columns: Sequence[str], aggregate_sql: Callable[[str], str]) -> DataFrame:
-    """``column_no`` and ``sketch`` for each group of tasks.
+def _partial_sketches(
+    rows: DataFrame, columns: Sequence[str], aggregate_sql: Callable[[str], str], by: Sequence[str] = ()
+) -> DataFrame:
+    """``column_no`` and ``sketch`` for each group of tasks, and for each of the few values of ``by``.
 
     The columns stay side by side while they are sketched: grouped by column, Spark would sort every cell.
     """
@@ -31,10 +33,10 @@ def _partial_sketches(rows: DataFrame, columns: Sequence[str], aggregate_sql: Ca
     task_group = F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
     return (
         rows.withColumn("_task_group", task_group)
-        .groupBy("_task_group")
+        .groupBy("_task_group", *by)
         .agg(sketches.alias("sketches"))
-        .select(F.posexplode_outer("sketches").alias("position", "sketch"))
-        .select((F.col("position") + 1).alias(COLUMN_NO), "sketch")
+        .select(*by, F.posexplode_outer("sketches").alias("position", "sketch"))
+        .select(*by, (F.col("position") + 1).alias(COLUMN_NO), "sketch")
     )
 
 
@@ -56,32 +58,30 @@ def approx_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame
 def equal_count_cuts(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """The values that cut each numeric column into equally filled bins: ``cut_no`` 1 to ``bins - 1``, ``cut_value``.
 
-    The rows must have no gap in these columns. Quantile sketches take no weights, so rows that carry copies are cut
-    exactly instead.
+    The rows must have no gap in these columns. A quantile sketch takes no weights, so there is one for each bit of the
+    copies. They are merged from the highest bit down, and the result so far is doubled at each step.
     """
-    find_cuts = _sketched_cuts if columns and not copies_column(rows) else _exact_cuts
-    return find_cuts(rows, columns, bins).select(column_name(columns), F.col("cut_no").cast("int"), "cut_value")
 
-
-def _sketched_cuts(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     def aggregate_sql(column: str) -> str:
         return f"kll_sketch_agg_double(double({column}), {QUANTILE_SKETCH_SIZE})"
 
+    def add_lower_bit(higher: Column, bit: Column) -> Column:
+        doubled, own = F.kll_sketch_merge_double(higher, higher), F.col("sketches")[bit]
+        return F.coalesce(F.kll_sketch_merge_double(doubled, own), doubled, own)
+
+    if not columns:
+        return small_table(rows.sparkSession, [], "column_name string, cut_no int, cut_value double")
+    places = F.sequence(F.lit(0), F.length(F.bin(copies(rows))) - 1)
+    by_bit = rows.withColumn("_bit", F.explode(F.filter(places, lambda bit: F.getbit(copies(rows), bit) == 1)))
+    weighted = F.aggregate(F.sequence("top_bit", F.lit(0)), F.lit(None).cast("binary"), add_lower_bit)
     ranks = literal_array((cut_no / bins for cut_no in range(1, bins)), "double")
-    cuts = F.posexplode(F.kll_sketch_get_quantile_double("sketch", ranks)).alias("position", "cut_value")
     return (
-        _partial_sketches(rows, columns, aggregate_sql)
-        .groupBy(COLUMN_NO)
+        _partial_sketches(by_bit, columns, aggregate_sql, by=["_bit"])
+        .groupBy(COLUMN_NO, "_bit")
         .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
-        .select(COLUMN_NO, cuts)
-        .withColumn("cut_no", F.col("position") + 1)
+        .groupBy(COLUMN_NO)
+        .agg(F.map_from_entries(F.collect_list(F.struct("_bit", "sketch"))).alias("sketches"))
+        .withColumn("top_bit", F.array_max(F.map_keys("sketches")))
+        .select(COLUMN_NO, F.posexplode(F.kll_sketch_get_quantile_double(weighted, ranks)).alias("place", "cut_value"))
+        .select(column_name(columns), (F.col("place") + 1).alias("cut_no"), "cut_value")
     )
-
-
-def _exact_cuts(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
-    cells = melt(rows, columns, "double")
-    frequencies = cells.groupBy(COLUMN_NO, F.col(VALUE).alias("cut_value")).agg(count_rows(cells).alias("held"))
-    first = F.expr(f"(held_so_far - held) * {bins} div held_total + 1")
-    last = F.expr(f"least(held_so_far * {bins} div held_total, {bins - 1})")
-    ranked = running_totals(frequencies, [COLUMN_NO], [F.asc("cut_value")], ["held"])
-    return ranked.where(first <= last).withColumn("cut_no", F.explode(F.sequence(first, last)))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.operators.skew import spread_join
 from paysieve.operators.splits import FOLD, FOLDS
 from paysieve.sources.outputs import upsert_table
 
@@ -32,8 +36,32 @@ def summarise_fits(log: DataFrame) -> DataFrame:
     return summary.select(RUN, CANDIDATE, "parameters.*", "folds", "mean_metric", "stddev_metric")
 
 
+def as_history(summary: DataFrame) -> DataFrame:
+    """A summary in the one form that the tracking table takes: the run as text, and ``is_best`` and ``is_worst``.
+
+    These mark the highest and the lowest mean among the candidates of a run that finished the most folds, at least
+    one. The lowest number wins a tie.
+    """
+    mean = F.round("mean_metric", TIE_DIGITS)
+    ranks = {"best": -mean, "worst": mean}
+    ends = summary.where(F.col("folds") > 0).groupBy(RUN).agg(
+        *(F.min(F.struct(-F.col("folds"), rank, CANDIDATE)).alias(end) for end, rank in ranks.items())
+    )
+    marks = {f"is_{end}": F.col(end)[CANDIDATE].eqNullSafe(F.col(CANDIDATE)) for end in ranks}
+    marked = spread_join(summary, ends, RUN, [CANDIDATE], "left").withColumns(marks).drop(*ranks)
+    return marked.withColumn(RUN, F.col(RUN).cast("string"))
+
+
+def new_run_name(job: str) -> str:
+    """A name that no earlier run has, and that sorts by time among those of the job."""
+    return f"{job}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{secrets.token_hex(3)}"
+
+
 def record_runs(summary: DataFrame, folder: str) -> None:
-    """Merge runs into the tracking table. A run that is recorded again loses all its earlier rows."""
+    """Merge runs into the tracking table. A run that is recorded again loses all its earlier rows.
+
+    Rows with other columns or types than the table has are refused.
+    """
     upsert_table(summary, folder, [RUN])
 
 

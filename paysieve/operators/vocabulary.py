@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from paysieve.functions.columns import literal_array, quoted
 from paysieve.functions.long_form import COLUMN_NAME, COLUMN_NO, column_name
@@ -24,6 +26,13 @@ LEVEL_INDEX = "level_index"
 COMMON_LEVELS = 256
 COMMON_LEVEL_BYTES = 4096
 
+# The other levels are broadcast if all of them together are no larger than this.
+MAX_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_ENTRY = 48
+
+# Of a larger table, the answers for this many of the most wanted values are broadcast, under a digest of the value.
+HOT_VALUES = 4096
+
 _TABLE_SCHEMA = f"{COLUMN_NAME} string, {LEVEL} string, {LEVEL_INDEX} int, row_count bigint"
 
 
@@ -48,7 +57,7 @@ class Vocabulary:
     def fit(cls, rows: DataFrame, columns: Sequence[str], common_levels: int = COMMON_LEVELS) -> Vocabulary:
         """Index each column's k non-null values 0 to k-1 by falling row count, with ties in code point order."""
         frequencies = level_frequencies(rows, columns).where(F.col(LEVEL).isNotNull())
-        ranked = with_position(frequencies, [COLUMN_NO], [F.desc("row_count"), F.asc(LEVEL)])
+        ranked = with_position(frequencies, [COLUMN_NO], [-F.col("row_count"), F.col(LEVEL)])
         index = (F.col("position") - 1).cast("int").alias(LEVEL_INDEX)
         levels = checkpointed(ranked.select(column_name(columns), LEVEL, index, "row_count", "group_size"))
 
@@ -66,7 +75,7 @@ class Vocabulary:
         indexed = rows.withColumns({index_column(name): self._common_index(name) for name in self.sizes})
         for name, size in self.sizes.items():
             if size > len(self.common[name]) or None in self.common[name]:
-                indexed = self._look_up_rare(indexed, name)
+                indexed = self._look_up_rare(indexed, name, rows)
         return indexed
 
     def _common_index(self, name: str) -> Column:
@@ -74,23 +83,24 @@ class Vocabulary:
         # Positions count from 1, and 0 means absent, which this turns into k.
         return F.pmod(F.coalesce(position, F.lit(0)) - 1, F.lit(self.sizes[name] + 1)).cast("int")
 
-    def _look_up_rare(self, rows: DataFrame, name: str) -> DataFrame:
-        """Join the table for the values that are not common.
+    @cached_property
+    def _table_bytes(self) -> int:
+        return self.table.agg(F.sum(F.octet_length(LEVEL) + _BYTES_PER_ENTRY)).first()[0] or 0
 
-        All other rows get a join key that matches nothing and differs from task to task, so that no frequent level
-        and no null piles up in one task.
-        """
+    def _look_up_rare(self, indexed: DataFrame, name: str, rows: DataFrame) -> DataFrame:
+        """Join the table for the values that are not common: by broadcast if it is small, and else by a shuffle."""
         index, value = F.col(quoted(index_column(name))), F.col(quoted(name))
-        lookup = F.when(index == self.sizes[name], F.concat(F.lit("="), value))
         levels = self.table.where(F.col(COLUMN_NAME) == name).select(
             F.concat(F.lit("="), LEVEL).alias("_lookup"), F.col(LEVEL_INDEX).alias("_found")
         )
-        return (
-            rows.withColumn("_lookup", F.coalesce(lookup, F.spark_partition_id().cast("string")))
-            .join(levels, "_lookup", "left")
-            .withColumn(index_column(name), F.coalesce("_found", index))
-            .drop("_lookup", "_found")
-        )
+        lookup = F.when(index == self.sizes[name], F.concat(F.lit("="), value)).alias("_lookup")
+        indexed = indexed.select("*", lookup)
+        if self._table_bytes <= MAX_BROADCAST_BYTES:
+            found = indexed.join(F.broadcast(levels), "_lookup", "left")
+        else:
+            wanted = rows.withColumn(index_column(name), self._common_index(name)).select(lookup)
+            found = _join_without_hot_keys(indexed, levels, wanted)
+        return found.withColumn(index_column(name), F.coalesce("_found", index)).drop("_lookup", "_found")
 
     def write(self, path: str) -> None:
         """Write to a new folder."""
@@ -103,3 +113,24 @@ class Vocabulary:
         """Read what ``write`` wrote."""
         table = spark.read.schema(_TABLE_SCHEMA).parquet(f"{path}/levels")
         return cls(table, **filesystem.read_json(spark, f"{path}/common.json"))
+
+
+def _join_without_hot_keys(rows: DataFrame, levels: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Left-join on ``_lookup``, of which ``wanted`` is a narrow copy.
+
+    The most wanted values, be they known or new, are answered before the shuffle. Rows that need no answer any more get
+    a key that matches nothing and differs from row to row, so no value and no null piles up in one task.
+    """
+    digest = F.sha2("_lookup", 256).alias("_digest")
+    hot = wanted.dropna().groupBy("_lookup").count().orderBy(F.desc("count"), "_lookup").limit(HOT_VALUES)
+    answers = hot.join(levels, "_lookup", "left").select(digest, F.struct("_found").alias("_early"))
+    hashable = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+    anywhere = F.expr(f"string(xxhash64(spark_partition_id(), {', '.join(map(quoted, hashable))}))")
+    return (
+        rows.select("*", digest)
+        .join(F.broadcast(answers), "_digest", "left")
+        .withColumn("_lookup", F.coalesce(F.when(F.col("_early").isNull(), F.col("_lookup")), anywhere))
+        .join(levels, "_lookup", "left")
+        .withColumn("_found", F.coalesce("_early._found", "_found"))
+        .drop("_digest", "_early")
+    )

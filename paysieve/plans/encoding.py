@@ -21,7 +21,7 @@ from paysieve.plans.stages import categories, clean_payments, unlabelled_payment
 from paysieve.sources.csv_checkpoint import read_csv_checkpoint, write_csv_checkpoint
 from paysieve.sources.outputs import write_table
 from paysieve.sources.versions import is_finished
-from paysieve.sources.workspace import job_folder
+from paysieve.sources.workspace import job_folder, landed
 
 
 def _fit_encoder(payments: Payments, drop_last: bool) -> FeatureEncoder:
@@ -59,21 +59,24 @@ def feature_slot_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each slot of the design matrix stands for, and in how many clean rows it is not zero."""
     payments = clean_payments(spark, data_dir)
     encoder = _fit_encoder(payments, drop_last=True)
-    return encoder.slot_usage(payments.with_columns(encoder.features.numeric).weighted())
+    return encoder.slot_usage(payments.with_columns(encoder.features.numeric).counted())
 
 
-def build_design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_design_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, column_choice: str | None = None
+) -> DataFrame:
     """Write each clean payment's key, label and feature vector to ``design_matrix``, and return them as plain arrays.
 
     ``column_choice`` and ``encoder`` keep what is needed to encode later payments in the same way.
     """
     folder = job_folder(spark, "build_design_matrix", output_dir)
-    payments = clean_payments(spark, data_dir)
-    encoder = _fit_encoder(payments, drop_last=True)
+    payments = clean_payments(spark, data_dir, column_choice)
+    rows = landed(payments.counted())
+    encoder = FeatureEncoder.fit(rows, select_features(payments.schema), drop_last=True)
     ColumnChoice(tuple(payments.columns)).save(spark, f"{folder}/column_choice")
     encoder.save(f"{folder}/encoder")
     vector = F.col(FEATURES)
-    return write_table(expand_copies(design_matrix(payments.weighted(), encoder)), f"{folder}/design_matrix").select(
+    return write_table(expand_copies(design_matrix(rows, encoder)), f"{folder}/design_matrix").select(
         KEY,
         TARGET,
         vector_width(vector).alias("width"),

@@ -77,7 +77,7 @@ def fraud_report_from_csv(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = job_folder(spark, "fraud_report_from_csv", output_dir)
     transactions, identities = _inferred_deliveries(spark, data_dir, folder)
-    merged = checkpointed(merge_deliveries(transactions.rows, identities.rows).weighted())
+    merged = checkpointed(merge_deliveries(transactions.rows, identities.rows).counted())
     write_table(describe_table(merged), f"{folder}/column_summary")
     return write_table(fraud_overview(merged, [PRODUCT, CARD_COMPANY]), f"{folder}/fraud_report")
 

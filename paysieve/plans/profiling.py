@@ -24,7 +24,7 @@ def _clean_numbers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, tuple
     """The clean rows with only their numeric features, and the names of those features."""
     payments = clean_payments(spark, data_dir)
     columns = select_features(payments.schema).numeric
-    return payments.with_columns(columns).weighted(), columns
+    return payments.with_columns(columns).counted(), columns
 
 
 def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, standard deviation and range of every numeric merged column."""
     payments = merged_payments(spark, data_dir)
     columns = numeric_columns(payments.schema)
-    return describe.describe_numbers(payments.with_columns(columns).weighted(), columns)
+    return describe.describe_numbers(payments.with_columns(columns).counted(), columns)
 
 
 def describe_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def high_cardinality_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct values in every merged column, to spot codes and very varied categories."""
     payments = merged_payments(spark, data_dir)
-    return approx_distinct_counts(payments.weighted(), payments.columns)
+    return approx_distinct_counts(payments.counted(), payments.columns)
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:

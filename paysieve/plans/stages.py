@@ -7,13 +7,13 @@ from pyspark.sql.types import StructType
 
 from paysieve.functions.columns import text_columns
 from paysieve.layout import CARD_COMPANY, IDENTITY_SCHEMA, PRODUCT, TRANSACTION_SCHEMA
-from paysieve.operators.cleaning import clean
+from paysieve.operators.cleaning import ColumnChoice, clean
 from paysieve.operators.merge import Payments
 from paysieve.sources.csv_files import InferredTable, read_declared, read_inferred
 from paysieve.sources.inputs import read_input
-from paysieve.sources.line_archive import lay_out_files
+from paysieve.sources.line_archive import write_files
 from paysieve.sources.versions import new_version
-from paysieve.sources.workspace import checkpointed
+from paysieve.sources.workspace import landed
 
 # The tables that archive CSV deliveries, with the declared schema of their files.
 DELIVERIES = {"transaction_csv": TRANSACTION_SCHEMA, "identity_csv": IDENTITY_SCHEMA}
@@ -32,14 +32,17 @@ def unlabelled_payments(spark: SparkSession, data_dir: str) -> Payments:
     return Payments(read_input(spark, data_dir, "test_transaction"), read_input(spark, data_dir, "test_identity"))
 
 
-def clean_payments(spark: SparkSession, data_dir: str) -> Payments:
-    """The dense columns of the merged payments, and the rows that have a value in all of them."""
-    return clean(merged_payments(spark, data_dir))
+def clean_payments(spark: SparkSession, data_dir: str, column_choice: str | None = None) -> Payments:
+    """The dense columns of the merged payments, and the rows that have a value in all of them.
+
+    With the folder of a saved ``column_choice``, those columns are taken and the tables are not profiled.
+    """
+    return clean(merged_payments(spark, data_dir), ColumnChoice.load(spark, column_choice) if column_choice else None)
 
 
-def learning_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table, joined once for the several passes that learning makes over it."""
-    return checkpointed(clean_payments(spark, data_dir).weighted())
+def learning_rows(spark: SparkSession, data_dir: str, column_choice: str | None = None) -> DataFrame:
+    """The clean table, joined once and stored by column for the several passes that learning makes over it."""
+    return landed(clean_payments(spark, data_dir, column_choice).counted())
 
 
 def categories(payments: Payments) -> tuple[DataFrame, list[str]]:
@@ -51,7 +54,7 @@ def categories(payments: Payments) -> tuple[DataFrame, list[str]]:
 def restore_delivery(spark: SparkSession, data_dir: str, table: str, folder: str) -> str:
     """Lay an archived delivery out as CSV files within ``folder``, and return the path of the files."""
     with new_version(spark, f"{folder}/{table}") as files:
-        lay_out_files(read_input(spark, data_dir, table), files)
+        write_files(read_input(spark, data_dir, table), files)
     return files
 
 
