@@ -25,7 +25,18 @@ from paysieve.session import build_session
 from paysieve.sources.outputs import write_table
 
 _JOB_MODULES = (ingest, cleaning, profiling, reports, encoding, training, tuning, evaluation, scorecard, streams)
-_JOB_SIGNATURES = (["spark", "data_dir"], ["spark", "data_dir", "output_dir"])
+
+# The parameters that some jobs have, beside the folder for their output.
+_OPTIONS = {
+    "run_name": "name under which a search is recorded",
+    "rank_by": "what a search ranks payments by: probability or margin",
+    "column_choice": "folder of a saved choice of columns, to use in place of a new profile",
+}
+
+
+def _is_job(function: Callable) -> bool:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "data_dir"]
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -35,7 +46,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for module in _JOB_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-        if list(inspect.signature(function).parameters) in _JOB_SIGNATURES
+        if _is_job(function)
     }
 
 
@@ -48,6 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output-dir", help="folder for the job's tables and its result; name it again to resume")
+    for name, meaning in _OPTIONS.items():
+        run.add_argument(f"--{name.replace('_', '-')}", help=meaning)
 
     analyse = commands.add_parser("analyse", help="go from CSV files to three models and their scorecard")
     for name in ("transaction_files", "identity_files", "output_dir"):
@@ -55,10 +68,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_job(name: str, data_dir: str, output_dir: str | None) -> DataFrame:
+def _run_job(name: str, data_dir: str, output_dir: str | None, options: dict[str, str]) -> DataFrame:
     job = jobs()[name]
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{name} does not take {', '.join(sorted(unknown))}.")
     where_to_write = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    result = job(build_session(), data_dir, **where_to_write)
+    result = job(build_session(), data_dir, **where_to_write, **options)
     return write_table(result, f"{output_dir}/result") if output_dir else result
 
 
@@ -71,7 +86,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
     elif arguments.command == "run":
-        _run_job(arguments.job, arguments.data_dir, arguments.output_dir).show(truncate=40)
+        options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS and value}
+        _run_job(arguments.job, arguments.data_dir, arguments.output_dir, options).show(truncate=40)
     else:
         folders = (arguments.transaction_files, arguments.identity_files, arguments.output_dir)
         scorecard.analyse_csv_folders(build_session(), *folders).show(truncate=40)

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import gap_sql
@@ -15,7 +15,7 @@ from paysieve.layout import PREDICTION, PROBABILITY
 from paysieve.models.candidates import FITTED_CLASSES, Candidate
 from paysieve.operators.encoding import FEATURES, FeatureEncoder
 from paysieve.sources import filesystem
-from paysieve.sources.versions import current_version, new_version
+from paysieve.sources.versions import current_version, find_version, new_version
 
 SCORABLE = "scorable"
 
@@ -40,6 +40,20 @@ def apply_classifier(classifier: ProbabilisticClassificationModel | None, matrix
     return classifier.transform(matrix).withColumns(fraud_entries).drop(*_VECTORS.values())
 
 
+def is_scorable(rows: DataFrame, encoder: FeatureEncoder) -> Column:
+    """True where no feature column is null or NaN."""
+    schema = rows.schema
+    gaps = ", ".join(["false", *(gap_sql(schema[name]) for name in encoder.features.terms)])
+    return F.expr(f"NOT array_contains(array({gaps}), true)")
+
+
+def with_scores(classifier: ProbabilisticClassificationModel | None, matrix: DataFrame, scorable: Column) -> DataFrame:
+    """Add ``probability``, ``margin`` and ``prediction``, which are null in the rows that are not ``scorable``."""
+    scored = apply_classifier(classifier, matrix)
+    scored = scored.withColumns({name: F.when(scorable, F.col(name)) for name in (PROBABILITY, MARGIN)})
+    return scored.withColumn(PREDICTION, predicted_class(F.col(PROBABILITY)))
+
+
 @dataclass(frozen=True)
 class FraudModel:
     """Column choice, vocabularies and classifier. ``classifier`` is None if there were no rows to learn from."""
@@ -54,12 +68,8 @@ class FraudModel:
         No row is dropped. One with a null or NaN in a feature column is not scorable and gets nulls; text that the
         vocabularies lack is no obstacle.
         """
-        schema = rows.schema
-        gaps = ", ".join(["false", *(gap_sql(schema[name]) for name in self.encoder.features.terms)])
-        checked = rows.withColumn(SCORABLE, F.expr(f"NOT array_contains(array({gaps}), true)"))
-        scored = apply_classifier(self.classifier, self.encoder.with_features(checked)).drop(FEATURES)
-        scored = scored.withColumns({name: F.when(F.col(SCORABLE), F.col(name)) for name in (PROBABILITY, MARGIN)})
-        return scored.withColumn(PREDICTION, predicted_class(F.col(PROBABILITY)))
+        checked = self.encoder.with_features(rows.withColumn(SCORABLE, is_scorable(rows, self.encoder)))
+        return with_scores(self.classifier, checked, F.col(SCORABLE)).drop(FEATURES)
 
     def save(self, folder: str) -> None:
         """Make this the model that ``folder`` holds. An earlier one stays in force until this one is complete."""
@@ -71,6 +81,12 @@ class FraudModel:
             description = {"candidate": asdict(self.candidate), "fitted": self.classifier is not None}
             filesystem.write_json(spark, f"{path}/model.json", description)
 
+    @staticmethod
+    def is_fitted_in(spark: SparkSession, folder: str) -> bool:
+        """Whether ``folder`` holds a model that had rows to learn from."""
+        path = find_version(spark, folder)
+        return path is not None and filesystem.read_json(spark, f"{path}/model.json")["fitted"]
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FraudModel:
         """The model that was last saved to ``folder``."""

@@ -1,7 +1,9 @@
-"""Make fitted trees readable: a decision tree's rules, and the loss of boosting tree by tree."""
+"""Make fitted trees readable: a decision tree's rules, and the loss and the favoured columns of boosting."""
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
@@ -39,11 +41,11 @@ def _is_leaf(node: JavaObject) -> bool:
     return node.getClass().getSimpleName() == "LeafNode"
 
 
-def _split_slots(node: JavaObject) -> Iterator[int]:
+def _inner_nodes(node: JavaObject) -> Iterator[JavaObject]:
     if not _is_leaf(node):
-        yield node.split().featureIndex()
-        yield from _split_slots(node.leftChild())
-        yield from _split_slots(node.rightChild())
+        yield node
+        yield from _inner_nodes(node.leftChild())
+        yield from _inner_nodes(node.rightChild())
 
 
 def tree_rules(model: FraudModel) -> dict[int, Rule]:
@@ -52,7 +54,8 @@ def tree_rules(model: FraudModel) -> dict[int, Rule]:
         return {}
     root = model.classifier._java_obj.rootNode()
     numeric = model.encoder.features.numeric
-    used_levels = model.encoder.level_slots().where(F.col("slot").isin(list(_split_slots(root))))
+    used_slots = [node.split().featureIndex() for node in _inner_nodes(root)]
+    used_levels = model.encoder.level_slots().where(F.col("slot").isin(used_slots))
     level_rules = {row.slot: Rule(row[COLUMN_NAME], level_value=row[LEVEL]) for row in used_levels.collect()}
 
     rules, pending = {}, [(ROOT, root)]
@@ -104,3 +107,24 @@ def loss_by_tree(model: FraudModel, rows: DataFrame, key: str = KEY, label: str
         return [None] * model.candidate.max_iter
     # Spark's logistic loss for boosting is twice the negative log-probability.
     return [loss / 2 for loss in model.classifier.evaluateEachIteration(design_matrix(rows, model.encoder, key, label))]
+
+
+def column_importance(model: FraudModel) -> list[dict]:
+    """Per feature column of a boosted model: its ``splits``, their share of the gain, and its rank by that share.
+
+    The gain of a split is its decrease in impurity times its rows. A text column gathers those of all its levels.
+    """
+    columns = model.encoder.features.terms
+    first_slots = [*range(len(model.encoder.features.numeric)), *model.encoder.first_slots.values()]
+    gains = {name: [] for name in columns}
+    for tree in model.classifier._java_obj.trees():
+        for node in _inner_nodes(tree.rootNode()):
+            name = columns[bisect_right(first_slots, node.split().featureIndex()) - 1]
+            gains[name].append(max(node.gain(), 0) * node.impurityStats().count())
+    total = math.fsum(map(math.fsum, gains.values())) or 1
+    shares = {name: math.fsum(own) / total for name, own in gains.items()}
+    return [
+        {COLUMN_NAME: name, "splits": len(gains[name]), "importance": share}
+        | {"importance_rank": 1 + sum(other > share for other in shares.values())}
+        for name, share in shares.items()
+    ]

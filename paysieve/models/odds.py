@@ -63,8 +63,8 @@ def odds_ratios(rows: DataFrame, columns: Sequence[str], reg_param: float, label
         scaled = [f"({quoted(name)} - {statistics[name].mean!r}D) / {statistics[name].stddev!r}D" for name in varying]
         features = array_to_vector(F.expr(f"array({', '.join(scaled or ['0D'])})")).alias(FEATURES)
         ridge = LogisticRegression(regParam=reg_param, standardization=False, **_CONVERGENCE)
-        with held_for_fitting(rows.select(target(label), features, *copies_column(rows))) as (matrix, _):
-            weights = _refined(fit_classifier(ridge, matrix), matrix, statistics[label].value_count)
+        with held_for_fitting(rows.select(target(label), features, *copies_column(rows))) as (matrix, row_count):
+            weights = _refined(fit_classifier(ridge, matrix, row_count), matrix, statistics[label].value_count)
         coefficients = dict.fromkeys(columns, 0.0) | dict(zip(["intercept", *varying], weights))
     ratios = ({"term": term, "odds_ratio": math.exp(value)} for term, value in coefficients.items())
     return small_table(rows.sparkSession, ratios, "term string, odds_ratio double")

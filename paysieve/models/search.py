@@ -18,12 +18,12 @@ from paysieve.functions.columns import union_all
 from paysieve.functions.copies import copies_column, count_rows
 from paysieve.layout import PROBABILITY
 from paysieve.models.candidates import BOOSTED, Candidate
-from paysieve.models.fraud_model import apply_classifier, set_output_columns
+from paysieve.models.fraud_model import MARGIN, apply_classifier, set_output_columns
 from paysieve.models.training import TARGET, TrainingSet, fit_classifier, in_full_tasks
 from paysieve.operators import splits
 from paysieve.operators.curves import curve_areas
 from paysieve.operators.splits import FOLD, FOLDS
-from paysieve.operators.tracking import CANDIDATE, RUN, summarise_fits
+from paysieve.operators.tracking import CANDIDATE, RUN, TIE_DIGITS, as_history, summarise_fits
 from paysieve.session import side_by_side
 from paysieve.sources.inputs import small_table
 
@@ -34,6 +34,7 @@ MAX_PARALLEL_FITS = 8
 # Means are cut off here, well above the noise of a floating-point sum, so that equal candidates really tie.
 _MEAN_DIGITS = 12
 
+_LEAF_TYPE = f"struct<{CANDIDATE} int, {FOLD} int, leaf_no int>"
 _FOLD_TABLE_SCHEMA = """
     candidate_no int, fold int, model_family string, reg_param double, elastic_net double, max_iter int,
     max_depth int, max_bins int, fold_rows bigint, fold_auc double, mean_auc double, is_best boolean
@@ -57,12 +58,23 @@ class Search:
     @property
     def best(self) -> int:
         """The number of the first candidate with the highest mean area. Without areas all candidates tie."""
-        return max(self.mean_areas, key=self.mean_areas.get, default=0)
+        return max(self.mean_areas, key=self._rank, default=0)
 
     @property
     def worst(self) -> int:
         """The number of the first candidate with the lowest mean area."""
-        return min(self.mean_areas, key=self.mean_areas.get, default=0)
+        return min(self.mean_areas, key=self._rank, default=0)
+
+    def _rank(self, no: int) -> float:
+        return round(self.mean_areas[no], TIE_DIGITS)
+
+    def best_and_worst(self, spark: SparkSession, run_name: str) -> DataFrame:
+        """One row that names ``best`` and ``worst``, each with its mean area if it has one."""
+        row = {RUN: run_name}
+        for end, no in (("best", self.best), ("worst", self.worst)):
+            row |= {f"{end}_candidate": no, f"{end}_metric": self.mean_areas.get(no)}
+        schema = f"{RUN} string, best_candidate int, best_metric double, worst_candidate int, worst_metric double"
+        return small_table(spark, [row], schema)
 
     def fold_table(self, spark: SparkSession) -> DataFrame:
         """One row per candidate and fold."""
@@ -76,10 +88,10 @@ class Search:
         )
         return small_table(spark, rows, _FOLD_TABLE_SCHEMA)
 
-    def summary(self, spark: SparkSession, run_id: str | int) -> DataFrame:
+    def summary(self, spark: SparkSession, run_name: str) -> DataFrame:
         """One row per candidate, in the form of the tracking table."""
-        entries = {RUN: F.lit(run_id), "entry_id": F.col(FOLD), "metric": F.col("fold_auc")}
-        return summarise_fits(self.fold_table(spark).withColumns(entries))
+        entries = {RUN: F.lit(run_name), "entry_id": F.col(FOLD), "metric": F.col("fold_auc")}
+        return as_history(summarise_fits(self.fold_table(spark).withColumns(entries)))
 
 
 def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
@@ -116,34 +128,67 @@ def _validation_scores(
     return validation.select(FOLD, TARGET, *copies_column(validation), by_candidate)
 
 
-def cross_validate(
-    training: TrainingSet,
-    grid: Sequence[Candidate],
-    folds: int = FOLDS,
-    rank_by: str = PROBABILITY,
-    parallel_fits: int | None = None,
-) -> Search:
-    """Fit every candidate without each fold in turn, and take the exact ROC area of its scores on that fold.
+@dataclass(frozen=True)
+class FoldFits:
+    """Each candidate as fitted without each fold: ``classifiers[fold][candidate_no]``, or None if no row was left."""
 
-    All candidates share the folds and the cached matrix, and one job computes all the areas. ``rank_by="margin"`` ranks
-    rows as Spark's evaluator does by default, which understates trees: it orders leaves by frauds, not fraud share.
-    """
-    spark = training.matrix.sparkSession
+    candidates: Sequence[Candidate]
+    matrix: DataFrame
+    fold_rows: Sequence[int]
+    classifiers: Sequence[Sequence[ProbabilisticClassificationModel | None]]
+
+    def validate(self, rank_by: str = PROBABILITY) -> Search:
+        """Take the exact ROC area of each classifier on its own fold. One job computes all the areas."""
+        if rank_by not in (PROBABILITY, MARGIN):
+            raise ValueError(f"Rows can be ranked by {PROBABILITY} or by {MARGIN}, but not by {rank_by}.")
+
+        def score(fold: int) -> DataFrame:
+            return _validation_scores(self.matrix.where(F.col(FOLD) == fold), self.classifiers[fold], rank_by)
+
+        folds, found = range(len(self.fold_rows)), {}
+        if scored := side_by_side(self.matrix.sparkSession, score, (fold for fold in folds if self.fold_rows[fold])):
+            areas = curve_areas(union_all(scored), [CANDIDATE, FOLD], "score", TARGET)
+            found = {(row[CANDIDATE], row[FOLD]): row.roc_auc for row in areas.collect()}
+        by_candidate = [[found.get((no, fold)) for fold in folds] for no in range(len(self.candidates))]
+        return Search(self.candidates, self.fold_rows, by_candidate)
+
+    def leaf_counts(self) -> DataFrame:
+        """For decision trees: the rows and frauds in each leaf, of the fitted folds and of the one left out."""
+        rows, leaves = self.matrix.withColumnRenamed(FOLD, "_own_fold"), []
+        for fold, trees in enumerate(self.classifiers):
+            for no, fitted in enumerate(filter(None, trees)):
+                leaf = f"_leaf_{no}_{fold}"
+                rows = apply_classifier(fitted.copy({fitted.leafCol: leaf}), rows)
+                leaves.append(F.struct(F.lit(no), F.lit(fold), leaf).cast(_LEAF_TYPE))
+        placed = rows.select("*", F.inline(F.array(*leaves).cast(f"array<{_LEAF_TYPE}>")))
+        own, fraud = F.col("_own_fold") == F.col(FOLD), F.col(TARGET) == 1
+        counts = {"fit_rows": ~own, "fit_fraud": ~own & fraud, "fold_rows": own, "fold_fraud": own & fraud}
+        return placed.groupBy(CANDIDATE, FOLD, "leaf_no").agg(
+            *(count_rows(placed, condition).alias(name) for name, condition in counts.items())
+        )
+
+
+def fit_folds(
+    training: TrainingSet, grid: Sequence[Candidate], folds: int = FOLDS, parallel_fits: int | None = None
+) -> FoldFits:
+    """Fit every candidate without each fold in turn. All candidates share the folds and the cached matrix."""
     parallel_fits = parallel_fits or _fits_to_fill_the_cluster(training.matrix)
     matrix = training.matrix.withColumn(FOLD, splits.fold(training.key, folds))
-    sizes = dict(matrix.groupBy(FOLD).agg(count_rows(matrix)).collect())
+    fold_rows, rows_left = [0] * folds, [training.row_count] * folds
+    for fold, weighted, distinct in matrix.groupBy(FOLD).agg(count_rows(matrix), F.count("*")).collect():
+        fold_rows[fold], rows_left[fold] = weighted, training.row_count - distinct
     for_fitting = in_full_tasks(matrix, training.row_count, parallel_fits)
-    others = {fold: for_fitting.where(F.col(FOLD) != fold) for fold in sizes}
+    others = [for_fitting.where(F.col(FOLD) != fold) for fold in range(folds)]
     fitted_as = {candidate: _longest_of_its_kind(candidate, grid) for candidate in grid}
 
     def fit(task: tuple[Candidate, int]) -> ProbabilisticClassificationModel | None:
         candidate, fold = task
-        return fit_classifier(candidate.estimator(), others[fold]) if len(sizes) > 1 else None
+        return fit_classifier(candidate.estimator(), others[fold], rows_left[fold]) if rows_left[fold] else None
 
     # Deep trees take longest, so they start first.
     deepest_first = sorted(dict.fromkeys(fitted_as.values()), key=lambda candidate: -(candidate.max_depth or 0))
-    tasks = [(candidate, fold) for candidate in deepest_first for fold in sizes]
-    fits = dict(zip(tasks, side_by_side(spark, fit, tasks, parallel_fits)))
+    tasks = [(candidate, fold) for candidate in deepest_first for fold in range(folds)]
+    fits = dict(zip(tasks, side_by_side(matrix.sparkSession, fit, tasks, parallel_fits)))
 
     def classifier(candidate: Candidate, fold: int) -> ProbabilisticClassificationModel | None:
         fitted = fits[fitted_as[candidate], fold]
@@ -151,17 +196,20 @@ def cross_validate(
             return fitted
         return first_trees(fitted, candidate.max_iter)
 
-    def score(fold: int) -> DataFrame:
-        classifiers = [classifier(candidate, fold) for candidate in grid]
-        return _validation_scores(matrix.where(F.col(FOLD) == fold), classifiers, rank_by)
-
-    scored_folds = side_by_side(spark, score, sizes)
-    found = {}
-    if scored_folds:
-        areas = curve_areas(union_all(scored_folds), [CANDIDATE, FOLD], "score", TARGET)
-        found = {(row[CANDIDATE], row[FOLD]): row.roc_auc for row in areas.collect()}
-    return Search(
-        candidates=tuple(grid),
-        fold_rows=[sizes.get(fold, 0) for fold in range(folds)],
-        areas=[[found.get((no, fold)) for fold in range(folds)] for no in range(len(grid))],
-    )
+    classifiers = [[classifier(candidate, fold) for candidate in grid] for fold in range(folds)]
+    return FoldFits(tuple(grid), matrix, fold_rows, classifiers)
+
+
+def cross_validate(
+    training: TrainingSet,
+    grid: Sequence[Candidate],
+    folds: int = FOLDS,
+    rank_by: str = PROBABILITY,
+    parallel_fits: int | None = None,
+) -> Search:
+    """Fit every candidate without each fold in turn, and take the exact ROC area of its scores on that fold.
+
+    ``rank_by="margin"`` ranks rows as Spark's evaluator does by default, which understates trees: it orders leaves by
+    frauds, not fraud share.
+    """
+    return fit_folds(training, grid, folds, parallel_fits).validate(rank_by)

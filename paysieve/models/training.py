@@ -12,13 +12,15 @@ from pyspark.ml.classification import LogisticRegression, ProbabilisticClassific
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.columns import quoted
 from paysieve.functions.copies import COPIES, copies_column
 from paysieve.layout import KEY, LABEL
 from paysieve.models.candidates import Candidate
 from paysieve.models.fraud_model import FraudModel, set_output_columns
 from paysieve.operators.encoding import FEATURES, FeatureEncoder, nominal_metadata
 from paysieve.operators.selection import Features
-from paysieve.sources.workspace import checkpointed
+from paysieve.session import shuffle_partitions
+from paysieve.sources.workspace import landed
 
 TARGET = "label"
 
@@ -50,19 +52,26 @@ def in_full_tasks(matrix: DataFrame, row_count: int, fits_at_once: int = 1) -> D
 def held_for_fitting(matrix: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     """Yield the matrix, cached for the length of the block, and its number of rows.
 
-    The cache rests on a checkpoint. A lost executor's part is thus read again in the same order, which boosting needs
-    to line rows up with their residuals.
+    Rows are dealt out and ordered by a hash of their content. A model, whose tree bins come from a sample, is then the
+    same however its input was partitioned. The part of a lost executor also comes back in the same order, which
+    boosting needs to line rows up with their residuals.
     """
-    cached = checkpointed(matrix).persist()
+    stored = landed(matrix)
+    row_count = stored.count()
+    tasks = max(1, min(row_count // MIN_ROWS_PER_TASK, shuffle_partitions(matrix.sparkSession)))
+    content = F.xxhash64(*map(quoted, stored.columns))
+    cached = stored.repartition(tasks, content).sortWithinPartitions(content).persist()
     try:
-        row_count = cached.count()
-        yield in_full_tasks(cached, row_count), row_count
+        cached.count()
+        yield cached, row_count
     finally:
         cached.unpersist()
 
 
-def fit_classifier(estimator: ProbabilisticClassifier, matrix: DataFrame) -> ProbabilisticClassificationModel:
-    """Fit to a design matrix that has at least one row. Copies act as weights."""
+def fit_classifier(
+    estimator: ProbabilisticClassifier, matrix: DataFrame, row_count: int
+) -> ProbabilisticClassificationModel:
+    """Fit to a design matrix that has ``row_count`` rows, at least one. Copies act as weights."""
     set_output_columns(estimator)
     if copies_column(matrix):
         estimator.setWeightCol(COPIES)
@@ -71,7 +80,7 @@ def fit_classifier(estimator: ProbabilisticClassifier, matrix: DataFrame) -> Pro
         estimator.setAggregationDepth(max(depth, 2))
         # Told of two classes, this learner takes a label that never varies for fraud, so it must count them itself.
         matrix = matrix.withMetadata(TARGET, {"ml_attr": {"type": "numeric"}})
-    elif len(matrix.select(TARGET).take(2)) == 1:
+    elif row_count == 1:
         # Trees allow no more bins than rows, and a one-hot slot needs two. A row given twice has the same shares.
         matrix = matrix.union(matrix)
     return estimator.fit(matrix)
@@ -91,7 +100,7 @@ class TrainingSet:
         if not self.row_count:
             log.warning("There are no rows to train on; the model will give every payment probability 0.")
             return FraudModel(self.encoder, candidate, None)
-        return FraudModel(self.encoder, candidate, fit_classifier(candidate.estimator(), self.matrix))
+        return FraudModel(self.encoder, candidate, fit_classifier(candidate.estimator(), self.matrix, self.row_count))
 
 
 @contextmanager

@@ -25,7 +25,7 @@ from paysieve.sources.inputs import read_input, small_table
 from paysieve.sources.line_archive import lay_out_files
 from paysieve.sources.outputs import write_table
 from paysieve.sources.versions import is_finished
-from paysieve.sources.workspace import checkpointed, job_folder
+from paysieve.sources.workspace import checkpointed, job_folder, landed
 
 # Each model is named after the job that trains it on its own.
 SEARCHED_MODELS = {"select_best_classifier": MIXED_GRID, "select_boosted_classifier": BOOSTED_GRID}
@@ -89,7 +89,7 @@ def analyse_csv_folders(spark: SparkSession, transaction_files: str, identity_fi
     """
     if not is_finished(spark, f"{output_dir}/clean"):
         _report_and_clean(spark, transaction_files, identity_files, output_dir)
-    rows = checkpointed(read_csv_checkpoint(spark, f"{output_dir}/clean"))
+    rows = landed(read_csv_checkpoint(spark, f"{output_dir}/clean"))
     _train_missing_models(rows, output_dir)
     return _evaluate_models(rows, output_dir)
 

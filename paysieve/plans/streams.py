@@ -15,7 +15,6 @@ from paysieve.sources.csv_files import stream_declared
 from paysieve.sources.inputs import read_input, stream_input
 from paysieve.sources.line_archive import file_id_in, lay_out_files
 from paysieve.sources.outputs import read_table
-from paysieve.sources.versions import is_finished
 from paysieve.sources.workspace import job_folder
 from paysieve.streaming import monitors
 from paysieve.streaming.alerts import raise_alerts, summarise_alerts
@@ -74,9 +73,12 @@ def stream_daily_confusion(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_score_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each arriving unlabelled payment one entry in ``verdicts``. Only the first run trains the ``model``."""
+    """Give each arriving unlabelled payment one entry in ``verdicts``.
+
+    The ``model`` is trained once. If there were no clean payments to learn from, the next run tries again.
+    """
     folder = job_folder(spark, "stream_score_payments", output_dir)
-    if not is_finished(spark, f"{folder}/model"):
+    if not FraudModel.is_fitted_in(spark, f"{folder}/model"):
         save_scoring_model(spark, data_dir, f"{folder}/model")
     score_stream(
         FraudModel.load(spark, f"{folder}/model"),

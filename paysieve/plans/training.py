@@ -4,26 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import union_all
-from paysieve.functions.copies import copies_column, count_rows, expand_copies
-from paysieve.layout import KEY, LABEL, PREDICTION, PROBABILITY, PROVIDER_FEATURES
+from paysieve.functions.copies import COPIES, copies_column, count_rows, expand_copies
+from paysieve.functions.vectors import nonzero_slots, nonzero_values
+from paysieve.layout import KEY, LABEL, PREDICTION, PROBABILITY, PROVIDER_FEATURES, TIME
 from paysieve.models import inspection
+from paysieve.models.backtest import backtest
 from paysieve.models.candidates import TREE_BINS, Candidate, boosted, logistic, tree
 from paysieve.models.fraud_model import MARGIN, SCORABLE, FraudModel
 from paysieve.models.odds import odds_ratios
+from paysieve.models.stages import NothingToLearn, fraud_pipeline
 from paysieve.models.training import train, training_set
 from paysieve.operators import splits
 from paysieve.operators.confusion import misclassified
 from paysieve.operators.curves import scorecard
+from paysieve.operators.encoding import FEATURES
 from paysieve.operators.selection import select_features
-from paysieve.plans.stages import clean_payments, learning_rows, unlabelled_payments
+from paysieve.plans.stages import clean_payments, learning_rows, merged_payments, unlabelled_payments
 from paysieve.session import side_by_side
 from paysieve.sources.inputs import small_table
 from paysieve.sources.outputs import write_table
-from paysieve.sources.workspace import checkpointed, job_folder
+from paysieve.sources.versions import current_version, new_version
+from paysieve.sources.workspace import checkpointed, job_folder, landed
 
 STANDARD_TREE = tree(max_depth=5, max_bins=TREE_BINS)
 STANDARD_LOGISTIC = logistic(reg_param=0.01, elastic_net=0.5, max_iter=15)
@@ -41,6 +48,8 @@ SMALL_MODELS = (
 
 RIDGE_PENALTY = 0.01
 
+RETRAINING_SECONDS = 30 * 86_400
+
 
 def fit_on_training_side(rows: DataFrame, candidate: Candidate, without: Collection[str] = ()) -> FraudModel:
     """Fit vocabularies and classifier without a look at the holdout."""
@@ -86,11 +95,12 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduced_tree_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """See how far a tree gets without the provider's v features, and mark the payments that it gets wrong.
 
-    Writes ``holdout_metrics``, and the whole wrongly judged holdout rows to ``misclassified``.
+    Writes the ``model``, its ``holdout_metrics``, and the whole wrongly judged holdout rows to ``misclassified``.
     """
     folder = job_folder(spark, "reduced_tree_review", output_dir)
     rows = learning_rows(spark, data_dir)
     model = fit_on_training_side(rows, STANDARD_TREE, without=PROVIDER_FEATURES)
+    model.save(f"{folder}/model")
     scored = checkpointed(score_both_sides(model, rows))
     write_table(scorecard(scored.where(F.col(splits.SIDE) == splits.HOLDOUT)), f"{folder}/holdout_metrics")
     write_table(misclassified_holdout(model, rows), f"{folder}/misclassified")
@@ -105,7 +115,7 @@ def score_unlabelled(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = job_folder(spark, "score_unlabelled", output_dir)
     save_scoring_model(spark, data_dir, f"{folder}/model")
     model = FraudModel.load(spark, f"{folder}/model")
-    rows = unlabelled_payments(spark, data_dir).with_columns(model.encoder.features.terms).weighted()
+    rows = unlabelled_payments(spark, data_dir).with_columns(model.encoder.features.terms).counted()
     scored = model.score(rows).select(KEY, SCORABLE, PROBABILITY, PREDICTION, *copies_column(rows))
     return write_table(expand_copies(scored), f"{folder}/scored")
 
@@ -137,7 +147,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature's effect on the odds of fraud, per standard deviation, from a converged ridge regression."""
     payments = clean_payments(spark, data_dir)
     columns = select_features(payments.schema).numeric
-    return odds_ratios(checkpointed(payments.with_columns(columns).weighted()), columns, RIDGE_PENALTY)
+    return odds_ratios(landed(payments.with_columns(columns).counted()), columns, RIDGE_PENALTY)
 
 
 def boosting_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +167,38 @@ def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """A decision tree of all clean payments as readable rules, with the payments and frauds that reach each node."""
     rows = learning_rows(spark, data_dir)
     return inspection.tree_table(train(rows, select_features(rows.schema), STANDARD_TREE), rows)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the source columns by how much 20 boosted trees rely on them, to explain the model or to slim it down."""
+    rows, ranking = learning_rows(spark, data_dir), []
+    if rows.select(LABEL).distinct().count() == 2:
+        ranking = inspection.column_importance(train(rows, select_features(rows.schema), STANDARD_BOOSTED))
+    return small_table(spark, ranking, "column_name string, splits int, importance double, importance_rank int")
+
+
+def backtest_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the scoring model every 30 days on the past alone, and evaluate it on the 30 days that follow."""
+    rows = merged_payments(spark, data_dir).counted()
+    return backtest(rows, F.expr(f"{TIME} div {RETRAINING_SECONDS}"), SCORING_MODEL)
+
+
+def reusable_model_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the scoring model as a Spark ML pipeline in ``chain``, and apply it as reloaded to the unlabelled payments.
+
+    ``PipelineModel.load`` opens the current version of ``chain``. A payment with a gap in a feature gets neither
+    vector nor probability. Without clean payments nothing is saved, and no payment gets them.
+    """
+    folder = f"{job_folder(spark, 'reusable_model_stages', output_dir)}/chain"
+    later = unlabelled_payments(spark, data_dir).counted()
+    try:
+        chain = fraud_pipeline(SCORING_MODEL).fit(landed(merged_payments(spark, data_dir).counted()))
+    except NothingToLearn:
+        scored = later.withColumns({FEATURES: F.lit(None).cast(VectorUDT()), PROBABILITY: F.lit(None).cast("double")})
+    else:
+        with new_version(spark, folder) as path:
+            chain.write().session(spark).save(path)
+        scored = PipelineModel.load(current_version(spark, folder)).transform(later)
+    rows, vector = expand_copies(scored.select(KEY, FEATURES, PROBABILITY, COPIES)), F.col(FEATURES)
+    slots, values = nonzero_slots(vector).alias("slots"), nonzero_values(vector).alias("slot_values")
+    return rows.select(KEY, slots, values, PROBABILITY)

@@ -1,18 +1,25 @@
-"""Choose classifiers by cross-validation, and keep track of the searches."""
+"""Choose classifiers by cross-validation, and keep track of the searches.
+
+Every search is recorded in the table ``tracking`` of its output folder, which any of these jobs may share. A run gets a
+new name unless ``run_name`` gives it one; naming an earlier run replaces that run alone. With ``rank_by="margin"``,
+areas are taken from raw scores in place of probabilities.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.copies import expand_copies
+from paysieve.layout import PROBABILITY
 from paysieve.models.candidates import BOOSTED_GRID, LOGISTIC_GRID, MIXED_GRID, TREE_GRID, Candidate
-from paysieve.models.fraud_model import FraudModel
-from paysieve.models.search import Search, cross_validate
-from paysieve.models.training import TrainingSet, training_set
+from paysieve.models.fraud_model import MARGIN, FraudModel, apply_classifier
+from paysieve.models.search import Search, cross_validate, fit_folds
+from paysieve.models.training import TARGET, TrainingSet, training_set
 from paysieve.operators import confusion, curves, splits, tracking
 from paysieve.operators.selection import select_features
 from paysieve.plans.stages import learning_rows
@@ -22,89 +29,192 @@ from paysieve.sources.inputs import read_input
 from paysieve.sources.outputs import read_table, write_table
 from paysieve.sources.workspace import checkpointed, job_folder
 
+STANDARD_SEARCHES = {"mixed": MIXED_GRID, "boosted": BOOSTED_GRID}
+
 
 def training_side(rows: DataFrame) -> AbstractContextManager[TrainingSet]:
     """The training side of the clean rows with all their features, ready for fitting."""
     return training_set(rows.where(splits.is_training()), select_features(rows.schema))
 
 
-def tracked_search(training: TrainingSet, grid: Sequence[Candidate], run_id: str, folder: str) -> Search:
+def tracked_search(
+    training: TrainingSet, grid: Sequence[Candidate], run_name: str, folder: str, rank_by: str = PROBABILITY
+) -> Search:
     """Cross-validate the grid, and record every candidate in the table ``tracking`` within ``folder``."""
-    search = cross_validate(training, grid)
-    tracking.record_runs(search.summary(training.matrix.sparkSession, run_id), f"{folder}/tracking")
+    search = cross_validate(training, grid, rank_by=rank_by)
+    tracking.record_runs(search.summary(training.matrix.sparkSession, run_name), f"{folder}/tracking")
     return search
 
 
-def _tune(spark: SparkSession, data_dir: str, job: str, output_dir: str | None, grid: Sequence[Candidate]) -> DataFrame:
+@dataclass(frozen=True)
+class _Run:
+    """Where a search is recorded, under what name, and how it ranks rows."""
+
+    folder: str
+    name: str
+    rank_by: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, job: str, output_dir: str | None, name: str | None, rank_by: str) -> _Run:
+        return cls(job_folder(spark, job, output_dir), name or tracking.new_run_name(job), rank_by)
+
+    def search(self, training: TrainingSet, grid: Sequence[Candidate]) -> Search:
+        return tracked_search(training, grid, self.name, self.folder, self.rank_by)
+
+
+def _tune(spark: SparkSession, data_dir: str, run: _Run, grid: Sequence[Candidate]) -> DataFrame:
     with training_side(learning_rows(spark, data_dir)) as training:
-        return tracked_search(training, grid, job, job_folder(spark, job, output_dir)).fold_table(spark)
+        return run.search(training, grid).fold_table(spark)
 
 
-def tune_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tune_decision_tree(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_name: str | None = None,
+    rank_by: str = PROBABILITY,
+) -> DataFrame:
     """Cross-validate trees of depth 3 and 5: the ROC area on each of four folds, its mean, and which is best."""
-    folds = _tune(spark, data_dir, "tune_decision_tree", output_dir, TREE_GRID)
-    return folds.drop("model_family", "reg_param", "elastic_net", "max_iter")
+    run = _Run.of(spark, "tune_decision_tree", output_dir, run_name, rank_by)
+    return _tune(spark, data_dir, run, TREE_GRID).drop("model_family", "reg_param", "elastic_net", "max_iter")
 
 
-def tune_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tune_logistic(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_name: str | None = None,
+    rank_by: str = PROBABILITY,
+) -> DataFrame:
     """Cross-validate twelve logistic regressions that differ in penalty, L1 share and iteration limit."""
-    folds = _tune(spark, data_dir, "tune_logistic", output_dir, LOGISTIC_GRID)
-    return folds.drop("model_family", "max_depth", "max_bins")
+    run = _Run.of(spark, "tune_logistic", output_dir, run_name, rank_by)
+    return _tune(spark, data_dir, run, LOGISTIC_GRID).drop("model_family", "max_depth", "max_bins")
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tune_boosted_trees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_name: str | None = None,
+    rank_by: str = PROBABILITY,
+) -> DataFrame:
     """Cross-validate eight boosted models that differ in depth, bins and number of trees."""
-    folds = _tune(spark, data_dir, "tune_boosted_trees", output_dir, BOOSTED_GRID)
+    folds = _tune(spark, data_dir, _Run.of(spark, "tune_boosted_trees", output_dir, run_name, rank_by), BOOSTED_GRID)
     parameters = ("max_depth", "max_bins", "max_iter")
     return folds.select(tracking.CANDIDATE, splits.FOLD, *parameters, "fold_rows", "fold_auc", "mean_auc", "is_best")
 
 
-def tune_across_families(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tune_across_families(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_name: str | None = None,
+    rank_by: str = PROBABILITY,
+) -> DataFrame:
     """Cross-validate the logistic and the tree candidates in one search, on the same folds."""
-    return _tune(spark, data_dir, "tune_across_families", output_dir, MIXED_GRID)
+    return _tune(spark, data_dir, _Run.of(spark, "tune_across_families", output_dir, run_name, rank_by), MIXED_GRID)
 
 
-def _select(
-    spark: SparkSession, data_dir: str, job: str, output_dir: str | None, grid: Sequence[Candidate]
+def tune_by_raw_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_name: str | None = None
 ) -> DataFrame:
-    folder = job_folder(spark, job, output_dir)
+    """Rank the tree search by the frauds in a leaf and by their share, side by side, and list the leaves behind both.
+
+    The same fitted trees serve both rankings, which are recorded as ``<run>/raw`` and ``<run>/probability``.
+    """
+    run = _Run.of(spark, "tune_by_raw_score", output_dir, run_name, MARGIN)
+    keys = [tracking.CANDIDATE, splits.FOLD]
+    with training_side(learning_rows(spark, data_dir)) as training:
+        fits = fit_folds(training, TREE_GRID)
+        leaves = checkpointed(fits.leaf_counts())
+        searches = {"raw": fits.validate(MARGIN), "probability": fits.validate(PROBABILITY)}
+    table = leaves.join(searches["raw"].fold_table(spark).select(*keys, "max_depth"), keys)
+    figures = {"fold_auc": "{}_auc", "mean_auc": "mean_{}_auc", "is_best": "best_by_{}"}
+    for ranking, search in searches.items():
+        tracking.record_runs(search.summary(spark, f"{run.name}/{ranking}"), f"{run.folder}/tracking")
+        renamed = (F.col(name).alias(pattern.format(ranking)) for name, pattern in figures.items())
+        table = table.join(search.fold_table(spark).select(*keys, *renamed), keys)
+    names = (pattern.format(ranking) for pattern in figures.values() for ranking in searches)
+    return table.select(*keys, "leaf_no", "max_depth", "fit_rows", "fit_fraud", "fold_rows", "fold_fraud", *names)
+
+
+def _select(spark: SparkSession, data_dir: str, run: _Run, grid: Sequence[Candidate]) -> DataFrame:
     rows = learning_rows(spark, data_dir)
     with training_side(rows) as training:
-        winner = tracked_search(training, grid, job, folder).best
-        training.fit(grid[winner]).save(f"{folder}/model")
+        search = run.search(training, grid)
+        training.fit(grid[search.best]).save(f"{run.folder}/model")
 
-    scored = checkpointed(score_both_sides(FraudModel.load(spark, f"{folder}/model"), rows))
+    scored = checkpointed(score_both_sides(FraudModel.load(spark, f"{run.folder}/model"), rows))
     counts = checkpointed(confusion.confusion_counts(scored.where(F.col(splits.SIDE) == splits.HOLDOUT)))
     reports = {
-        "best_and_worst": tracking.best_and_worst(read_table(spark, f"{folder}/tracking")),
+        "best_and_worst": search.best_and_worst(spark, run.name),
         "holdout_metrics": confusion.with_metrics(counts),
         "holdout_confusion": confusion.confusion_matrix(counts),
         "training_roc_curve": curves.roc_curve(scored.where(F.col(splits.SIDE) == splits.TRAIN)),
     }
-    side_by_side(spark, lambda name: write_table(reports[name], f"{folder}/{name}"), reports)
-    return expand_copies(scored.withColumn("winner", F.lit(winner)))
+    side_by_side(spark, lambda name: write_table(reports[name], f"{run.folder}/{name}"), reports)
+    return expand_copies(scored.withColumn("winner", F.lit(search.best)))
 
 
-def select_best_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def select_best_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_name: str | None = None,
+    rank_by: str = PROBABILITY,
+) -> DataFrame:
     """Pick the best logistic or tree candidate, refit and save it, and score both sides with the saved ``model``.
 
     Also writes ``tracking``, ``best_and_worst``, ``holdout_metrics``, ``holdout_confusion`` and ``training_roc_curve``.
     """
-    return _select(spark, data_dir, "select_best_classifier", output_dir, MIXED_GRID)
+    run = _Run.of(spark, "select_best_classifier", output_dir, run_name, rank_by)
+    return _select(spark, data_dir, run, MIXED_GRID)
 
 
-def select_boosted_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def select_boosted_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_name: str | None = None,
+    rank_by: str = PROBABILITY,
+) -> DataFrame:
     """Pick the best boosted candidate, and refit, save, apply and evaluate it as ``select_best_classifier`` does."""
-    return _select(spark, data_dir, "select_boosted_classifier", output_dir, BOOSTED_GRID)
+    run = _Run.of(spark, "select_boosted_classifier", output_dir, run_name, rank_by)
+    return _select(spark, data_dir, run, BOOSTED_GRID)
+
+
+def training_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ROC point of the best logistic or tree candidate on the very rows that it was refitted to."""
+    rows = learning_rows(spark, data_dir)
+    with training_side(rows) as training:
+        winner = cross_validate(training, MIXED_GRID).best
+        scored = apply_classifier(training.fit(MIXED_GRID[winner]).classifier, training.matrix)
+        points = curves.counted_roc_curve(scored, label=TARGET)
+    return points.select("point_no", F.lit(winner).alias("winner"), "threshold", "tp", "fp", "tpr", "fpr")
 
 
 def cv_results_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Condense the log of fits to one row per search and candidate, and merge those into the table ``tracking``."""
     summary = checkpointed(tracking.summarise_fits(read_input(spark, data_dir, "tuning_log")))
-    tracking.record_runs(summary, f"{job_folder(spark, 'cv_results_table', output_dir)}/tracking")
+    tracking.record_runs(tracking.as_history(summary), f"{job_folder(spark, 'cv_results_table', output_dir)}/tracking")
     return summary
 
 
+def search_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    searches: Mapping[str, Sequence[Candidate]] = STANDARD_SEARCHES,
+) -> DataFrame:
+    """Record the logged searches, run the named ``searches`` and record each as it ends, and return the history."""
+    folder = job_folder(spark, "search_history", output_dir)
+    cv_results_table(spark, data_dir, folder)
+    with training_side(learning_rows(spark, data_dir)) as training:
+        for run_name, grid in searches.items():
+            tracked_search(training, grid, run_name, folder)
+    return read_table(spark, f"{folder}/tracking").withColumnRenamed(tracking.RUN, "run_name").drop("stddev_metric")
+
+
 def best_worst_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best and the worst finished candidate of every logged search."""
     return tracking.best_and_worst(tracking.summarise_fits(read_input(spark, data_dir, "tuning_log")))

@@ -20,3 +20,10 @@ SELECT run_id, count(*)::INT AS finished_candidates,
        min(mean_metric) AS worst_metric
 FROM ({CANDIDATE_SUMMARIES}) WHERE folds = 4 GROUP BY run_id
 """
+
+LOGGED_HISTORY = f"""
+SELECT run_id::VARCHAR AS run_name, * EXCLUDE (run_id, stddev_metric),
+       folds > 0 AND row_number() OVER (run ORDER BY folds DESC, -round(mean_metric, 9), candidate_no) = 1 AS is_best,
+       folds > 0 AND row_number() OVER (run ORDER BY folds DESC, round(mean_metric, 9), candidate_no) = 1 AS is_worst
+FROM ({CANDIDATE_SUMMARIES}) WINDOW run AS (PARTITION BY run_id)
+"""
