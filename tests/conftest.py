@@ -1,5 +1,6 @@
 import pytest
 
+from paysieve.operators import running
 from paysieve.session import build_session
 from tests.awkward_tables import awkward_tables, write_tables
 
@@ -34,9 +35,10 @@ def configure(spark):
 
 
 @pytest.fixture
-def many_tasks(configure):
+def many_tasks(configure, monkeypatch):
     """Keep small shuffles spread over all their partitions, as large ones are."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(running, "MIN_ROWS_PER_BLOCK", 1)
 
 
 @pytest.fixture(scope="session")

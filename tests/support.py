@@ -5,21 +5,27 @@ from __future__ import annotations
 import inspect
 import math
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.result_columns import RESULT_COLUMNS
+
 
 def scale_dir(scale: str) -> str:
     """The folder of the supplied tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=1)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -46,7 +52,15 @@ class JobRuns:
 
     def _run(self, job: Callable) -> pa.Table:
         where_to_write = [self.folder(job)] if "output_dir" in inspect.signature(job).parameters else []
-        return job(self.spark, self.data_dir, *where_to_write).toArrow()
+        return run_job(job, self.spark, self.data_dir, *where_to_write).toArrow()
+
+
+def run_job(job: Callable, *arguments: object) -> DataFrame:
+    """The result of a job, once its column names and types are found to be those that the job promises."""
+    result = job(*arguments)
+    found = ", ".join(map(" ".join, result.dtypes))
+    assert found == RESULT_COLUMNS.get(job.__name__, found), found
+    return result
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -117,3 +131,17 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan that a run of the DataFrame ends up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Yield a list that, once the block has ended, holds the physical plan of every query run within it."""
+
+    def executions() -> dict:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+        return {entry.executionId(): entry for entry in map(latest.apply, range(latest.size()))}
+
+    plans, earlier = [], max(executions(), default=-1)
+    yield plans
+    plans += [entry.physicalPlanDescription() for number, entry in executions().items() if number > earlier]

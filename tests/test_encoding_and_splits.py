@@ -7,15 +7,18 @@ import numpy as np
 import pyarrow.compute as pc
 import pytest
 from pyspark.ml.feature import RFormula
+from pyspark.sql import functions as F
 
 from paysieve.models.training import design_matrix
 from paysieve.operators import splits
 from paysieve.operators.encoding import FeatureEncoder
 from paysieve.operators.selection import select_features
+from paysieve.operators.sketches import equal_count_cuts
 from paysieve.operators.vocabulary import Vocabulary
 from paysieve.plans import encoding, profiling
+from paysieve.sources.outputs import read_table
 from tests.awkward_tables import ODD_TEXTS
-from tests.support import assert_rows, clean_table, frame, merged_table, scale_dir
+from tests.support import assert_rows, clean_table, frame, merged_table, run_job, scale_dir
 
 
 @pytest.fixture(params=["supplied", "awkward"])
@@ -32,7 +35,10 @@ def test_vectors_equal_those_of_a_formula_also_after_saving(spark, tmp_path):
     assert sorted(matrix.collect()) == sorted(expected.select(matrix.columns).collect())
 
 
-def test_rare_levels_are_found_by_a_join(spark, many_tasks):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_rare_levels_are_found_by_a_join(spark, many_tasks, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("paysieve.operators.vocabulary.MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("paysieve.operators.vocabulary.HOT_VALUES", 5)
     chance = random.Random(4)
     levels = [*ODD_TEXTS, *chance.choices(ODD_TEXTS, k=100), *["long" * 2000] * 50]
     vocabulary = Vocabulary.fit(frame(spark, "name string", zip([*levels, None])), ["name"], common_levels=3)
@@ -43,6 +49,18 @@ def test_rare_levels_are_found_by_a_join(spark, many_tasks):
     assert_rows(indexed, [*zip(order, range(len(order))), *((other, len(order)) for other in (None, "0", "new"))])
 
 
+def test_a_frequent_new_level_does_not_pile_up_in_one_task(spark, many_tasks, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "16")
+    monkeypatch.setattr("paysieve.operators.vocabulary.MAX_BROADCAST_BYTES", 0)
+    vocabulary = Vocabulary.fit(spark.range(9000).selectExpr("string(id) AS browser"), ["browser"])
+    later = spark.range(90_000, numPartitions=2).selectExpr("id", "if(id % 3 = 0, 'new', string(id % 9000)) AS browser")
+    indexed = vocabulary.with_indexes(later).select(F.spark_partition_id().alias("task"), "browser_index").toArrow()
+    sizes = Counter(indexed["task"].to_pylist())
+    assert len(sizes) == 16 and max(sizes.values()) < 2 * 90_000 / 16
+    assert indexed["browser_index"].to_pylist().count(9000) == 30_000
+
+
 def test_split_depends_on_key_and_seed_alone(spark):
     keys = spark.range(2000).toDF("transactionid")
     rearranged = keys.repartition(5).selectExpr("int(transactionid) AS transactionid")
@@ -58,10 +76,11 @@ def test_split_without_a_key_loses_and_repeats_no_row(spark):
     assert training.count() == pytest.approx(1400, abs=90)
 
 
-def test_sides_and_folds_are_balanced_in_each_class(spark):
+def test_sides_and_folds_are_balanced_in_each_class(spark, tmp_path):
     data_dir = scale_dir("sf0.01")
-    sides = encoding.train_holdout_split(spark, data_dir).toArrow().to_pandas()
-    folds = encoding.assign_folds(spark, data_dir).toArrow().to_pandas()
+    sides = run_job(encoding.train_holdout_split, spark, data_dir, str(tmp_path)).toArrow().to_pandas()
+    folds = run_job(encoding.assign_folds, spark, data_dir).toArrow().to_pandas()
+    assert_rows(read_table(spark, f"{tmp_path}/side_counts"), Counter(sides.side).items())
     assert sorted(sides.transactionid) == sorted(folds.transactionid) == sorted(clean_table(data_dir).transactionid)
     payments = sides.drop_duplicates().merge(folds.drop_duplicates())
     assert payments.transactionid.is_unique
@@ -74,7 +93,7 @@ def test_sides_and_folds_are_balanced_in_each_class(spark):
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
     merged = merged_table(data_dir)
-    estimates = profiling.approx_cardinality(spark, data_dir).collect()
+    estimates = run_job(profiling.approx_cardinality, spark, data_dir).collect()
     assert sorted(row.column_name for row in estimates) == sorted(merged.column_names)
     for name, value_count, estimate in estimates:
         assert value_count == merged.num_rows - merged[name].null_count
@@ -84,7 +103,7 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
 
 def test_cuts_divide_each_feature_evenly(spark, data_dir):
     numbers = clean_table(data_dir).select_dtypes("number").drop(columns=["transactionid", "isfraud"])
-    cuts = profiling.approx_feature_bins(spark, data_dir).toArrow().to_pandas().sort_values("cut_no")
+    cuts = run_job(profiling.approx_feature_bins, spark, data_dir).toArrow().to_pandas().sort_values("cut_no")
     assert set(cuts.column_name) == set(numbers.columns)
     targets, slack = len(numbers) * np.arange(1, 135) / 135, 0.002 * len(numbers) + 1
     for name, column_cuts in cuts.groupby("column_name"):
@@ -93,3 +112,14 @@ def test_cuts_divide_each_feature_evenly(spark, data_dir):
         assert found.is_monotonic_increasing and np.isin(found, values).all()
         assert (np.searchsorted(values, found, "left") <= targets + slack).all()
         assert (np.searchsorted(values, found, "right") >= targets - slack).all()
+
+
+@pytest.mark.parametrize("hot_copies", [150_000, 2**50])
+def test_cuts_honour_the_copies_of_a_hot_payment(spark, hot_copies):
+    rows = spark.range(150_000).selectExpr("id", f"if(id = 40000, {hot_copies}L, 1 + id % 3) AS _copies")
+    weights = 1 + np.arange(150_000) % 3
+    weights[40_000] = hot_copies
+    up_to, targets = np.cumsum(weights) / weights.sum(), np.arange(1, 135) / 135
+    cuts = [int(row.cut_value) for row in equal_count_cuts(rows, ["id"], 135).sort("cut_no").collect()]
+    assert (up_to[cuts] >= targets - 0.002).all()
+    assert (up_to[cuts] - weights[cuts] / weights.sum() <= targets + 0.002).all()

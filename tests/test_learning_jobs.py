@@ -6,11 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from paysieve.models.candidates import TREE_GRID
 from paysieve.models.fraud_model import FraudModel
-from paysieve.plans import scorecard, streams, training, tuning
+from paysieve.plans import scorecard, streams, training, tuning, tuning_sql
 from paysieve.sources.outputs import read_table
-from paysieve.sources.versions import current_version
-from tests.support import JobRuns, assert_rows, clean_table, merged_table, pairwise_auc, run_sql, scale_dir
+from paysieve.sources.versions import current_version, is_finished
+from tests.support import JobRuns, assert_rows, clean_table, merged_table, pairwise_auc, run_job, run_sql, scale_dir
 
 HOLDOUT_FLOORS = {
     tuning.select_boosted_classifier: 0.78,
@@ -33,6 +34,11 @@ OTHER_JOBS = [
     training.boosting_loss_by_round,
     training.decision_tree_rules,
     streams.stream_score_payments,
+    training.backtest_over_time,
+    training.feature_importance,
+    training.reusable_model_stages,
+    tuning.training_roc_curve,
+    tuning.tune_by_raw_score,
 ]
 ON_AWKWARD_TABLES = [training.fit_decision_tree, training.logistic_coefficients, training.decision_tree_rules]
 
@@ -120,9 +126,9 @@ def test_strong_l1_penalty_learns_nothing(supplied):
     assert set(folds[folds.candidate_no >= 8].fold_auc) == {0.5}
 
 
-def test_selection_writes_reports_that_agree_with_its_scores(spark, supplied):
-    scored = supplied.result(tuning.select_best_classifier).to_pandas()
-    folder = supplied.folder(tuning.select_best_classifier)
+@pytest.mark.parametrize("job", [tuning.select_best_classifier, tuning.select_boosted_classifier])
+def test_selection_writes_reports_that_agree_with_its_scores(spark, supplied, job):
+    scored, folder = supplied.result(job).to_pandas(), supplied.folder(job)
     holdout = scored[scored.side == "holdout"]
     assert set(scored.winner) == {read_table(spark, f"{folder}/best_and_worst").first().best_candidate}
     accuracy = read_table(spark, f"{folder}/holdout_metrics").first().accuracy
@@ -142,6 +148,16 @@ def test_reduced_tree_hands_over_whole_misclassified_rows(spark, supplied):
     assert_rows(wrong.select("transactionid"), zip(expected))
 
 
+def test_reduced_tree_has_no_provider_feature_and_reports_its_holdout(spark, supplied):
+    scored = supplied.result(training.reduced_tree_review).to_pandas()
+    folder, holdout = supplied.folder(training.reduced_tree_review), scored[scored.side == "holdout"]
+    others = {name for name in clean_table(supplied.data_dir).columns[2:] if not name.startswith("v")}
+    assert set(FraudModel.load(spark, f"{folder}/model").encoder.features.terms) == others
+    metrics = read_table(spark, f"{folder}/holdout_metrics").first()
+    assert metrics.roc_auc == pytest.approx(pairwise_auc(holdout.probability, holdout.isfraud))
+    assert metrics.accuracy == pytest.approx(1 - holdout.misclassified.mean())
+
+
 def test_reloaded_models_score_alike(supplied):
     scored = supplied.result(training.model_save_load).to_pandas()
     np.testing.assert_allclose(scored.probability, scored.reloaded_probability, rtol=0, atol=1e-12)
@@ -232,7 +248,93 @@ def test_scorecard_shares_one_holdout_and_resumes_without_its_sources(spark, sup
     assert saved == [current_version(spark, f"{folder}/models/{name}") for name in scorecard.MODEL_NAMES]
 
 
-def test_without_rows_nothing_is_scored_and_no_candidate_is_best(spark, empty_dir):
+def test_both_rankings_follow_from_the_leaves(spark, supplied):
+    leaves = supplied.result(tuning.tune_by_raw_score).to_pandas()
+    folds = supplied.result(tuning.tune_decision_tree).to_pandas().set_index(["candidate_no", "fold"])
+    assert leaves.groupby(["candidate_no", "fold"]).fold_rows.sum().to_dict() == folds.fold_rows.to_dict()
+    for key, fit in leaves.groupby(["candidate_no", "fold"]):
+        counts = np.r_[fit.fold_fraud, fit.fold_rows - fit.fold_fraud]
+        labels = np.repeat(np.repeat([1, 0], len(fit)), counts)
+        for areas, scores in ((fit.raw_auc, fit.fit_fraud), (fit.probability_auc, fit.fit_fraud / fit.fit_rows)):
+            np.testing.assert_allclose(areas, pairwise_auc(np.repeat(np.tile(scores, 2), counts), labels))
+        assert set(fit.best_by_probability) == {folds.is_best[key]}
+    tracked = read_table(spark, f"{supplied.folder(tuning.tune_by_raw_score)}/tracking")
+    means = leaves.groupby("candidate_no").first()
+    expected = [(name, *mean) for name in ("raw", "probability") for mean in means[f"mean_{name}_auc"].items()]
+    assert_rows(tracked.selectExpr("split(run_id, '/')[1]", "candidate_no", "mean_metric"), expected)
+
+
+def test_training_curve_is_that_of_the_selected_classifier(supplied):
+    curve = supplied.result(tuning.training_roc_curve).to_pandas().sort_values("point_no")
+    scored = supplied.result(tuning.select_best_classifier).to_pandas().query("side == 'train'")
+    steps = scored.groupby("probability").isfraud.agg(["sum", "size"])[::-1].cumsum()
+    assert list(curve.point_no) == list(range(len(steps) + 1)) and set(curve.winner) == set(scored.winner)
+    assert list(zip(curve.tp, curve.tp + curve.fp)) == [(0, 0), *zip(steps["sum"], steps["size"])]
+    assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(pairwise_auc(scored.probability, scored.isfraud))
+
+
+def test_the_ten_most_important_columns_suffice_for_a_good_model(supplied):
+    ranking, clean = supplied.result(training.feature_importance).to_pandas(), clean_table(supplied.data_dir)
+    assert sorted(ranking.column_name) == sorted(clean.columns[2:])
+    assert ranking.importance.sum() == pytest.approx(1) and not ranking.importance[ranking.splits == 0].any()
+    assert (ranking.importance_rank == ranking.importance.rank(method="min", ascending=False)).all()
+    top = pd.get_dummies(clean[ranking.nlargest(10, "importance").column_name], dtype=float)
+    design = standardised(top, top)
+    assert pairwise_auc(design @ ridge_by_newton(design, clean.isfraud.to_numpy()), clean.isfraud) >= 0.89
+
+
+def test_each_period_is_judged_by_a_model_of_the_past_alone(supplied):
+    merged = merged_table(supplied.data_dir)
+    periods = merged["transactiondt"].to_numpy() // (30 * 86_400)
+    found = supplied.result(training.backtest_over_time).to_pandas().set_index("period_no")
+    assert sorted(found.index) == sorted(set(periods))[1:]
+    for period, row in found.iterrows():
+        past, now = merged.filter(periods < period), merged.filter(periods == period)
+        kept = [name for name in past.column_names if past[name].null_count * 1000 <= 55 * len(past)]
+        fitted, judged = (table.select(kept).to_pandas().dropna() for table in (past, now))
+        assert list(row[:5]) == [len(kept), len(fitted), len(now), len(judged), judged.isfraud.sum()]
+        known = pd.get_dummies(fitted[kept[2:]], dtype=float)
+        new = pd.get_dummies(judged[kept[2:]], dtype=float).reindex(columns=known.columns, fill_value=0)
+        margins = standardised(new, known) @ ridge_by_newton(standardised(known, known), fitted.isfraud.to_numpy())
+        assert row.roc_auc == pytest.approx(pairwise_auc(margins, judged.isfraud), abs=0.02)
+
+
+def test_the_reloaded_chain_gives_the_vectors_and_scores_of_the_scoring_model(supplied):
+    features = clean_table(supplied.data_dir).drop(columns=["transactionid", "isfraud"])
+    later = merged_table(supplied.data_dir, "test").to_pandas().sort_values("transactionid")
+    slots = [later[features.select_dtypes("number").columns]]
+    for name, values in features.select_dtypes(exclude="number").items():
+        levels = sorted(values.value_counts().items(), key=lambda item: (-item[1], item[0]))
+        slots += [later[name] == level for level, _ in levels]
+    found = supplied.result(training.reusable_model_stages).to_pandas().sort_values("transactionid")
+    batch = supplied.result(training.score_unlabelled).to_pandas().sort_values("transactionid")
+    np.testing.assert_allclose(found.probability, batch.probability, atol=1e-9)
+    for row, scorable, vector in zip(found.itertuples(), batch.scorable, np.column_stack(slots), strict=True):
+        if scorable:
+            assert (list(row.slots), list(row.slot_values)) == (list(np.flatnonzero(vector)), list(vector[vector != 0]))
+        else:
+            assert row.slots is None and row.slot_values is None
+
+
+def test_logged_and_named_searches_share_one_history(spark, awkward_dir, tmp_path):
+    searches = {"first": TREE_GRID[:1], "second": TREE_GRID[:1]}
+    history = run_job(tuning.search_history, spark, awkward_dir, str(tmp_path), searches).collect()
+    logged = run_sql(awkward_dir, tuning_sql.LOGGED_HISTORY).to_pylist()
+    assert_rows([row for row in history if row.run_name not in searches], [row.values() for row in logged])
+
+    tuning.tune_decision_tree(spark, awkward_dir, str(tmp_path), run_name="second", rank_by="margin")
+    tuning.tune_decision_tree(spark, awkward_dir, str(tmp_path))
+    tracked = read_table(spark, f"{tmp_path}/tracking").drop("stddev_metric")
+    changed = "run_id = 'second' OR run_id LIKE 'tune_decision_tree-%'"
+    assert_rows(tracked.where(changed).select("max_depth"), [(3,), (5,)] * 2)
+    assert_rows(tracked.where(f"NOT ({changed})"), [row for row in history if row.run_name != "second"])
+
+
+def test_without_rows_nothing_is_scored_and_no_candidate_is_best(spark, empty_dir, tmp_path):
+    for job in (training.backtest_over_time, training.feature_importance, tuning.tune_by_raw_score):
+        assert run_job(job, spark, empty_dir).isEmpty()
+    assert run_job(training.reusable_model_stages, spark, empty_dir, str(tmp_path)).isEmpty()
+    assert not is_finished(spark, f"{tmp_path}/chain")
     assert training.fit_boosted_trees(spark, empty_dir).isEmpty()
     folds = tuning.tune_decision_tree(spark, empty_dir).select("fold_rows", "mean_auc", "is_best")
     assert_rows(folds, [(0, None, False)] * 8)

@@ -1,22 +1,32 @@
 """The identity join under hot keys, the plans that it makes, and the rules of cleaning."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from paysieve.functions.copies import expand_copies
-from paysieve.operators.cleaning import ColumnChoice, dense_columns, drop_incomplete_rows
+from paysieve.operators.cleaning import (
+    ColumnChoice,
+    dense_columns,
+    drop_incomplete_rows,
+    loss_by_column,
+    threshold_sweep,
+)
 from paysieve.operators.completeness import complete_columns, completeness, filled_share
 from paysieve.operators.fraud_counts import class_balance
 from paysieve.operators.merge import Payments
-from paysieve.plans import cleaning, reports
-from tests.support import assert_rows, clean_table, executed_plan, frame, scale_dir
+from paysieve.plans import cleaning, encoding, profiling, reports, training
+from paysieve.sources.outputs import read_table
+from tests.awkward_tables import write_tables
+from tests.support import assert_rows, clean_table, executed_plan, frame, recorded_plans, scale_dir
 
 
 def test_copies_of_a_hot_payment_are_counted_and_never_paired(spark):
     keys = spark.range(900_000).selectExpr("if(id < 300000, 0, id) AS transactionid")
     transactions = keys.selectExpr("*", "int(transactionid = 0) AS isfraud")
     payments = Payments(transactions, keys.selectExpr("*", "'x' AS device"))
-    assert_rows(class_balance(payments.weighted()).drop("share"), [(1, 300_000**2), (0, 600_000)])
+    assert_rows(class_balance(payments.counted()).drop("share"), [(1, 300_000**2), (0, 600_000)])
 
 
 def test_copies_that_must_be_listed_are_spread_over_tasks(spark):
@@ -71,3 +81,54 @@ def test_saved_column_choice_applies_to_unlabelled_rows(spark, awkward_dir, tmp_
 def test_categorical_part_of_the_clean_table(spark, awkward_dir):
     expected = clean_table(awkward_dir).set_index("transactionid").select_dtypes(exclude="number")
     assert_rows(cleaning.select_categorical(spark, awkward_dir), expected.itertuples())
+
+
+def test_numbers_are_counted_without_a_sort(spark):
+    assert "SortAggregate" not in executed_plan(reports.class_balance(spark, scale_dir("sf0.001")))
+
+
+@pytest.mark.parametrize("job", [encoding.build_design_matrix, training.fit_logistic])
+def test_learning_scans_each_source_twice(spark, awkward_dir, configure, job):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    with recorded_plans(spark) as plans:
+        job(spark, awkward_dir).collect()
+    for table in ("train_transaction", "train_identity"):
+        assert sum(f"{table}.parquet" in plan for plan in plans) == 2
+
+
+def test_a_saved_column_choice_replaces_the_profile(spark, awkward_dir, tmp_path):
+    ColumnChoice(("transactionid", "isfraud", "c2", "c3")).save(spark, str(tmp_path))
+    matrix = encoding.build_design_matrix(spark, awkward_dir, column_choice=str(tmp_path))
+    assert_rows(matrix.select("width").distinct(), [(2,)])
+
+
+def test_identities_that_match_nothing_change_no_tree(spark, tmp_path):
+    data_dir = scale_dir("sf0.1")
+    tables = {name: pq.read_table(f"{data_dir}/{name}.parquet") for name in ("train_transaction", "train_identity")}
+    strays = tables["train_identity"].take([0] * 65).set_column(0, "transactionid", pa.array([-1] * 65))
+    write_tables(tmp_path, tables)
+    with_strays = write_tables(tmp_path, {"train_identity": strays}, "part-1")
+    first, second = (training.fit_decision_tree(spark, folder).toArrow() for folder in (data_dir, with_strays))
+    assert first.sort_by("transactionid").equals(second.sort_by("transactionid"))
+
+
+def test_thirty_two_levels_are_reported_and_thirty_three_are_dropped(spark, tmp_path):
+    keys = {"transactionid": range(66)}
+    levels = {f"has{count}": [str(key % count) for key in range(66)] for count in (31, 32, 33)}
+    tables = {"train_transaction": pa.table(keys | {"isfraud": [0] * 66}), "train_identity": pa.table(keys | levels)}
+    data_dir = write_tables(tmp_path / "in", tables)
+    assert_rows(profiling.high_cardinality_columns(spark, data_dir), [("has32", 32), ("has33", 33)])
+    cleaning.drop_high_cardinality(spark, data_dir, str(tmp_path))
+    written = read_table(spark, f"{tmp_path}/clean")
+    assert (written.count(), written.columns) == (66, ["transactionid", "isfraud", "has31", "has32"])
+
+
+def test_what_cleaning_costs_by_hand(spark):
+    rows = zip(range(10), [1] * 3 + [0] * 7, [None, float("nan"), *[1.0] * 8])
+    transactions = frame(spark, "transactionid int, isfraud int, amount double", rows)
+    devices = [(key, None if key in (0, 2, 3) else "phone") for key in range(10)]
+    payments = Payments(transactions, frame(spark, "transactionid int, device string", devices))
+    survivors = [(70, 4, 6, 0), (71, 3, 8, 1), (90, 3, 8, 1), (91, 2, 10, 3)]
+    assert_rows(threshold_sweep(payments, [70, 71, 90, 91]), survivors)
+    losses = [("transactionid", 0, 0, 0), ("isfraud", 0, 0, 0), ("amount", 2, 1, 1), ("device", 3, 2, 1)]
+    assert_rows(loss_by_column(payments), losses)

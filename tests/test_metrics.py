@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paysieve.operators import confusion, curves
 from paysieve.operators.running import running_totals
 from paysieve.plans import evaluation, evaluation_sql
-from tests.support import assert_rows, frame, pairwise_auc, run_sql, scale_dir
+from tests.support import assert_rows, executed_plan, frame, pairwise_auc, recorded_plans, run_job, run_sql, scale_dir
 
 SCORED = "model string, probability double, isfraud int"
 
@@ -54,7 +54,7 @@ def test_running_totals_carry_over_between_tasks(spark, many_tasks):
         (name, at, n, sum(r[2] for r in rows if r[0] == name and r[1] >= at), sum(r[2] for r in rows if r[0] == name))
         for name, at, n in rows
     ]
-    assert_rows(running_totals(table, ["name"], [F.desc("at")], ["n"]), expected)
+    assert_rows(running_totals(table, ["name"], [-F.col("at")], ["n"]), expected)
 
 
 def test_the_curve_of_one_model_is_spread_evenly_over_tasks(spark, many_tasks):
@@ -63,6 +63,21 @@ def test_the_curve_of_one_model_is_spread_evenly_over_tasks(spark, many_tasks):
     assert len(sizes) == 8 and max(sizes) < 1500
 
 
+def test_counted_scores_are_shuffled_once(spark, many_tasks):
+    scored = spark.range(8000).selectExpr("id / 8000 AS probability", "int(id % 2) AS isfraud")
+    with recorded_plans(spark) as plans:
+        curves.pr_curve(scored).collect()
+    assert not any("rangepartitioning" in plan for plan in plans)
+    assert executed_plan(curves.pr_curve(scored)).lower().count("exchange shufflepartitionidpassthrough") == 1
+
+
+def test_recall_cutoffs_by_hand(spark):
+    rows = [(0.9, 1), (0.8, 0), (0.7, 1), (0.7, 1), (0.7, 0), (0.1, 1), (0.05, 0), (None, 1)]
+    cutoffs = curves.cutoffs_for_recall(frame(spark, "probability double, isfraud int", rows), [25, 26, 75, 76])
+    at_the_tie = (0.7, 5, 0.75, 0.6)
+    assert_rows(cutoffs, [(25, 0.9, 1, 0.25, 1.0), (26, *at_the_tie), (75, *at_the_tie), (76, 0.1, 6, 1.0, 4 / 6)])
+
+
 def test_areas_agree_with_all_pairs_and_with_the_evaluator(spark, many_tasks, scores):
     scored = frame(spark, SCORED, scores)
     evaluator = BinaryClassificationEvaluator(
@@ -95,14 +110,14 @@ def test_binned_areas_are_close_however_scores_are_spread(spark, scores, monkeyp
 def test_binned_areas_of_stored_scores(spark):
     data_dir = scale_dir("sf0.1")
     exact = run_sql(data_dir, evaluation_sql.MODEL_SCORECARD).to_pandas().sort_values("model_name")
-    binned = evaluation.approx_curve_areas(spark, data_dir).toArrow().to_pandas().sort_values("model_name")
+    binned = run_job(evaluation.approx_curve_areas, spark, data_dir).toArrow().to_pandas().sort_values("model_name")
     np.testing.assert_allclose(binned.approx_roc_auc, exact.roc_auc, atol=0.001)
     np.testing.assert_allclose(binned.approx_pr_auc, exact.pr_auc, atol=0.005)
 
 
 def test_thinned_curve_keeps_exact_points_near_all_others(spark):
     data_dir = scale_dir("sf0.1")
-    thinned = evaluation.thinned_roc_curve(spark, data_dir).toArrow().to_pandas()
+    thinned = run_job(evaluation.thinned_roc_curve, spark, data_dir).toArrow().to_pandas()
     for model, exact in run_sql(data_dir, evaluation_sql.ROC_POINTS).to_pandas().groupby("model_name"):
         kept = thinned[thinned.model_name == model].sort_values("point_no")
         points = kept[["fpr", "tpr"]].to_numpy()

@@ -4,18 +4,22 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.tuning import CrossValidator
 
 from paysieve.models.candidates import BOOSTED_GRID, MIXED_GRID, boosted, logistic, tree
 from paysieve.models.fraud_model import FraudModel, apply_classifier
-from paysieve.models.inspection import Rule, tree_rules
+from paysieve.models.inspection import Rule, column_importance, tree_rules
 from paysieve.models.search import Search, cross_validate, first_trees
+from paysieve.models.stages import NothingToLearn, fraud_pipeline
 from paysieve.models.training import train, training_set
 from paysieve.operators import splits
 from paysieve.operators.cleaning import clean
 from paysieve.operators.merge import Payments
 from paysieve.operators.selection import select_features
+from paysieve.operators.tracking import as_history, best_and_worst
 from tests.support import assert_rows, frame
 
 SCHEMA = "transactionid bigint, isfraud int, amount double, shop string"
@@ -105,3 +109,41 @@ def test_a_split_on_a_level_is_named_whichever_way_it_points(spark, fraud_at_b):
     payments = [(key, fraud_at_b if shop == "b" else 1 - fraud_at_b, 1.0, shop) for key, shop in enumerate("abc" * 9)]
     rows = frame(spark, SCHEMA, payments)
     assert tree_rules(train(rows, select_features(rows.schema), tree(3, 8))) == {1: Rule("shop", level_value="b")}
+
+
+def test_the_report_names_the_winner_even_if_a_fold_has_one_class(spark):
+    areas = [[0.6, 0.6, 0.6, None], [0.9, 0.8, 0.7, None], [0.8, 0.8, 0.8 + 1e-11, None]]
+    search = Search(MIXED_GRID[:3], [1] * 4, areas)
+    assert_rows(search.best_and_worst(spark, "run"), [("run", 1, 0.8, 0, 0.6)])
+    marks = search.summary(spark, "run").select("candidate_no", "is_best", "is_worst")
+    assert_rows(marks, [(0, False, True), (1, True, False), (2, False, False)])
+
+
+def test_best_and_worst_of_logged_runs_by_hand(spark):
+    rows = [(1, 0, 3, 0.99), (1, 1, 4, 0.7), (1, 2, 4, 0.7), (1, 3, 4, 0.2), (2, 0, 1, 0.5), (3, 0, 0, None)]
+    summary = frame(spark, "run_id bigint, candidate_no int, folds int, mean_metric double", rows)
+    assert_rows(best_and_worst(summary), [(1, 3, 1, 0.7, 3, 0.2)])
+    marked = as_history(summary).where("is_best OR is_worst").drop("folds", "mean_metric")
+    assert_rows(marked, [("1", 1, True, False), ("1", 3, False, True), ("2", 0, True, True)])
+
+
+def test_a_reloaded_pipeline_scores_raw_rows_as_the_fraud_model_does(spark, rows, tmp_path):
+    gaps = frame(spark, SCHEMA, [(900, 1, None, "a"), (901, 0, float("nan"), "only here"), (902, 1, 1.0, None)])
+    raw = rows.union(gaps).selectExpr("*", "if(transactionid < 9, 1D, NULL) AS sparse")
+    own_stage = SQLTransformer(statement="SELECT *, probability * amount AS at_risk FROM __THIS__")
+    Pipeline(stages=[*fraud_pipeline(logistic(0.01, 0, 15)).getStages(), own_stage]).save(f"{tmp_path}/unfitted")
+    Pipeline.load(f"{tmp_path}/unfitted").fit(raw).save(f"{tmp_path}/fitted")
+
+    scored = PipelineModel.load(f"{tmp_path}/fitted").transform(raw.drop("isfraud"))
+    expected = train(rows, select_features(rows.schema), logistic(0.01, 0, 15)).score(raw)
+    assert "sparse" not in scored.columns and "at_risk" in scored.columns
+    found = scored.selectExpr("transactionid", "features IS NOT NULL", "probability", "prediction")
+    assert_rows(found, expected.select("transactionid", "scorable", "probability", "prediction").collect())
+    with pytest.raises(NothingToLearn):
+        fraud_pipeline(tree(2, 8)).fit(gaps.where("transactionid = 901"))
+
+
+def test_the_levels_of_a_column_share_its_importance(spark):
+    rows = frame(spark, SCHEMA, [(key, int(shop in "bd"), 1.0, shop) for key, shop in enumerate("abcd" * 9)])
+    amount, shop = column_importance(train(rows, select_features(rows.schema), boosted(2, 8, 1)))
+    assert list(amount.values()) == ["amount", 0, 0.0, 2] and list(shop.values()) == ["shop", 2, 1.0, 1]

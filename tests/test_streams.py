@@ -1,19 +1,26 @@
 """Streams end with the same tables however their input is batched, and wherever they are stopped."""
 
+import os
+import time
+from collections.abc import Iterable
 from pathlib import Path
 
-import pyarrow.compute as pc
 import pytest
 
 from paysieve.models.fraud_model import FraudModel
 from paysieve.plans import streams, streams_sql
+from paysieve.sources import outputs
+from paysieve.sources.csv_files import stream_declared
 from paysieve.sources.inputs import read_input, stream_input
 from paysieve.sources.outputs import read_table
 from paysieve.sources.versions import current_version
+from paysieve.streaming import pairing
 from paysieve.streaming.alerts import raise_alerts, summarise_alerts
+from paysieve.streaming.key_ranges import KeyRanges
+from paysieve.streaming.sinks import append_stream
 from paysieve.streaming.verdicts import verdicts
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import assert_matches_sql, assert_rows, merged_table
+from tests.support import assert_matches_sql, assert_rows, frame, merged_table
 
 STATED_STREAMS = {
     streams.stream_csv_ingest: streams_sql.TOTALS_BY_FILE,
@@ -26,14 +33,20 @@ STATED_STREAMS = {
 
 
 def deliver(folder: Path, half: int) -> str:
-    """Add one half of each table. Copies and partners fall into both halves, but a CSV file arrives whole."""
-    halves = {}
-    for name, table in awkward_tables().items():
-        if name.endswith("_csv"):
-            halves[name] = table.filter((pc.field("file_id") == 8) == (half == 0))
-        else:
-            halves[name] = table.take(list(range(half, table.num_rows, 2)))
-    return write_tables(folder, halves, f"part-{half}")
+    """Add one half of each table. Copies, partners and the lines of a CSV file fall into both halves.
+
+    The files of the second half are dated a year back, as those of a moved or backfilled delivery are.
+    """
+    halves = {name: table.take(list(range(half, table.num_rows, 2))) for name, table in awkward_tables().items()}
+    write_tables(folder, halves, f"part-{half}")
+    date_back(folder.glob("*/part-1.parquet"))
+    return str(folder)
+
+
+def date_back(files: Iterable[Path]) -> None:
+    a_year_ago = time.time() - 365 * 86_400
+    for file in files:
+        os.utime(file, (a_year_ago, a_year_ago))
 
 
 def stop_before_first_commit(output: Path) -> None:
@@ -88,9 +101,73 @@ def test_scoring_resumes_with_the_same_model_and_repeats_no_verdict(spark, tmp_p
 
     stop_before_first_commit(output)
     write_tables(tmp_path / "in", {"test_transaction": arriving.slice(40)}, "part-1")
+    date_back(tmp_path.glob("in/*/part-1.parquet"))
     found = streams.stream_score_payments(spark, data_dir, str(output)).collect()
     assert current_version(spark, f"{output}/model") == model_version
     assert {row.status for row in found} == {"scored", "incomplete", "no_identity"}
     assert sorted(row.transactionid for row in found) == sorted(set(arriving["transactionid"].to_pylist()))
     at_once = [read_input(spark, data_dir, name) for name in ("test_transaction", "test_identity")]
     assert_rows(verdicts(FraudModel.load(spark, f"{output}/model"), *at_once), found)
+
+
+def test_a_csv_file_dated_a_year_back_is_loaded(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number in (1, 2):
+        (tmp_path / f"inbox/{number}.csv").write_text(f"a\n{number}\n")
+        date_back(tmp_path.glob("inbox/2.csv"))
+        records = stream_declared(spark, f"{tmp_path}/inbox", frame(spark, "a int", []).schema)
+        append_stream(records, f"{tmp_path}/records").awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/records").select("a"), [(1,), (2,)])
+
+
+@pytest.mark.parametrize("job", [streams.stream_join_identity, streams.stream_card_alerts])
+def test_lost_progress_is_an_error(spark, awkward_dir, tmp_path, job):
+    job(spark, awkward_dir, str(tmp_path))
+    for identity in tmp_path.glob("*_progress/metadata"):
+        identity.unlink()
+    with pytest.raises(RuntimeError, match="not the progress"):
+        job(spark, awkward_dir, str(tmp_path))
+
+
+def test_a_model_without_training_rows_is_fitted_once_they_come(spark, tmp_path):
+    tables, output = awkward_tables(), str(tmp_path / "out")
+    later = {"train_identity": tables["train_identity"], "test_transaction": tables["test_transaction"].slice(5)}
+    first = {"train_identity": tables["train_identity"].slice(0, 0), "test_transaction": tables["test_transaction"][:5]}
+    early = streams.stream_score_payments(spark, write_tables(tmp_path / "in", tables | first), output).collect()
+    assert not FraudModel.is_fitted_in(spark, f"{output}/model")
+    found = streams.stream_score_payments(spark, write_tables(tmp_path / "in", later, "part-1"), output).collect()
+    new_scores = [row.probability for row in set(found) - set(early) if row.status == "scored"]
+    assert len(set(new_scores)) > 10 and min(new_scores) > 0
+
+
+def test_a_batch_reads_only_its_key_ranges_and_matched_rows_stop_waiting(spark, tmp_path, monkeypatch, configure):
+    configure("spark.sql.shuffle.partitions", "1")
+    schema = "transactionid bigint, transaction struct<amount: int>, identity struct<device: int>"
+    merged, waiting, opened = f"{tmp_path}/merged", f"{tmp_path}/waiting", []
+    outputs.create_table(spark, merged, frame(spark, "transactionid bigint, amount int, device int", []).schema)
+    outputs.create_table(spark, waiting, frame(spark, schema, []).schema)
+
+    def watched_read(*arguments):
+        table = read_table(*arguments)
+        opened.extend(table.inputFiles())
+        return table
+
+    monkeypatch.setattr(pairing, "read_table", watched_read)
+    paid, identified = set(), set()
+    for batch in range(50):
+        payments, identities = {3 * batch, 3 * batch + 1, 3 * batch + 2}, {3 * batch, batch // 2}
+        halves = [(key, (key,), None) for key in payments] + [(key, None, (-key,)) for key in identities]
+        opened.clear()
+        pairing.merge_arrivals(frame(spark, schema, halves), batch, merged, waiting, KeyRanges("transactionid", 30))
+        touched = {f"key_range={key // 30}" for key in payments | identities}
+        assert {file.split("/")[-2] for file in opened} <= touched
+        assert len(opened) <= len(touched) * (outputs.MAX_RANGE_VERSIONS + 1)
+        paid, identified = paid | payments, identified | identities
+    assert_rows(read_table(spark, merged), [(key, key, -key) for key in paid & identified])
+    assert_rows(read_table(spark, waiting).select("transactionid"), zip(paid ^ identified))
+
+
+def test_the_filter_for_a_batch_skips_the_history_between_its_keys(spark):
+    ranges, keys = KeyRanges("id", 10), [3, 5, 41, 990, 999]
+    touched = ranges.touched_by(frame(spark, "id bigint", zip([*keys, None])))
+    assert_rows(spark.range(2000).where(ranges.near(touched)), zip([3, 4, 5, 41, *range(990, 1000)]))
