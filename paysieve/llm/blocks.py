@@ -24,6 +24,7 @@ from paysieve.functions.columns import union_all
 from paysieve.llm.arrays import Groups, combine, offsets_of, pack, unpack
 from paysieve.llm.batches import BATCH_BYTES, Columns, join_groups, map_groups, map_partitions, text_batches
 from paysieve.llm.words import Spans, split_words
+from paysieve.session import configured
 from paysieve.sources.workspace import landed, scratch_folder
 
 Arrays = Sequence[np.ndarray]
@@ -122,7 +123,7 @@ class WordBlocks:
     def count_table(self, ask: Ask, replies: Sequence[DataFrame] = ()) -> DataFrame:
         """Sum the values of each key over the corpus. The table has one row of sorted arrays per shard."""
         parts = (self._summed(questions) for _, questions in self._questions(ask, replies, self._shards))
-        return union_all([landed(part, options=_LARGE_ROWS) for part in parts])
+        return union_all(_finish_pass(part, None, _LARGE_ROWS) for part in parts)
 
     def join_counts(self, ask: Ask, table: DataFrame | None = None) -> DataFrame:
         """Reply to each key with its values in a count table, or zeros. By default the table is that of this corpus."""
@@ -142,10 +143,10 @@ class WordBlocks:
 
     def results(self, work: Callable[..., Columns], schema: str, replies: Sequence[DataFrame]) -> DataFrame:
         """Turn each block and its replies into result rows, which outlast the blocks."""
-        return union_all(map(landed, self._with_replies(lambda _, *known: work(*known), schema, replies)))
+        return union_all(map(_finish_pass, self._with_replies(lambda _, *known: work(*known), schema, replies)))
 
     def _keep(self, rows: DataFrame) -> DataFrame:
-        return landed(rows, self._scratch, _LARGE_ROWS)
+        return _finish_pass(rows, self._scratch, _LARGE_ROWS)
 
     def _summed(self, questions: DataFrame) -> DataFrame:
         return map_groups(questions, "shard", partial(_sum_by_key, self._shards), _COUNT_TABLE)
@@ -167,7 +168,7 @@ class WordBlocks:
             return
         with scratch_folder(self._table.sparkSession) as folder:
             parts = self._with_replies(partial(_ask, ask, shards, range(shards)), _QUESTIONS, replies)
-            questions = union_all(landed(part, folder, _LARGE_ROWS) for part in parts)
+            questions = union_all(_finish_pass(part, folder, _LARGE_ROWS) for part in parts)
             for number in range(passes):
                 yield number, questions.where(F.col("shard") % passes == number)
 
@@ -192,6 +193,12 @@ def summary_of(replies: DataFrame) -> list[int]:
     return [total for _, total in sorted(sums.collect())]
 
 
+def _finish_pass(rows: DataFrame, folder: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
+    """Store the rows of a pass, and have Spark drop its shuffle files at once, since no task can need them again."""
+    with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return landed(rows, folder, options)
+
+
 def _gather(block_words: int, annotate: Annotate | None, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     pending, size = [], 0
     for batch in text_batches(batches, min(BATCH_BYTES, 4 * block_words)):

@@ -75,7 +75,7 @@ class QualityClassifier:
         known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
         known = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
         texts, order = id_and_text(docs), F.xxhash64("doc_id")
-        sample = checkpointed(known.join(texts, "doc_id", "left_semi").orderBy(order).limit(training.max_rows))
+        sample = _first_by_hash(known.join(texts, "doc_id", "left_semi"), order, training.max_rows)
         trainers = max(1, min(MAX_TRAINERS, sample.count() // MIN_ROWS_PER_TRAINER))
         examples = checkpointed(
             texts.join(F.broadcast(sample), "doc_id")
@@ -113,6 +113,13 @@ class QualityClassifier:
         return cls(read_table(spark, folder).toArrow()["weights"][0].values.to_numpy())
 
 
+def _first_by_hash(rows: DataFrame, order: Column, count: int) -> DataFrame:
+    """The rows with the lowest hashes. Only about twice as many are passed to the task that picks them."""
+    rows = checkpointed(rows)
+    share = (2 * count + 100) / max(rows.count(), 1)
+    return checkpointed(rows.where(order / 2.0**64 + 0.5 <= share).orderBy(order).limit(count))
+
+
 def _character_classes() -> np.ndarray:
     """Small letters, capitals and digits each become one byte. What is not ASCII passes for a small letter."""
     classes = np.arange(256)
