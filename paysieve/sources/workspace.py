@@ -11,7 +11,6 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.session import configured
 from paysieve.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,11 +55,9 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
 def landed(rows: DataFrame, within: str | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute the rows once into a new Parquet table in the shared folder, and return them as read from it.
 
-    Unlike a checkpoint, the table lets each later pass read only its own columns. The shuffle files that led to it
-    are given up at once, since no task can need them again.
+    Unlike a checkpoint, the table lets each later pass read only its own columns.
     """
     spark = rows.sparkSession
     path = f"{within or shared_folder(spark) + '/paysieve'}/table-{uuid.uuid4().hex}"
-    with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.options(**(options or {})).parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
