@@ -27,8 +27,9 @@ from paysieve.sources.workspace import landed
 CAPACITY = 1024
 # Pieces that are packed together, on average. More would hardly lower the padding.
 GROUP_PIECES = 8192
-# The window count rises by at least this share, so that a few tries suffice.
-MIN_RISE = 0.007
+# After a try that overflows, windows this full are closed, and the others become this much more.
+CLOSING_SHARE = 0.9
+COUNT_RISE = 0.01
 
 ID_BYTES = 4
 
@@ -101,16 +102,22 @@ def difference(lengths: list[int], windows: int) -> list[tuple[int, list[int]]]:
 
 
 def fill_windows(lengths: list[int], capacity: int) -> list[list[int]]:
-    """The items of each window. The number of windows rises until differencing stays within the capacity."""
+    """The items of each window. The number of windows rises until differencing stays within the capacity.
+
+    Windows that come out nearly full are closed, and the next try divides only the items of the others.
+    """
     if max(lengths, default=0) > capacity:
         raise ValueError(f"A piece is longer than the capacity of {capacity}.")
-    count = max(1, math.ceil(sum(lengths) / capacity), sum(2 * length > capacity for length in lengths))
-    while True:
-        windows = difference(lengths, count)
-        excess = sum(load - capacity for load, _ in windows if load > capacity)
-        if not excess:
-            return [items for _, items in windows]
-        count += max(math.ceil(excess / capacity), int(count * MIN_RISE))
+    count = max(math.ceil(sum(lengths) / capacity), sum(2 * length > capacity for length in lengths), 1)
+    closed, remaining = [], list(range(len(lengths)))
+    while remaining:
+        windows = difference([lengths[item] for item in remaining], count)
+        least = CLOSING_SHARE * capacity if windows[-1][0] > capacity else 0
+        fitting = [[remaining[place] for place in places] for load, places in windows if least <= load <= capacity]
+        closed += fitting
+        remaining = sorted(set(remaining).difference(*fitting))
+        count = math.floor((count - len(fitting)) * (1 + COUNT_RISE)) + 1
+    return closed
 
 
 def _cut(encoder: TokenEncoder, capacity: int, batch: pa.RecordBatch) -> Columns:

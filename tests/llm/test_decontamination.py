@@ -38,7 +38,7 @@ def by_every_alignment(rows, items):
 def test_any_three_substitutions_are_tolerated_and_four_are_not(spark):
     item = [f"q{place}" for place in range(13)]
     patterns = [*combinations(range(13), 3), *combinations(range(13), 4)]
-    rows = [(n, " ".join("other" if p in changed else item[p] for p in range(13))) for n, changed in enumerate(patterns)]
+    rows = [(n, " ".join("x" if p in changed else item[p] for p in range(13))) for n, changed in enumerate(patterns)]
     flags = flag_contaminated(documents(spark, rows), frame(spark, ITEMS, [(1, " ".join(item))]))
     assert_rows(flags, [(n, len(changed) == 3, int(len(changed) == 3)) for n, changed in enumerate(patterns)])
 

@@ -67,7 +67,8 @@ def test_odd_rows_several_notices_and_wrapped_paragraphs(spark, classifier):
 
 def test_supplied_documents_are_scanned_without_python(spark, classifier):
     signs = {"MIT L": "MIT", "Apache": "Apache", "GNU G": "GPL", "BY-NC": "CC-BY-NC", "rights res": "proprietary"}
-    expected = [(n, sorted(name for sign, name in signs.items() if sign in text)) for n, text in supplied_rows("sf0.01")]
+    rows = supplied_rows("sf0.01")
+    expected = [(n, sorted(name for sign, name in signs.items() if sign in text)) for n, text in rows]
     found = scan_licenses(read_input(spark, scale_dir("sf0.01"), "documents"), classifier).select("doc_id", "families")
     assert_rows(found, expected)
     plan = executed_plan(found)

@@ -64,7 +64,7 @@ def test_sequences_hold_the_ids_of_odd_rows(spark):
     pieces, sequences = packed.collect(), {row[0]: row for row in assemble_sequences(packed, 9, 100).collect()}
     assert {name: row.n_tokens for name, row in sequences.items()} == loads_of(pieces)
     assert max(row.n_tokens for row in sequences.values()) == 100
-    stored = [(*piece[:4], sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length]) for piece in pieces]
+    stored = [(*row[:4], sequences[row.sequence_id].ids[4 * row.offset :][: 4 * row.length]) for row in pieces]
     assert_rows(stored, expected_pieces(rows, 100))
 
 
@@ -86,4 +86,4 @@ def test_supplied_documents_need_little_padding(spark):
     expected = expected_pieces(supplied_rows("sf0.01"), 1024)
     assert_rows([piece[:5] for piece in pieces], [(*piece[:3], zlib.crc32(piece[4]), piece[3]) for piece in expected])
     loads = loads_of(pieces).values()
-    assert max(loads) == 1024 and sum(loads) > 0.95 * 1024 * len(loads)
+    assert max(loads) == 1024 and sum(loads) > 0.975 * 1024 * len(loads)

@@ -49,7 +49,8 @@ def barren(request, spark, tmp_path_factory):
 def test_jobs_keep_their_columns_without_any_text(spark, barren, job):
     runs, doc_ids = barren
     result, expected = runs.result(job), frame(spark, RESULT_COLUMNS[job], []).toArrow().schema
-    assert [(field.name, field.type) for field in result.schema][: len(expected)] == [(f.name, f.type) for f in expected]
+    leading = result.select(range(len(expected))).schema
+    assert (leading.names, leading.types) == (expected.names, expected.types)
     assert result["doc_id"].to_pylist() == doc_ids
 
 

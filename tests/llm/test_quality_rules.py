@@ -42,7 +42,8 @@ class PlainModel:
     def probability(self, ngram):
         if not ngram:
             return 1 / self.size
-        followers, discounts, lower = self.followers[ngram[:-1]], self.discounts[len(ngram)], self.probability(ngram[1:])
+        followers, discounts = self.followers[ngram[:-1]], self.discounts[len(ngram)]
+        lower = self.probability(ngram[1:])
         if not followers:
             return lower
         count, freed = followers.get(ngram[-1], 0), sum(discounts[min(other, 3)] for other in followers.values())

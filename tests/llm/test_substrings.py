@@ -55,9 +55,9 @@ def test_a_name_stands_for_one_passage_and_anchors_are_few():
 
 
 def test_cut_texts_equal_those_of_every_window(spark, many_tasks):
-    chance = random.Random(2)
+    chance, blanks = random.Random(2), [" ", "\n", " \t"]
     texts = (patchwork(chance, chance.choice([2, 1000]), chance.randrange(5)) for _ in range(90))
-    rows = [(n, "".join(str(word) + chance.choice([" ", "\n", " \t"]) for word in text)) for n, text in enumerate(texts)]
+    rows = [(n, "".join(str(word) + chance.choice(blanks) for word in text)) for n, text in enumerate(texts)]
     rows += odd_rows()
     rows += [(n, dict(rows)[2000][-900:]) for n in range(3000, 3050)]
     chance.shuffle(rows)

@@ -65,4 +65,5 @@ def test_counts_are_those_of_the_library(spark):
 def test_supplied_documents(spark):
     library = SentencePieceProcessor(model_file=str(tokenizer_file(jobs.COUNTING_TOKENIZER)))
     counts = [(n, len(text.encode()), len(library.encode(text))) for n, text in supplied_rows("sf0.01")]
-    assert_rows(jobs.token_counts(spark, scale_dir("sf0.01")).drop("n_whole"), [(*row, row[2] > 4096) for row in counts])
+    found = jobs.token_counts(spark, scale_dir("sf0.01")).drop("n_whole")
+    assert_rows(found, [(*row, row[2] > 4096) for row in counts])
