@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paysieve.functions.numbers import fields_fit
-from paysieve.sources import filesystem
 from paysieve.sources.csv_files import CSV_DIALECT, as_text_schema
 from paysieve.sources.outputs import append_table, create_table, read_table
 

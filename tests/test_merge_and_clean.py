@@ -11,6 +11,7 @@ from paysieve.operators.cleaning import (
     dense_columns,
     drop_incomplete_rows,
     loss_by_column,
+    retention_by_stage,
     threshold_sweep,
 )
 from paysieve.operators.completeness import complete_columns, completeness, filled_share
@@ -132,3 +133,5 @@ def test_what_cleaning_costs_by_hand(spark):
     assert_rows(threshold_sweep(payments, [70, 71, 90, 91]), survivors)
     losses = [("transactionid", 0, 0, 0), ("isfraud", 0, 0, 0), ("amount", 2, 1, 1), ("device", 3, 2, 1)]
     assert_rows(loss_by_column(payments), losses)
+    retention = retention_by_stage(payments, "isfraud").where("stage = 'clean'").drop("stage")
+    assert_rows(retention, [(1, 0, 0, None, 0.0), (0, 6, 0, 0.0, 6 / 7)])
