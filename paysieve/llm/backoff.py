@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import union_all
 from paysieve.llm.arrays import Groups, rows_of
 from paysieve.llm.batches import Columns, id_and_text
-from paysieve.llm.blocks import Arrays, Block, Layout, Reply, word_blocks
+from paysieve.llm.blocks import Block, Layout, word_blocks
+from paysieve.llm.shards import Arrays, Reply
 
 ORDER = 3
 BACKOFF = 0.4

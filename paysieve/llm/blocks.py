@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,23 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import union_all
-from paysieve.llm.arrays import Groups, combine, offsets_of, pack, unpack
-from paysieve.llm.batches import BATCH_BYTES, Columns, join_groups, map_groups, map_partitions, text_batches
+from paysieve.llm.arrays import combine, offsets_of, pack, unpack
+from paysieve.llm.batches import BATCH_BYTES, Columns, join_groups, map_partitions, text_batches
+from paysieve.llm.shards import QUESTIONS, Answer, Arrays, Reply, Route
 from paysieve.llm.words import Spans, split_words
 from paysieve.session import configured
 from paysieve.sources.workspace import landed, scratch_folder
 
-Arrays = Sequence[np.ndarray]
 Annotate = Callable[[Spans], dict[str, np.ndarray]]
 # From a block and its earlier replies to its keys, in ascending order, and columns of values beside them.
 Ask = Callable[..., Arrays]
-# From the columns that all blocks sent a shard to as many rows of replies, and figures to be summed over the shards.
-Answer = Callable[..., tuple[Arrays, Sequence[int]]]
 
 _BLOCKS = "n_words long, names array<string>, arrays binary"
-_QUESTIONS = "block long, shard long, arrays binary"
-_REPLIES = f"{_QUESTIONS}, summary array<long>"
-_COUNT_TABLE = "shards long, shard long, arrays binary"
 
 # These rows are large and compressed already, so Parquet is to store them as they are, a few to a row group.
 _LARGE_ROWS = {
@@ -54,13 +48,14 @@ _START_OF_TEXT = np.int64(1)
 class Layout:
     """How the work is divided. It decides memory and scratch space, and never a result.
 
-    A task holds one block or one shard, at about 100 bytes a word. Make both as large as the executors allow for a
-    very large corpus, so that the rows between them stay long. Each shuffle is done in ``passes`` parts, one after
-    the other, and only one part is on disk at a time.
+    A task holds one block or one shard, at about 100 bytes a word. A block sends at most ``fan_out`` rows, and
+    reaches more shards than that through relays. Each shuffle is done in ``passes`` parts, one after the other, and
+    only one part is on disk at a time.
     """
 
     block_words: int = 2_000_000
     shard_words: int = 1_500_000
+    fan_out: int = 1024
     passes: int = 1
 
 
@@ -93,23 +88,6 @@ class Block:
         return ngrams
 
 
-class Reply:
-    """What the shards told a block in one round: columns in the order of the keys that the block asked for."""
-
-    def __init__(self, rows: pa.Table) -> None:
-        self._packed = rows.sort_by("shard")["arrays"]
-
-    def columns(self, count: int | None = None) -> np.ndarray:
-        """The first ``count`` columns, or all. A shard without counts replies with no column, which means zeros."""
-        parts = [unpack(packed.as_py()) for packed in self._packed]
-        offsets = offsets_of([part[0][0] for part in parts])
-        result = np.zeros((count or len(parts[0]) - 1, offsets[-1]), np.int64)
-        for start, (_, *values) in zip(offsets, parts):
-            for column, part in zip(result, values):
-                column[start : start + len(part)] = part
-        return result
-
-
 class WordBlocks:
     """A corpus as a stored table of blocks, and the exchanges between its blocks and the shards."""
 
@@ -117,29 +95,28 @@ class WordBlocks:
         self.n_words = table.agg(F.sum("n_words")).first()[0] or 0
         self._table = table
         self._scratch = scratch
-        self._shards = max(1, math.ceil(self.n_words / layout.shard_words))
-        self._passes = min(layout.passes, self._shards)
+        self._fan_out = layout.fan_out
+        self._route = Route.to(max(1, math.ceil(self.n_words / layout.shard_words)), layout.fan_out)
+        self._passes = min(layout.passes, self._route.shards)
 
     def count_table(self, ask: Ask, replies: Sequence[DataFrame] = ()) -> DataFrame:
         """Sum the values of each key over the corpus. The table has one row of sorted arrays per shard."""
-        parts = (self._summed(questions) for _, questions in self._questions(ask, replies, self._shards))
+        parts = map(self._route.counted, self._questions(ask, replies, self._route))
         return union_all(_finish_pass(part, None, _LARGE_ROWS) for part in parts)
 
     def join_counts(self, ask: Ask, table: DataFrame | None = None) -> DataFrame:
         """Reply to each key with its values in a count table, or zeros. By default the table is that of this corpus."""
-        shards = self._shards if table is None else table.select("shards").first()[0]
+        route = self._route if table is None else Route.to(table.select("shards").first()[0], self._fan_out)
         parts = []
-        for number, questions in self._questions(ask, (), shards):
-            counts = self._summed(questions) if table is None else table.where(F.col("shard") % self._passes == number)
-            parts.append(self._keep(join_groups(questions, counts, "shard", _look_up, _REPLIES)))
+        for number, questions in enumerate(self._questions(ask, (), route)):
+            counts = None if table is None else table.where(route.in_part(number, self._passes))
+            parts.append(self._keep(route.joined(questions, counts)))
         return union_all(parts)
 
     def exchange(self, ask: Ask, answer: Answer, replies: Sequence[DataFrame] = ()) -> DataFrame:
         """Reply to each key with what ``answer`` makes of the entries that all blocks sent for it."""
-        return union_all(
-            self._keep(map_groups(questions, "shard", partial(_reply, answer), _REPLIES))
-            for _, questions in self._questions(ask, replies, self._shards)
-        )
+        parts = self._questions(ask, replies, self._route)
+        return union_all(self._keep(self._route.answered(questions, answer)) for questions in parts)
 
     def results(self, work: Callable[..., Columns], schema: str, replies: Sequence[DataFrame]) -> DataFrame:
         """Turn each block and its replies into result rows, which outlast the blocks."""
@@ -148,29 +125,25 @@ class WordBlocks:
     def _keep(self, rows: DataFrame) -> DataFrame:
         return _finish_pass(rows, self._scratch, _LARGE_ROWS)
 
-    def _summed(self, questions: DataFrame) -> DataFrame:
-        return map_groups(questions, "shard", partial(_sum_by_key, self._shards), _COUNT_TABLE)
-
     def _with_replies(self, work: Callable, schema: str, replies: Sequence[DataFrame]) -> Iterator[DataFrame]:
-        rounds = union_all(reply.drop("summary").withColumn("round", F.lit(n)) for n, reply in enumerate(replies))
+        steps = union_all(reply.drop("summary").withColumn("step", F.lit(n)) for n, reply in enumerate(replies))
         for number in range(self._passes):
-            in_pass = F.pmod(F.xxhash64("block"), F.lit(self._passes)) == number
+            in_pass = F.pmod(F.xxhash64("sender"), F.lit(self._passes)) == number
             blocks = self._table.where(in_pass)
-            yield join_groups(blocks, rounds.where(in_pass), "block", partial(_rejoin, work), schema)
+            yield join_groups(blocks, steps.where(in_pass), "sender", partial(_rejoin, work), schema)
 
-    def _questions(self, ask: Ask, replies: Sequence[DataFrame], shards: int) -> Iterator[tuple[int, DataFrame]]:
+    def _questions(self, ask: Ask, replies: Sequence[DataFrame], route: Route) -> Iterator[DataFrame]:
         """For each pass, the rows from all blocks to the shards of that pass."""
         passes = self._passes
         if not replies:
             for number in range(passes):
-                work = partial(_ask_blocks, ask, shards, range(number, shards, passes))
-                yield number, map_partitions(self._table, work, _QUESTIONS)
+                yield map_partitions(self._table, partial(_ask_blocks, ask, route, number, passes), QUESTIONS)
             return
         with scratch_folder(self._table.sparkSession) as folder:
-            parts = self._with_replies(partial(_ask, ask, shards, range(shards)), _QUESTIONS, replies)
+            parts = self._with_replies(lambda sender, *known: route.questions(sender, ask(*known)), QUESTIONS, replies)
             questions = union_all(_finish_pass(part, folder, _LARGE_ROWS) for part in parts)
             for number in range(passes):
-                yield number, questions.where(F.col("shard") % passes == number)
+                yield questions.where(route.in_part(number, passes))
 
 
 @contextmanager
@@ -183,16 +156,10 @@ def word_blocks(rows: DataFrame, layout: Layout, annotate: Annotate | None = Non
     with scratch_folder(rows.sparkSession) as scratch:
         blocks = map_partitions(rows, partial(_gather, layout.block_words, annotate), _BLOCKS)
         # Blocks depend on the order of the rows. Storing them fixes their content and numbers for any retried task.
-        numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+        numbered = blocks.withColumn("sender", F.monotonically_increasing_id())
         yield WordBlocks(landed(numbered, scratch, _LARGE_ROWS), scratch, layout)
 
 
-def summary_of(replies: DataFrame) -> list[int]:
-    """The figures that the shards gave with their replies, summed over the shards."""
-    sums = replies.select(F.posexplode("summary")).groupBy("pos").agg(F.sum("col"))
-    return [total for _, total in sorted(sums.collect())]
-
-
 def _finish_pass(rows: DataFrame, folder: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Store the rows of a pass, and have Spark drop its shuffle files at once, since no task can need them again."""
     with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
@@ -229,58 +196,14 @@ def _open(row: dict) -> Block:
     return Block(vocabulary[ranks], dict(zip(row["names"], columns)))
 
 
-def _ask(ask: Ask, shards: int, wanted: range, number: int, block: Block, *replies: Reply) -> Columns:
-    """One row for each wanted shard that has keys of the block. One shard always gets a row, so that a reply comes."""
-    columns = ask(block, *replies)
-    shard_of_key = ((columns[0] >> 32) + 2**31) * shards >> 32
-    edges = offsets_of(np.bincount(shard_of_key, minlength=shards))
-    filled = np.union1d(np.flatnonzero(np.diff(edges)), number % shards)
-    addressed = [shard for shard in filled.tolist() if shard in wanted]
-    packed = [pack([column[edges[shard] : edges[shard + 1]] for column in columns]) for shard in addressed]
-    return [number] * len(addressed), addressed, packed
-
-
-def _ask_blocks(ask: Ask, shards: int, wanted: range, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+def _ask_blocks(ask: Ask, route: Route, part: int, parts: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for position in range(len(batch)):
             [row] = batch.slice(position, 1).to_pylist()
-            yield _ask(ask, shards, wanted, row["block"], _open(row))
-
-
-def _unpack_rows(rows: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    """The columns of several rows joined end to end, and where each row begins in them."""
-    parts = [unpack(packed.as_py()) for packed in rows["arrays"]]
-    return [np.concatenate(column) for column in zip(*parts)], offsets_of([len(part[0]) for part in parts])
-
-
-def _reply(answer: Answer, questions: pa.Table) -> Columns:
-    questions = questions.sort_by("block")
-    columns, offsets = _unpack_rows(questions)
-    values, summary = answer(*columns)
-    # A reply is its length and then its columns. The keys need not travel back.
-    packed = [pack([[end - start], *(column[start:end] for column in values)]) for start, end in pairwise(offsets)]
-    return questions["block"], questions["shard"], packed, [list(summary), *[None] * (len(packed) - 1)]
-
-
-def _sum_by_key(shards: int, questions: pa.Table) -> Columns:
-    (keys, *values), _ = _unpack_rows(questions)
-    groups = Groups(keys)
-    sums = [groups.reduce(np.add, column) for column in values]
-    return [shards], questions["shard"][:1], [pack([keys[groups.any_row()], *sums])]
-
-
-def _look_up(questions: pa.Table, counts: pa.Table) -> Columns:
-    known, *values = _unpack_rows(counts)[0] or [np.empty(0, np.int64)]
-
-    def answer(keys: np.ndarray, *_: np.ndarray) -> tuple[Arrays, Sequence[int]]:
-        places = np.searchsorted(known, keys)
-        places[np.append(known, 0)[places] != keys] = len(known)
-        return [np.append(column, 0)[places] for column in values], ()
-
-    return _reply(answer, questions)
+            yield route.questions(row["sender"], ask(_open(row)), part, parts)
 
 
 def _rejoin(work: Callable, blocks: pa.Table, replies: pa.Table) -> Columns:
     [row] = blocks.to_pylist()
-    rounds = replies["round"].to_numpy()
-    return work(row["block"], _open(row), *(Reply(replies.filter(rounds == number)) for number in np.unique(rounds)))
+    steps = replies["step"].to_numpy()
+    return work(row["sender"], _open(row), *(Reply(replies.filter(steps == number)) for number in np.unique(steps)))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import literal_array, union_all
 from paysieve.llm.arrays import Groups, row_chunks, rows_of
 from paysieve.llm.batches import Columns, id_and_text
-from paysieve.llm.blocks import Arrays, Block, Layout, Reply, WordBlocks, summary_of, word_blocks
+from paysieve.llm.blocks import Block, Layout, WordBlocks, word_blocks
+from paysieve.llm.shards import Arrays, Reply, summary_of
 
 ORDER = 2
 LAYOUT = Layout(passes=4)

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import quoted
 from paysieve.llm.arrays import Groups, offsets_of, row_sums, rows_at, run_offsets, window_hashes, window_starts
 from paysieve.llm.batches import Columns, id_and_text, identified, supply_executors, text_or_empty, text_slices
-from paysieve.llm.blocks import Arrays, Block, Layout, Reply, word_blocks
+from paysieve.llm.blocks import Block, Layout, word_blocks
 from paysieve.llm.recompression import window_anchors
+from paysieve.llm.shards import Arrays, Reply
 from paysieve.llm.words import Spans, as_strings, split_words, within
 
 WINDOW = 50

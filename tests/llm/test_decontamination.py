@@ -50,7 +50,7 @@ def test_overlaps_equal_those_of_every_alignment(spark, monkeypatch, large_bench
         monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 2**14)
     chance = random.Random(1)
     items = [(n, " ".join(chance.choices("abc", k=length))) for n, length in enumerate([5, 6, 9, 10, 13, 25, 40])]
-    rows = [(n, " ".join(chance.choices("abc", k=chance.randrange(60)))) for n in range(80)] + odd_rows()
+    rows = [(n, " ".join(chance.choices("abc", k=chance.randrange(60)))) for n in range(200)] + odd_rows()
     items += [(None, dict(rows)[2000][-150:]), (20, None), (21, ""), items[5]]
     found = find_overlaps(documents(spark, rows), frame(spark, ITEMS, items))
     expected = by_every_alignment(rows, items)
