@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import quoted
-from paysieve.functions.copies import copies, copies_column
+from paysieve.functions.copies import COPIES, copies, count_rows
 from paysieve.functions.long_form import COLUMN_NAME
 from paysieve.layout import LABEL, PROBABILITY
 from paysieve.models.fraud_model import apply_classifier
@@ -63,7 +63,8 @@ def odds_ratios(rows: DataFrame, columns: Sequence[str], reg_param: float, label
         scaled = [f"({quoted(name)} - {statistics[name].mean!r}D) / {statistics[name].stddev!r}D" for name in varying]
         features = array_to_vector(F.expr(f"array({', '.join(scaled or ['0D'])})")).alias(FEATURES)
         ridge = LogisticRegression(regParam=reg_param, standardization=False, **_CONVERGENCE)
-        with held_for_fitting(rows.select(target(label), features, *copies_column(rows))) as (matrix, row_count):
+        distinct = rows.groupBy(target(label), features).agg(count_rows(rows).alias(COPIES))
+        with held_for_fitting(distinct) as (matrix, row_count):
             weights = _refined(fit_classifier(ridge, matrix, row_count), matrix, statistics[label].value_count)
         coefficients = dict.fromkeys(columns, 0.0) | dict(zip(["intercept", *varying], weights))
     ratios = ({"term": term, "odds_ratio": math.exp(value)} for term, value in coefficients.items())

@@ -18,7 +18,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultP
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.copies import copies_column
+from paysieve.functions.copies import COPIES, copies_column, count_rows
 from paysieve.layout import KEY, LABEL
 from paysieve.models.candidates import FITTED_CLASSES, Candidate
 from paysieve.models.fraud_model import is_scorable, with_scores
@@ -163,7 +163,8 @@ class FraudClassifier(_HasKeyAndLabel, _HasCandidate, Estimator):
         rows = dataset.select(target(self.getLabelCol()), FEATURES, *copies_column(dataset))
         complete = rows.where(F.col(TARGET).isNotNull() & F.col(FEATURES).isNotNull())
         model = self._copyValues(FraudClassifierModel())
-        with held_for_fitting(complete) as (matrix, row_count):
+        distinct = complete.groupBy(TARGET, FEATURES).agg(count_rows(complete).alias(COPIES))
+        with held_for_fitting(distinct) as (matrix, row_count):
             if not row_count:
                 raise NothingToLearn("No row has both features and a label.")
             model.classifier = fit_classifier(estimator, matrix, row_count)

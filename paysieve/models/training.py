@@ -50,12 +50,14 @@ def in_full_tasks(matrix: DataFrame, row_count: int, fits_at_once: int = 1) -> D
 
 @contextmanager
 def held_for_fitting(matrix: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """Yield the matrix, cached for the length of the block, and its number of rows.
+    """Yield the matrix, cached for the length of the block, and its number of distinct rows.
 
-    Rows are dealt out and ordered by a hash of their content. A model, whose tree bins come from a sample, is then the
-    same however its input was partitioned. The part of a lost executor also comes back in the same order, which
-    boosting needs to line rows up with their residuals.
+    Copies are counted, and rows are dealt out and ordered by a hash of their content. A model, whose tree bins come
+    from a sample, is then the same however its input was partitioned. The part of a lost executor also comes back in
+    the same order, which boosting needs to line rows up with their residuals.
     """
+    if not copies_column(matrix):
+        matrix = matrix.groupBy(*map(quoted, matrix.columns)).agg(F.count("*").alias(COPIES))
     stored = landed(matrix)
     row_count = stored.count()
     tasks = max(1, min(row_count // MIN_ROWS_PER_TASK, shuffle_partitions(matrix.sparkSession)))

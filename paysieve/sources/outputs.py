@@ -20,7 +20,7 @@ from paysieve.sources.versions import VERSION, current_version, is_finished, new
 
 CONTENTS_FILE = "_table.json"
 
-# Rows that come with this column are stored in one folder per value of it, which can be read or replaced alone.
+# A micro-batch that comes with this column is stored in one folder per value, which can be read or replaced alone.
 KEY_RANGE = "key_range"
 
 # A change that would make readers combine more versions than this writes the table, or the key range, out as one.
