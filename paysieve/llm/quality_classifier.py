@@ -89,7 +89,7 @@ class QualityClassifier:
             state = np.mean([np.frombuffer(row.state, np.float32) for row in states] or [state], axis=0).reshape(2, -1)
         return cls(training.weights(*state))
 
-    def score(self, text: Column | str = "text") -> Column:
+    def score(self, column: str = "text") -> Column:
         """The probability of label 1: the logistic function of a sparse dot product. Only the text enters it."""
         supply_executors(SparkSession.active())
         weights = self.weights
@@ -97,7 +97,7 @@ class QualityClassifier:
         def quality_score(texts: pa.Array) -> pa.Array:
             return pa.array(np.concatenate([_scores(weights, texts[part]) for part in text_slices(texts)]))
 
-        return F.arrow_udf(quality_score, "double")(text)
+        return F.arrow_udf(quality_score, "double")(F.col(column).cast("string"))
 
     def keep_good(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The documents that score at least ``threshold``. A classifier that has learned nothing rejects nothing."""

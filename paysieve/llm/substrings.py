@@ -57,7 +57,7 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, layout: Layout = LAYOUT)
     )
     # A partition of spans is far smaller than its texts, which a hash join lets stream past without sorting them.
     spans = repeated_spans(docs, window, layout).hint("shuffle_hash")
-    cut = F.arrow_udf(_cut_all, _CUT)("document.text", "spans")
+    cut = F.arrow_udf(_cut_all, _CUT)(F.col("document.text").cast("string"), "spans")
     joined = rows.join(spans, ["doc_id", "text_hash"], "left")
     return joined.select("document", cut.alias("cut")).select("document", "cut.*")
 
