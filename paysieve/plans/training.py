@@ -72,24 +72,23 @@ def save_scoring_model(spark: SparkSession, data_dir: str, model_folder: str) ->
     train(rows, select_features(rows.schema), SCORING_MODEL).save(model_folder)
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, candidate: Candidate, *more: str) -> DataFrame:
-    rows = learning_rows(spark, data_dir)
+def _fit_and_score(rows: DataFrame, candidate: Candidate, *more: str) -> DataFrame:
     return expand_copies(score_both_sides(fit_on_training_side(rows, candidate), rows, *more))
 
 
-def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_decision_tree(spark: SparkSession, data_dir: str, column_choice: str | None = None) -> DataFrame:
     """Score the training and holdout payments with one decision tree of depth 5."""
-    return _fit_and_score(spark, data_dir, STANDARD_TREE)
+    return _fit_and_score(learning_rows(spark, data_dir, column_choice), STANDARD_TREE)
 
 
-def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_logistic(spark: SparkSession, data_dir: str, column_choice: str | None = None) -> DataFrame:
     """Score the training and holdout payments with an elastic-net logistic regression; ``margin`` is the log-odds."""
-    return _fit_and_score(spark, data_dir, STANDARD_LOGISTIC, MARGIN)
+    return _fit_and_score(learning_rows(spark, data_dir, column_choice), STANDARD_LOGISTIC, MARGIN)
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_boosted_trees(spark: SparkSession, data_dir: str, column_choice: str | None = None) -> DataFrame:
     """Score the training and holdout payments with 20 boosted trees; ``margin`` is their weighted sum."""
-    return _fit_and_score(spark, data_dir, STANDARD_BOOSTED, MARGIN)
+    return _fit_and_score(learning_rows(spark, data_dir, column_choice), STANDARD_BOOSTED, MARGIN)
 
 
 def reduced_tree_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
