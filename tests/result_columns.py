@@ -9,6 +9,9 @@ def _listed(fields) -> str:
 
 _NARROW_FIELDS = [field for field in TRANSACTION_SCHEMA if field.name not in PROVIDER_FEATURES]
 
+# These pass on the columns of their input, and so return fewer for a narrower table.
+PASSING_ON = ("csv_round_trip", "join_identity", "project_columns")
+
 RESULT_COLUMNS = {
     "ingest_transaction_csv": "transactionid bigint, isfraud int, transactiondt bigint, transactionamt double, "
     "productcd string, card4 string, filled_fields int",
@@ -48,6 +51,8 @@ RESULT_COLUMNS = {
     "approx_cardinality": "column_name string, value_count bigint, approx_distinct bigint",
     "approx_feature_bins": "column_name string, cut_no int, cut_value double",
     "feature_roc_auc": "column_name string, distinct_values bigint, roc_auc double",
+    "filter_positive": "transactionid bigint, isfraud int, transactiondt bigint, transactionamt double, "
+    "productcd string, card1 bigint, card4 string, devicetype string, deviceinfo string",
     "class_balance": "isfraud int, count bigint, share double",
     "fraud_by_product": "productcd string, count_fraud bigint, count bigint",
     "fraud_by_card_company": "card4 string, count_fraud bigint, count bigint",
