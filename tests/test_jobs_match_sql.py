@@ -24,7 +24,7 @@ from paysieve.plans import (
 )
 from paysieve.sources.inputs import read_input
 from paysieve.sources.outputs import read_table
-from tests.support import JobRuns, assert_matches_sql, scale_dir
+from tests.support import JobRuns, assert_matches_sql, assert_rows, merged_table, scale_dir
 
 STATED_JOBS = {
     ingest.ingest_transaction_csv: ingest_sql.VALID_TRANSACTIONS,
@@ -172,3 +172,18 @@ def test_report_from_csv_summarises_every_merged_column(spark, awkward):
 @pytest.mark.parametrize("job", JOBS_ON_NOTHING)
 def test_on_empty_tables(empty, job):
     assert_matches_sql(empty.result(job), empty.data_dir, STATED_JOBS[job])
+
+
+def test_pruning_keeps_every_merged_row(spark, awkward):
+    outcomes = awkward.result(cleaning.prune_sparse_columns).to_pandas().query("kept").sort_values("new_column_no")
+    pruned = read_table(spark, f"{awkward.folder(cleaning.prune_sparse_columns)}/pruned")
+    assert (pruned.count(), pruned.columns) == (len(merged_table(awkward.data_dir)), list(outcomes.column_name))
+
+
+def test_merging_csv_files_reports_the_shapes(spark, awkward):
+    merged_rows = awkward.result(ingest.load_and_merge_csv).num_rows
+    audit = awkward.result(ingest.csv_malformed_audit).to_pandas().groupby("table_name").sum()
+    identities, transactions = (audit.kept + audit.bad_number).sort_index()
+    shapes = read_table(spark, f"{awkward.folder(ingest.load_and_merge_csv)}/shapes")
+    expected = [("transaction", transactions, 394), ("identity", identities, 41), ("merged", merged_rows, 434)]
+    assert_rows(shapes, expected)
