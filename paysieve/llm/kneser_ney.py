@@ -23,7 +23,8 @@ from paysieve.llm.blocks import Block, Layout, WordBlocks, word_blocks
 from paysieve.llm.shards import Arrays, Reply, summary_of
 
 ORDER = 2
-LAYOUT = Layout(passes=4)
+# Most of the scratch space goes to the distinct words of each block, of which larger blocks have fewer per word.
+LAYOUT = Layout(block_words=3_000_000, passes=4)
 
 # The block column that marks the documents which the model is counted over.
 COUNTED = "counted"
