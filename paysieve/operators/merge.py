@@ -26,17 +26,21 @@ def count_copies(rows: DataFrame, key: str, repeats_are_copies: bool = True) ->
     Where rows with the same key are known to be equal, grouping is by the key alone. That leaves the result
     partitioned for a join on the key.
     """
-    others = [quoted(name) for name in rows.columns if name != key]
+    counted, unpacking = _count_packed(rows, key, repeats_are_copies, "_row")
+    return counted.selectExpr(quoted(key), *unpacking, COPIES)
+
+
+def _count_packed(rows: DataFrame, key: str, repeats_are_copies: bool, name: str) -> tuple[DataFrame, list[str]]:
+    """``count_copies`` with wide rows still packed in the struct ``name``, and the SQL that unpacks them."""
+    others = [quoted(column) for column in rows.columns if column != key]
     count = F.count("*").alias(COPIES)
     few_numbers = len(numeric_columns(rows.drop(key).schema)) == len(others) <= MAX_HASHED_COLUMNS
     if not others or (repeats_are_copies and few_numbers):
-        return rows.groupBy(key).agg(*(F.expr(f"any_value({name}) AS {name}") for name in others), count)
-    packed = rows.selectExpr(quoted(key), f"struct({', '.join(others)}) AS _row")
+        return rows.groupBy(key).agg(*(F.expr(f"any_value({other}) AS {other}") for other in others), count), others
+    packed = rows.selectExpr(quoted(key), f"struct({', '.join(others)}) AS {name}")
     if repeats_are_copies:
-        counted = packed.groupBy(key).agg(F.any_value("_row").alias("_row"), count)
-    else:
-        counted = packed.groupBy(key, "_row").agg(count)
-    return counted.select(key, "_row.*", COPIES)
+        return packed.groupBy(key).agg(F.any_value(name).alias(name), count), [f"{name}.*"]
+    return packed.groupBy(key, name).agg(count), [f"{name}.*"]
 
 
 class Payments:
@@ -98,7 +102,8 @@ class Payments:
 
     def rows(self) -> DataFrame:
         """One row per joined pair. Those of a hot key are spread over many tasks."""
-        return expand_copies(self.counted())
+        joined, unpacking = self._join_packed(*self._sides(), "inner")
+        return expand_copies(joined).selectExpr(*unpacking)
 
     def summarised(
         self, summary_sql: Callable[[list[StructField]], str], keep: Iterable[str] = (), how: str = "inner"
@@ -129,8 +134,14 @@ class Payments:
         ]
 
     def _join_counted(self, transactions: DataFrame, identities: DataFrame, how: str) -> DataFrame:
-        left, right = (count_copies(side, self.key, self.repeats_are_copies) for side in (transactions, identities))
+        joined, unpacking = self._join_packed(transactions, identities, how)
+        return joined.selectExpr(*unpacking, COPIES)
+
+    def _join_packed(self, transactions: DataFrame, identities: DataFrame, how: str) -> tuple[DataFrame, list[str]]:
+        """The counted join and the SQL that unpacks it. A step on packed rows spares code for hundreds of columns."""
+        left, left_columns = _count_packed(transactions, self.key, self.repeats_are_copies, "_transaction")
+        right, right_columns = _count_packed(identities, self.key, self.repeats_are_copies, "_identity")
         # Both tables grow with the data, and their file sizes understate them manyfold, so neither may be broadcast.
         joined = left.join(right.withColumnRenamed(COPIES, "_identity_copies").hint("merge"), self.key, how)
         pairs = F.col(COPIES) * F.coalesce("_identity_copies", F.lit(1))
-        return joined.withColumn(COPIES, pairs).drop("_identity_copies")
+        return joined.withColumn(COPIES, pairs), [quoted(self.key), *left_columns, *right_columns]
