@@ -22,8 +22,8 @@ from paysieve.llm.license_notices import FUNCTION_WORDS, NOTICES, UNKNOWN
 from paysieve.sources.inputs import small_table
 from paysieve.sources.workspace import checkpointed
 
-# In extracted text each line is a paragraph. For hard-wrapped text, pass a pattern for blank lines.
-PARAGRAPH_BREAK = "\n"
+# A line ends its paragraph, unless it was wrapped in mid-sentence: after a small letter or a comma.
+PARAGRAPH_BREAK = r"\n(?<![a-z,]\r?\n)"
 # A prediction is confirmed if the paragraph holds this share of the n-grams of one of the family's templates.
 MIN_TEMPLATE_SHARE = 0.6
 

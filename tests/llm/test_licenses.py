@@ -1,8 +1,12 @@
 """The licence scan, on wordings that it was not trained on. All notices here are made up for the tests."""
 
+import textwrap
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
+from paysieve.llm.license_notices import NOTICES
 from paysieve.llm.licenses import LicenseClassifier, find_notices, scan_licenses
 from paysieve.sources.inputs import read_input
 from tests.llm.corpora import documents, identified, odd_rows, supplied_rows
@@ -65,6 +69,16 @@ def test_odd_rows_several_notices_and_wrapped_paragraphs(spark, classifier):
     assert_rows(find_notices(wrapped, classifier, r"\n\s*\n").select("paragraph_no", "family"), [(1, "Apache")])
 
 
+def test_a_notice_that_is_wrapped_in_a_comment_is_one_paragraph(spark, classifier):
+    cases = list(product(["MIT", "BSD", "GPL", "LGPL", "AGPL"], [50, 72], ["\n * ", "\r\n# "]))
+    headers = [
+        line_break.join(["Tools for widgets", "", *textwrap.wrap(max(NOTICES[family], key=len), width), "", "code"])
+        for family, width, line_break in cases
+    ]
+    found = scan_licenses(documents(spark, list(enumerate(headers))), classifier).select("doc_id", "families")
+    assert_rows(found, [(n, [family]) for n, (family, *_) in enumerate(cases)])
+
+
 def test_supplied_documents_are_scanned_without_python(spark, classifier):
     signs = {"MIT L": "MIT", "Apache": "Apache", "GNU G": "GPL", "BY-NC": "CC-BY-NC", "rights res": "proprietary"}
     rows = supplied_rows("sf0.01")
