@@ -69,8 +69,8 @@ class QualityClassifier:
         """Learn the 0/1 column ``label`` of ``labels`` from the texts that have the same ``doc_id``.
 
         In each epoch several trainers go through their own rows, and their states are averaged. Rows are dealt and
-        ordered by hash, so the model does not depend on partitioning or retries. Repeated rows count once, null labels
-        are ignored and conflicting ones are averaged. Without any labelled document, every score is 0.5.
+        ordered by hash, so the model does not depend on partitioning or retries. An id counts once, with its text that
+        sorts last. Null labels are ignored and conflicting ones are averaged. Without any label, every score is 0.5.
         """
         known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
         known = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
@@ -79,7 +79,8 @@ class QualityClassifier:
         trainers = max(1, min(MAX_TRAINERS, sample.count() // MIN_ROWS_PER_TRAINER))
         examples = checkpointed(
             texts.join(F.broadcast(sample), "doc_id")
-            .distinct()
+            .groupBy("doc_id", "label")
+            .agg(F.max("text").alias("text"))
             .repartitionById(trainers, F.pmod(order, F.lit(trainers)).cast("int"))
             .sortWithinPartitions(order, "text")
         )

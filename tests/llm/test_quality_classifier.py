@@ -76,3 +76,11 @@ def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark, labelled_texts(4))
     model = QualityClassifier.fit(docs, read_input(spark, scale_dir("sf0.001"), "labels").limit(0))
     assert_rows(model.keep_good(docs).select(model.score()), [(0.5,)] * 4)
+
+
+def test_many_texts_under_one_id_do_not_enlarge_the_sample(spark):
+    rows, labels = labelled_texts(10), frame(spark, LABELS, [(n, n % 2) for n in range(10)])
+    crowded = [*rows, (3, None), *((3, f"another text {n}") for n in range(200))]
+    settings = Training(max_rows=10, epochs=1)
+    models = (QualityClassifier.fit(documents(spark, each), labels, training=settings) for each in (rows, crowded))
+    np.testing.assert_array_equal(*(model.weights for model in models))
