@@ -94,10 +94,24 @@ def fit_quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of the documents, each with a checksum in place of its ids."""
+    pieces = _pieces(docs, tokenizer_dir)
+    return packing.pack_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
+
+
+def training_sequences(plan: DataFrame, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Carry out a ``packing_plan`` of the documents: one row per sequence, with its ids, padded with the end id.
+
+    The job fails if a planned piece is not among the documents, as after a change to their texts or to the tokenizer.
+    """
+    keys = ["doc_id", "start", "ids_crc32"]
+    filled = plan.join(_pieces(docs, tokenizer_dir).select(*keys, "ids").dropDuplicates(keys), keys, "left")
+    missing = F.raise_error(F.format_string("Document %d no longer holds its planned piece.", "doc_id"))
+    return packing.assemble_sequences(filled.withColumn("ids", F.coalesce("ids", missing)), PACKING_END_ID)
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     encoder = TokenEncoder.from_file(tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), PACKING_END_ID)
-    pieces = packing.cut_pieces(docs, encoder)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return packing.cut_pieces(docs, encoder).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

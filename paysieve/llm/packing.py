@@ -49,12 +49,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``start`` and ``length``.
 
     The pieces of a sequence follow each other from offset 0 without a gap. Sequence ids are unique but not
-    consecutive. Ties go by ``doc_id`` and ``start``, so the result does not depend on partitioning or retries.
+    consecutive. Ties go by ``doc_id`` and ``start``, so for distinct ids the result does not depend on partitioning.
+    An id with more rows than a group holds is spread over all groups.
     """
-    pieces = landed(pieces.drop("sequence_id", "offset"))
-    groups = max(1, math.ceil(pieces.count() / group_pieces))
-    # A group is known by the first of its sequence ids.
-    grouped = pieces.withColumn("sequence_id", F.shiftleft(F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)), 32))
+    grouped = _dealt(pieces.drop("sequence_id", "offset"), group_pieces)
     schema = StructType(list(grouped.schema)).add("offset", "long")
     return map_groups(grouped, "sequence_id", partial(_pack_group, capacity), schema)
 
@@ -130,6 +128,17 @@ def _cut(encoder: TokenEncoder, capacity: int, batch: pa.RecordBatch) -> Columns
     return batch["doc_id"].take(rows), starts, np.diff(edges), doc_tokens[rows], content
 
 
+def _dealt(pieces: DataFrame, group_pieces: int) -> DataFrame:
+    """Deal the pieces into groups, each of which is known by its first ``sequence_id``."""
+    key, place = F.xxhash64("doc_id", "start").alias("key"), F.monotonically_increasing_id().alias("place")
+    # Only its place tells a piece from its copies. Storing the places fixes them for any retried task.
+    stored = landed(pieces.select(F.struct("*").alias("piece"), key, place))
+    crowded = landed(stored.groupBy("key").count().where(F.col("count") > group_pieces))
+    lot = F.when(F.col("count").isNull(), F.col("key")).otherwise(F.xxhash64("place"))
+    group = F.pmod(lot, F.lit(max(1, math.ceil(stored.count() / group_pieces))))
+    return stored.join(crowded, "key", "left").select("piece.*", F.shiftleft(group, 32).alias("sequence_id"))
+
+
 def _pack_group(capacity: int, pieces: pa.Table) -> Columns:
     pieces = pieces.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
     lengths = pieces["length"].to_numpy()

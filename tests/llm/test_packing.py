@@ -2,10 +2,11 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
 from paysieve.llm import jobs
@@ -81,6 +82,26 @@ def test_ties_do_not_depend_on_the_order_of_the_pieces(spark):
     assert_rows(first, second.collect())
 
 
+def test_an_id_on_a_third_of_the_rows_does_not_swell_one_group(spark):
+    rows = [(n if n % 3 else 0, 0, 1 + n % 3) for n in range(3000)]
+    pieces = pack_pieces(frame(spark, "doc_id long, start long, length long", rows), 8, group_pieces=100).collect()
+    assert_rows([piece[:3] for piece in pieces], rows)
+    assert max(loads_of(pieces).values()) == 8
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 150
+
+
+def test_a_plan_is_filled_with_its_own_ids_and_no_others(spark):
+    rows = odd_rows(long_words=3000)
+    plan = jobs.packing_plan(documents(spark, rows))
+    ids = dict(jobs.training_sequences(plan, documents(spark, rows)).select("sequence_id", "ids").collect())
+    pieces = plan.collect()
+    stored = [(*row[:3], row.doc_tokens, ids[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in pieces]
+    assert_rows(stored, expected_pieces(rows, 1024))
+    edited = [(doc_id, "edited" if doc_id == 2000 else text) for doc_id, text in rows]
+    with pytest.raises(SparkRuntimeException, match="Document 2000 no longer holds"):
+        jobs.training_sequences(plan, documents(spark, edited)).collect()
+
+
 def test_supplied_documents_need_little_padding(spark):
     pieces = jobs.packed_sequences(spark, scale_dir("sf0.01")).collect()
     expected = expected_pieces(supplied_rows("sf0.01"), 1024)
