@@ -69,9 +69,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def write_sequences(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Fill the sequences that a finished run has laid out with their token ids, and store them as ``sequences``."""
+    docs, plan = (read_table(spark, f"{output_dir}/{name}") for name, _ in STAGES[-2:])
+    return write_table(jobs.training_sequences(plan, docs), f"{output_dir}/sequences")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables")
     parser.add_argument("output")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables, arguments.output).show()
+    session = build_session()
+    run(session, arguments.tables, arguments.output)
+    write_sequences(session, arguments.output).show()
