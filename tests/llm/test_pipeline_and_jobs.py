@@ -79,4 +79,7 @@ def test_each_stage_takes_effect_and_a_finished_run_resumes(spark, tmp_path):
     assert_rows(before.where("doc_id = 64").select("text", "n_chars"), [(ending, len(ending))])
     assert_rows(before.where("doc_id BETWEEN 0 AND 39").select("doc_id", "text"), clean)
     assert_rows(before.select("doc_id"), {(piece.doc_id,) for piece in pieces})
+    sequences = corpus_pipeline.write_sequences(spark, str(tmp_path / "out"))
+    placed = sequences.selectExpr("sequence_id", "inline(arrays_zip(doc_ids, offsets))")
+    assert_rows(placed, [(piece.sequence_id, piece.doc_id, piece.offset) for piece in pieces])
     assert_rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path / "none", []), str(tmp_path / "out")), pieces)
