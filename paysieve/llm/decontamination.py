@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.llm.arrays import odd_constants, rows_at
-from paysieve.llm.batches import Columns, id_and_text, identified, map_partitions, text_batches, text_or_empty
+from paysieve.llm.batches import Columns, id_and_text, map_partitions, text_batches, text_or_empty
+from paysieve.llm.whole_rows import join_findings, keyed
 from paysieve.llm.words import Spans, split_plain_words
 from paysieve.operators.skew import spread_join
 from paysieve.sources.workspace import landed
@@ -121,19 +122,15 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = Se
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
     """For every row: ``doc_id``, whether it is ``contaminated``, and with how many items, ``n_items``."""
     found = find_overlaps(docs, benchmark, family).groupBy("doc_id").count()
-    return (
-        id_and_text(docs)
-        .join(found, "doc_id", "left")
-        .selectExpr("doc_id", "count IS NOT NULL AS contaminated", "coalesce(count, 0) AS n_items")
-    )
+    joined = join_findings(id_and_text(docs).select("doc_id"), found, ["doc_id"], "left")
+    return joined.selectExpr("doc_id", "count IS NOT NULL AS contaminated", "coalesce(count, 0) AS n_items")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
-    """The documents that overlap no benchmark item, with all their columns."""
+    """The documents that overlap no benchmark item, with all their columns. Rows with the same id go together."""
     # Once it is stored, Spark knows the size of this table, and broadcasts it if that is small.
     found = landed(find_overlaps(docs, benchmark, family).select("doc_id").distinct())
-    docs = identified(docs)
-    return docs.join(found, docs["doc_id"] == found["doc_id"], "left_anti")
+    return join_findings(keyed(docs), found, ["doc_id"], "left_anti").select("document.*")
 
 
 def _lowest_bit(bits: Column) -> Column:

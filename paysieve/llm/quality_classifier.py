@@ -75,7 +75,7 @@ class QualityClassifier:
         known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
         known = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
         texts, order = id_and_text(docs), F.xxhash64("doc_id")
-        sample = _first_by_hash(known.join(texts, "doc_id", "left_semi"), order, training.max_rows)
+        sample = _first_by_hash(known.join(texts.select("doc_id").distinct(), "doc_id"), order, training.max_rows)
         trainers = max(1, min(MAX_TRAINERS, sample.count() // MIN_ROWS_PER_TRAINER))
         examples = checkpointed(
             texts.join(F.broadcast(sample), "doc_id")

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import quoted
 from paysieve.llm.arrays import Groups, offsets_of, row_sums, rows_at, run_offsets, window_hashes, window_starts
-from paysieve.llm.batches import Columns, id_and_text, identified, supply_executors, text_or_empty, text_slices
+from paysieve.llm.batches import Columns, id_and_text, supply_executors, text_slices
 from paysieve.llm.blocks import Block, Layout, word_blocks
 from paysieve.llm.recompression import window_anchors
 from paysieve.llm.shards import Arrays, Reply
+from paysieve.llm.whole_rows import TEXT_KEY, join_findings, keyed, text_hash
 from paysieve.llm.words import Spans, as_strings, split_words, within
 
 WINDOW = 50
@@ -38,8 +39,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, layout: Layout = LAYOU
     text shorter than the window has none. There is one row per distinct affected document: ``doc_id``, ``text_hash``
     (which tells apart different texts under one id) and ``spans``, the ranges of word positions, each end excluded.
     """
-    rows = id_and_text(docs, F.xxhash64(text_or_empty()).alias("text_hash"))
-    with word_blocks(rows, layout, partial(_anchor_runs, window)) as blocks:
+    with word_blocks(id_and_text(docs, text_hash()), layout, partial(_anchor_runs, window)) as blocks:
         shared = blocks.exchange(partial(_anchor_documents, window), _in_several_documents)
         earliest = blocks.exchange(partial(_window_documents, window), _first_document, [shared])
         schema = f"doc_id long, text_hash long, spans array<{_SPAN}>"
@@ -52,13 +52,10 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, layout: Layout = LAYOUT)
     A removed word takes the white space after it along; the rest of the text is unchanged, and null stays null.
     """
     supply_executors(docs.sparkSession)
-    rows = identified(docs).select(
-        F.struct("*").alias("document"), F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()).alias("text_hash")
-    )
     # A partition of spans is far smaller than its texts, which a hash join lets stream past without sorting them.
     spans = repeated_spans(docs, window, layout).hint("shuffle_hash")
     cut = F.arrow_udf(_cut_all, _CUT)(F.col("document.text").cast("string"), "spans")
-    joined = rows.join(spans, ["doc_id", "text_hash"], "left")
+    joined = join_findings(keyed(docs), spans, TEXT_KEY, "left")
     return joined.select("document", cut.alias("cut")).select("document", "cut.*")
 
 
