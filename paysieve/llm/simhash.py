@@ -25,8 +25,9 @@ from xxhash import xxh64_intdigest
 
 from paysieve.functions.columns import literal_array
 from paysieve.llm.arrays import offsets_of, ranges, row_chunks, rows_of
-from paysieve.llm.batches import Columns, id_and_text, identified, map_partitions, map_texts
+from paysieve.llm.batches import Columns, id_and_text, map_partitions, map_texts
 from paysieve.llm.components import LINKS, Links, connected_components, contract
+from paysieve.llm.whole_rows import TEXT_KEY, keyed, text_hash, without_copies
 from paysieve.llm.words import single_spaced, split_words
 from paysieve.operators.skew import SALT, salted, spread_join
 from paysieve.sources.workspace import landed
@@ -67,12 +68,8 @@ def near_duplicate_groups(
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_side: int = TILE_SIDE) -> DataFrame:
     """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``. Equal ones are searched once."""
-    nodes = landed(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("doc_id")))
-    tiles = _tiles(_visits(nodes, max_distance), tile_side)
-    links = map_partitions(tiles, lambda batches: contract(_compare(max_distance, batches)), LINKS)
-    rooted = nodes.join(connected_components(links), "node", "left")
-    rooted = landed(rooted.select("node", "doc_id", F.coalesce("parent", "node").alias("root")))
-    firsts = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    rooted = landed(_rooted(prints, F.col("doc_id"), max_distance, tile_side))
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     labels = spread_join(rooted, firsts, "root", ["node"]).select(F.col("node").alias("fingerprint"), "component_id")
     return spread_join(prints, labels, "fingerprint", ["doc_id"]).select("doc_id", "fingerprint", "component_id")
 
@@ -80,16 +77,17 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the least ``doc_id`` of each group, with all its columns.
+    """Exactly one row of each group, that with the least ``doc_id``, with all its columns.
 
-    Of several rows with that id, the one whose text sorts first stays.
+    Different texts under one id are judged each on its own. If they share a group, the lower hash of the text decides,
+    and between equal texts the other columns do.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = identified(docs).select("doc_id", F.struct("*").alias("document"))
-    kept = rows.join(firsts.hint("shuffle_hash"), "doc_id", "left_semi")
-    copy_number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("document.text").asc_nulls_last()))
-    return kept.withColumn("copy", copy_number).where(F.col("copy") == 1).select("document.*")
+    schema = "doc_id long, text_hash long, fingerprint long"
+    prints = map_texts(id_and_text(docs, text_hash()), partial(_fingerprints, shingle_words), schema)
+    rooted = _rooted(prints, F.struct(*TEXT_KEY), max_distance, TILE_SIDE)
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    kept = without_copies(keyed(docs)).join(firsts.hint("shuffle_hash"), list(TEXT_KEY), "left_semi")
+    return kept.select("document.*")
 
 
 def anchor_steps(radius: int) -> list[list[int]]:
@@ -117,7 +115,16 @@ def _fingerprints(shingle_words: int, batch: pa.RecordBatch) -> Columns:
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
     bits = np.packbits(2 * np.hstack(votes) > n_shingles[:, None], axis=1, bitorder="little")
-    return batch["doc_id"], bits.view("<i8").ravel()
+    return *batch.drop_columns("text").columns, bits.view("<i8").ravel()
+
+
+def _rooted(prints: DataFrame, name: Column, max_distance: int, tile_side: int) -> DataFrame:
+    """Each distinct fingerprint as ``node``, the least ``name`` of its rows as ``first``, and its group's ``root``."""
+    nodes = landed(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(name).alias("first")))
+    tiles = _tiles(_visits(nodes, max_distance), tile_side)
+    links = map_partitions(tiles, lambda batches: contract(_compare(max_distance, batches)), LINKS)
+    linked = nodes.join(connected_components(links), "node", "left")
+    return linked.select("node", "first", F.coalesce("parent", "node").alias("root"))
 
 
 def _syndrome(half: Column) -> Column:

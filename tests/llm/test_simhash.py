@@ -71,7 +71,15 @@ def test_odd_rows(spark):
     assert spark.range(1).select(F.xxhash64(F.lit("one"))).first()[0] == signed(fingerprint("ONE"))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id"), {(component,) for *_, component in expected})
+    by_id = sorted(identified(rows), key=lambda row: row[0])
+    groups = by_all_pairs([(place, fingerprint(text)) for place, (_, text) in enumerate(by_id)])
+    assert_rows(kept.select("doc_id", "text"), [by_id[place] for place, _, first in groups if place == first])
+
+
+def test_texts_under_one_id_are_judged_each_on_its_own(spark):
+    copied, unique, other = "a text that comes twice", "this one is like no other", "yet more words in a row"
+    docs = documents(spark, [(1, copied), (2, copied), (2, unique), (2, other), *[(2, other)] * 20])
+    assert_rows(drop_near_duplicates(docs).select("doc_id", "text"), [(1, copied), (2, unique), (2, other)])
 
 
 def test_supplied_documents(spark):
