@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from paysieve.llm import jobs
+from paysieve.llm import components, jobs, simhash
 from paysieve.llm.components import connected_components
 from paysieve.llm.simhash import anchor_steps, drop_near_duplicates, group_fingerprints, near_duplicate_groups
+from paysieve.sources.workspace import landed
 from tests.llm.corpora import documents, identified, odd_rows, supplied_rows
 from tests.support import assert_rows, frame, scale_dir
 
@@ -86,3 +87,22 @@ def test_supplied_documents(spark):
     expected = by_all_pairs([(n, fingerprint(text)) for n, text in supplied_rows("sf0.01")])
     found = jobs.near_duplicates(spark, scale_dir("sf0.01"))
     assert_rows(found, [(n, f"{bits:016x}", component) for n, bits, component in expected])
+
+
+@pytest.fixture
+def stored_tables(monkeypatch, configure):
+    """The tables that the search stores on its way, in a session that broadcasts whatever looks small."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    tables = []
+    for module in (components, simhash):
+        monkeypatch.setattr(module, "landed", lambda rows: tables.append(rows) or landed(rows))
+    return tables
+
+
+def broadcasts(table):
+    return "BroadcastExchange" in table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dropping_near_copies_sends_no_table_through_the_driver(spark, stored_tables):
+    kept = drop_near_duplicates(documents(spark, [(1, "one text"), (2, "one text"), (3, "another")]))
+    assert not any(map(broadcasts, [*stored_tables, kept]))
