@@ -106,3 +106,8 @@ def broadcasts(table):
 def test_dropping_near_copies_sends_no_table_through_the_driver(spark, stored_tables):
     kept = drop_near_duplicates(documents(spark, [(1, "one text"), (2, "one text"), (3, "another")]))
     assert not any(map(broadcasts, [*stored_tables, kept]))
+
+
+def test_labelling_groups_sends_no_table_through_the_driver(spark, stored_tables):
+    groups = near_duplicate_groups(documents(spark, [(1, "one text"), (2, "one text"), (3, "another")]))
+    assert not any(map(broadcasts, [*stored_tables, groups]))
