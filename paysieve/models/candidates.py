@@ -28,7 +28,7 @@ FITTED_CLASSES = {
 }
 
 # A split that changes nothing can still show a gain in the last bits of a double.
-_SMALLEST_REAL_GAIN = 1e-15
+SMALLEST_REAL_GAIN = 1e-15
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Candidate:
             return LogisticRegression(regParam=self.reg_param, elasticNetParam=self.elastic_net, maxIter=self.max_iter)
         if self.model_family == TREE:
             return DecisionTreeClassifier(
-                maxDepth=self.max_depth, maxBins=self.max_bins, minInfoGain=_SMALLEST_REAL_GAIN, seed=SEED
+                maxDepth=self.max_depth, maxBins=self.max_bins, minInfoGain=SMALLEST_REAL_GAIN, seed=SEED
             )
         if self.model_family == BOOSTED:
             return GBTClassifier(maxDepth=self.max_depth, maxBins=self.max_bins, maxIter=self.max_iter, seed=SEED)

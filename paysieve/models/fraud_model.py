@@ -32,6 +32,15 @@ def set_output_columns(stage: ProbabilisticClassifier | ProbabilisticClassificat
     stage.setProbabilityCol(_VECTORS[PROBABILITY]).setRawPredictionCol(_VECTORS[MARGIN]).setPredictionCol("")
 
 
+def as_fitted_by(
+    estimator: ProbabilisticClassifier, model: ProbabilisticClassificationModel
+) -> ProbabilisticClassificationModel:
+    """Give a model that was put together from its parts the parameters of ``estimator``, and its output columns."""
+    set_output_columns(estimator)
+    estimator._copyValues(model._resetUid(estimator.uid))._transfer_params_to_java()
+    return model
+
+
 def apply_classifier(classifier: ProbabilisticClassificationModel | None, matrix: DataFrame) -> DataFrame:
     """Add the ``probability`` and ``margin`` of fraud. Without a classifier, the probability is 0."""
     if classifier is None:

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import union_all
 from paysieve.functions.copies import copies_column, count_rows
 from paysieve.layout import PROBABILITY
+from paysieve.models.boosting import fit_boosted
 from paysieve.models.candidates import BOOSTED, Candidate
 from paysieve.models.fraud_model import MARGIN, apply_classifier, set_output_columns
-from paysieve.models.training import TARGET, TrainingSet, fit_classifier, in_full_tasks
+from paysieve.models.training import TARGET, TrainingSet, fit_classifier, in_full_tasks, suits_blocks
 from paysieve.operators import splits
 from paysieve.operators.curves import curve_areas
 from paysieve.operators.splits import FOLD, FOLDS
@@ -171,7 +172,10 @@ class FoldFits:
 def fit_folds(
     training: TrainingSet, grid: Sequence[Candidate], folds: int = FOLDS, parallel_fits: int | None = None
 ) -> FoldFits:
-    """Fit every candidate without each fold in turn. All candidates share the folds and the cached matrix."""
+    """Fit every candidate without each fold in turn. All candidates share the folds and the cached matrix.
+
+    On a large matrix, the fits of a family that needs many passes also share those passes.
+    """
     parallel_fits = parallel_fits or _fits_to_fill_the_cluster(training.matrix)
     matrix = training.matrix.withColumn(FOLD, splits.fold(training.key, folds))
     fold_rows, rows_left = [0] * folds, [training.row_count] * folds
@@ -188,7 +192,13 @@ def fit_folds(
     # Deep trees take longest, so they start first.
     deepest_first = sorted(dict.fromkeys(fitted_as.values()), key=lambda candidate: -(candidate.max_depth or 0))
     tasks = [(candidate, fold) for candidate in deepest_first for fold in range(folds)]
-    fits = dict(zip(tasks, side_by_side(matrix.sparkSession, fit, tasks, parallel_fits)))
+    fits = {}
+    if suits_blocks(matrix, training.row_count):
+        possible = [(candidate, fold) for candidate, fold in tasks if rows_left[fold]]
+        if wanted := [task for task in possible if task[0].model_family == BOOSTED]:
+            fits |= zip(wanted, fit_boosted(matrix, training.row_count, wanted, dict(enumerate(others))))
+    tasks = [task for task in tasks if task not in fits]
+    fits |= zip(tasks, side_by_side(matrix.sparkSession, fit, tasks, parallel_fits))
 
     def classifier(candidate: Candidate, fold: int) -> ProbabilisticClassificationModel | None:
         fitted = fits[fitted_as[candidate], fold]

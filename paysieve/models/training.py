@@ -15,21 +15,28 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import quoted
 from paysieve.functions.copies import COPIES, copies_column
 from paysieve.layout import KEY, LABEL
-from paysieve.models.candidates import Candidate
+from paysieve.models.blocks import NO_FOLD, TARGET, matrix_width, slots_of_kind
+from paysieve.models.boosting import fit_boosted
+from paysieve.models.candidates import BOOSTED, Candidate
 from paysieve.models.fraud_model import FraudModel, set_output_columns
 from paysieve.operators.encoding import FEATURES, FeatureEncoder, nominal_metadata
 from paysieve.operators.selection import Features
 from paysieve.session import shuffle_partitions
 from paysieve.sources.workspace import landed
 
-TARGET = "label"
-
 # A fit makes dozens of passes. Below this many rows, starting a task costs more than its share of a pass.
 MIN_ROWS_PER_TASK = 4000
 
 # Gradients are summed in a tree that is deep enough for no step to merge more than about this many.
 GRADIENTS_PER_MERGE = 100
 
+# Passes over blocks cost more to start than those of Spark ML, and far less per row. They pay from this many rows on.
+MIN_ROWS_FOR_BLOCKS = 50_000
+# A single fit bears the cost of starting a pass alone, and so needs this many times the rows.
+SINGLE_FIT_FACTOR = 10
+# Blocks store every slot. Wider vectors are mostly zeros, and are left to Spark ML.
+MAX_SLOTS_FOR_BLOCKS = 4096
+
 log = logging.getLogger(__name__)
 
 
@@ -88,6 +95,20 @@ def fit_classifier(
     return estimator.fit(matrix)
 
 
+def suits_blocks(matrix: DataFrame, row_count: int) -> bool:
+    """Whether passes over blocks are the quicker way to the same models. They take numbers and one-hot slots."""
+    if row_count < MIN_ROWS_FOR_BLOCKS or slots_of_kind(matrix, "nominal"):
+        return False
+    return 0 < matrix_width(matrix) <= MAX_SLOTS_FOR_BLOCKS
+
+
+def fit_candidate(candidate: Candidate, matrix: DataFrame, row_count: int) -> ProbabilisticClassificationModel:
+    """Fit one candidate to a design matrix that has ``row_count`` rows, at least one."""
+    if candidate.model_family == BOOSTED and suits_blocks(matrix, row_count // SINGLE_FIT_FACTOR):
+        return fit_boosted(matrix, row_count, [(candidate, NO_FOLD)], {NO_FOLD: matrix})[0]
+    return fit_classifier(candidate.estimator(), matrix, row_count)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """A cached design matrix with the encoder that made it."""
@@ -102,7 +123,7 @@ class TrainingSet:
         if not self.row_count:
             log.warning("There are no rows to train on; the model will give every payment probability 0.")
             return FraudModel(self.encoder, candidate, None)
-        return FraudModel(self.encoder, candidate, fit_classifier(candidate.estimator(), self.matrix, self.row_count))
+        return FraudModel(self.encoder, candidate, fit_candidate(candidate, self.matrix, self.row_count))
 
 
 @contextmanager

@@ -1,8 +1,13 @@
+import random
+
 import pytest
 
+from paysieve.models.training import training_set
 from paysieve.operators import running
+from paysieve.operators.selection import select_features
 from paysieve.session import build_session
 from tests.awkward_tables import awkward_tables, write_tables
+from tests.support import frame
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +55,19 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     tables = {name: table.slice(0, 0) for name, table in awkward_tables().items()}
     return write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture(scope="module")
+def random_payments(spark):
+    """Made-up payments, ready for fitting: some with copies, and enough for several tasks and for sampled bins."""
+    chance, payments = random.Random(2), []
+    for key in range(16_000):
+        fraud = int(chance.random() < 0.3)
+        amount, visits = chance.gauss(fraud, 1), chance.choice([0, 0, 1, 2 + fraud, 3, 300])
+        age = chance.choice([0.0, amount + chance.gauss(fraud, 2)])
+        shop = chance.choice("abcde" + "ab" * fraud)
+        payments.append((key, fraud, amount, visits, age, 0.1, shop, chance.choice([1, 1, 1, 4])))
+    columns = "amount double, visits int, age double, fee double, shop string"
+    rows = frame(spark, f"transactionid long, isfraud int, {columns}, _copies long", payments)
+    with training_set(rows, select_features(rows.schema)) as training:
+        yield training
