@@ -18,8 +18,9 @@ from paysieve.functions.columns import union_all
 from paysieve.functions.copies import copies_column, count_rows
 from paysieve.layout import PROBABILITY
 from paysieve.models.boosting import fit_boosted
-from paysieve.models.candidates import BOOSTED, Candidate
+from paysieve.models.candidates import BOOSTED, LOGISTIC, Candidate
 from paysieve.models.fraud_model import MARGIN, apply_classifier, set_output_columns
+from paysieve.models.regressions import fit_regressions
 from paysieve.models.training import TARGET, TrainingSet, fit_classifier, in_full_tasks, suits_blocks
 from paysieve.operators import splits
 from paysieve.operators.curves import curve_areas
@@ -197,6 +198,8 @@ def fit_folds(
         possible = [(candidate, fold) for candidate, fold in tasks if rows_left[fold]]
         if wanted := [task for task in possible if task[0].model_family == BOOSTED]:
             fits |= zip(wanted, fit_boosted(matrix, training.row_count, wanted, dict(enumerate(others))))
+        if wanted := [task for task in possible if task[0].model_family == LOGISTIC]:
+            fits |= fit_regressions(matrix, training.row_count, wanted)
     tasks = [task for task in tasks if task not in fits]
     fits |= zip(tasks, side_by_side(matrix.sparkSession, fit, tasks, parallel_fits))
 
