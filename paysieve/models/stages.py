@@ -18,11 +18,11 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultP
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.copies import COPIES, copies_column, count_rows
+from paysieve.functions.copies import copies_column
 from paysieve.layout import KEY, LABEL
 from paysieve.models.candidates import FITTED_CLASSES, Candidate
 from paysieve.models.fraud_model import is_scorable, with_scores
-from paysieve.models.training import TARGET, fit_classifier, held_for_fitting, target
+from paysieve.models.training import TARGET, fit_candidate, held_for_fitting, target
 from paysieve.operators.cleaning import ColumnChoice, dense_columns, drop_incomplete_rows
 from paysieve.operators.completeness import MIN_SHARE, completeness
 from paysieve.operators.encoding import FEATURES, FeatureEncoder
@@ -159,15 +159,16 @@ class FraudClassifier(_HasKeyAndLabel, _HasCandidate, Estimator):
     """Fits ``candidate`` to the rows that have ``features`` and a label, and raises ``NothingToLearn`` without any."""
 
     def _fit(self, dataset: DataFrame) -> FraudClassifierModel:
-        estimator = Candidate(**self.getOrDefault(self.candidate)).estimator()
-        rows = dataset.select(target(self.getLabelCol()), FEATURES, *copies_column(dataset))
-        complete = rows.where(F.col(TARGET).isNotNull() & F.col(FEATURES).isNotNull())
+        candidate = Candidate(**self.getOrDefault(self.candidate))
+        # A filter on the vector would be pushed below the encoder, which would then assemble every vector twice.
+        present = F.explode(F.array_compact(F.array(FEATURES))).alias(FEATURES)
+        rows = dataset.select(target(self.getLabelCol()), present, *copies_column(dataset))
+        complete = rows.withMetadata(FEATURES, dataset.schema[FEATURES].metadata).where(F.col(TARGET).isNotNull())
         model = self._copyValues(FraudClassifierModel())
-        distinct = complete.groupBy(TARGET, FEATURES).agg(count_rows(complete).alias(COPIES))
-        with held_for_fitting(distinct) as (matrix, row_count):
+        with held_for_fitting(complete) as (matrix, row_count):
             if not row_count:
                 raise NothingToLearn("No row has both features and a label.")
-            model.classifier = fit_classifier(estimator, matrix, row_count)
+            model.classifier = fit_candidate(candidate, matrix, row_count)
         return model
 
 

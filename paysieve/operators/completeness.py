@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from paysieve.functions.columns import literal_array, quoted
-from paysieve.functions.copies import COPIES, copies_column
+from paysieve.functions.copies import COPIES, copies, copies_column
 from paysieve.functions.long_form import COLUMN_NAME, COLUMN_NO, VALUE, column_name, melt, one_row_per_column
 from paysieve.functions.rates import rounded_share
 from paysieve.operators.merge import IDENTITY_SUMMARY, TRANSACTION_SUMMARY, Payments
@@ -39,6 +39,10 @@ def completeness(table: DataFrame | Payments) -> DataFrame:
     if isinstance(table, Payments):
         return _merged_completeness(table)
     columns = [name for name in table.columns if name != COPIES]
+    if columns and not table.isStreaming:
+        # Hundreds of sums per row cost several times more than counting patterns, but a stream allows one aggregate.
+        flags = F.expr(_null_flags_sql([field for field in table.schema if field.name != COPIES]))
+        return _profile_of_flags(table, flags, [*batched(range(1, len(columns) + 1), _WORD_BITS)], columns)
     return melt(non_null_counts(table), columns, "bigint", keep=[ROW_COUNT]).select(
         COLUMN_NO, column_name(columns), F.col(ROW_COUNT).alias("row_count"), F.col(VALUE).alias("not_null_count")
     )
@@ -53,7 +57,7 @@ def _null_flags_sql(fields: list[StructField]) -> str:
 
 
 def _merged_completeness(payments: Payments) -> DataFrame:
-    """Join one bit per column in place of the values, and count each pattern of bits before taking it apart."""
+    """Join one bit per column in place of the values."""
     number = {name: position for position, name in enumerate(payments.columns, start=1)}
     in_transactions = [number[name] for name in payments.transactions.columns if name in number]
     # Both tables have a flag for the key; only the first is counted.
@@ -61,10 +65,14 @@ def _merged_completeness(payments: Payments) -> DataFrame:
         None if name == payments.key else number[name] for name in payments.identities.columns if name in number
     ]
     columns_of_word = [*batched(in_transactions, _WORD_BITS), *batched(in_identities, _WORD_BITS)]
+    flags = F.concat(TRANSACTION_SUMMARY, IDENTITY_SUMMARY)
+    return _profile_of_flags(payments.summarised(_null_flags_sql), flags, columns_of_word, payments.columns)
 
+
+def _profile_of_flags(rows: DataFrame, words: Column, columns_of_word: list[tuple], columns: list[str]) -> DataFrame:
+    """Count each pattern of null flags before taking it apart."""
     patterns = (
-        payments.summarised(_null_flags_sql)
-        .select(COPIES, F.posexplode(F.concat(TRANSACTION_SUMMARY, IDENTITY_SUMMARY)).alias("word_no", "word"))
+        rows.select(copies(rows).alias(COPIES), F.posexplode(words).alias("word_no", "word"))
         .groupBy("word_no", "word")
         .agg(F.sum(COPIES).alias(COPIES))
     )
@@ -73,7 +81,7 @@ def _merged_completeness(payments: Payments) -> DataFrame:
         F.sum(COPIES).alias("row_count"),
         F.sum(F.col(COPIES) * (1 - F.getbit("word", "bit"))).alias("not_null_count"),
     )
-    return one_row_per_column(counts, payments.columns).fillna(0)
+    return one_row_per_column(counts, columns).fillna(0)
 
 
 def filled_share(digits: int | None = SHARE_DIGITS) -> Column:
