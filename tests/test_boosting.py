@@ -5,6 +5,7 @@ import pytest
 
 from paysieve.models import blocks, boosting, training
 from paysieve.models.candidates import boosted
+from paysieve.models.fraud_model import FraudModel, apply_classifier
 from paysieve.models.search import cross_validate
 from paysieve.operators.selection import select_features
 from tests.support import counted_jobs, frame
@@ -36,3 +37,24 @@ def test_blocks_hold_every_value_exactly(random_payments):
     found = np.vstack([np.column_stack([part.labels, part.weights, *part.columns]) for part in parts])
     expected = [[row.label, row["_copies"], *row.features.toArray()] for row in random_payments.matrix.collect()]
     assert sorted(found.tolist()) == sorted(expected)
+
+
+@pytest.fixture(scope="module")
+def fitted_both_ways(random_payments):
+    """One model from Spark ML's learner, and one from blocks alone."""
+    expected = random_payments.fit(boosted(4, 16, 3))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training, "MIN_ROWS_FOR_BLOCKS", 1)
+        patch.delattr(training, "fit_classifier")
+        return expected, random_payments.fit(boosted(4, 16, 3))
+
+
+def probabilities(model, payments):
+    return apply_classifier(model.classifier, payments.matrix).select("probability").toArrow()["probability"]
+
+
+def test_a_model_from_blocks_scores_alike_after_reloading(spark, fitted_both_ways, random_payments, tmp_path):
+    _, model = fitted_both_ways
+    model.save(str(tmp_path))
+    reloaded = FraudModel.load(spark, str(tmp_path))
+    np.testing.assert_array_equal(probabilities(reloaded, random_payments), probabilities(model, random_payments))
