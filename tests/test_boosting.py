@@ -6,6 +6,7 @@ import pytest
 from paysieve.models import blocks, boosting, training
 from paysieve.models.candidates import boosted
 from paysieve.models.fraud_model import FraudModel, apply_classifier
+from paysieve.models.inspection import column_importance
 from paysieve.models.search import cross_validate
 from paysieve.operators.selection import select_features
 from tests.support import counted_jobs, frame
@@ -53,6 +54,11 @@ def probabilities(model, payments):
     return apply_classifier(model.classifier, payments.matrix).select("probability").toArrow()["probability"]
 
 
+def test_a_single_fit_gives_the_same_importances(fitted_both_ways):
+    expected, found = map(column_importance, fitted_both_ways)
+    assert found == [pytest.approx(column) for column in expected]
+
+
 def test_a_model_from_blocks_scores_alike_after_reloading(spark, fitted_both_ways, random_payments, tmp_path):
     _, model = fitted_both_ways
     model.save(str(tmp_path))
