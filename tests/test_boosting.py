@@ -54,6 +54,10 @@ def probabilities(model, payments):
     return apply_classifier(model.classifier, payments.matrix).select("probability").toArrow()["probability"]
 
 
+def test_a_single_fit_gives_the_same_probabilities(fitted_both_ways, random_payments):
+    np.testing.assert_allclose(*(probabilities(model, random_payments) for model in fitted_both_ways), atol=1e-12)
+
+
 def test_a_single_fit_gives_the_same_importances(fitted_both_ways):
     expected, found = map(column_importance, fitted_both_ways)
     assert found == [pytest.approx(column) for column in expected]
