@@ -19,6 +19,7 @@ Thresholds = list[np.ndarray]
 
 # The cells of a row are stored in strips of this length, which are much quicker to gather than single cells.
 STRIP = 16
+_STRIPS_PER_SORT = 2**14
 _MIN_SAMPLE_ROWS = 10_000
 
 
@@ -102,6 +103,7 @@ class BinnedBlock(Block):
     usual: np.ndarray
     strips: np.ndarray
     first_strips: np.ndarray
+    padding: int
 
     @classmethod
     def of(cls, block: Block, fine: Thresholds) -> BinnedBlock:
@@ -122,10 +124,14 @@ class BinnedBlock(Block):
             cells[free[rows]] = first + column[rows].astype(np.int64)
             free[rows] += 1
         listed = (first_cells[:-1] + usual, cells.reshape(-1, STRIP), first_strips.astype(np.int32))
-        return cls(block.labels, block.weights, block.folds, columns, *listed)
+        return cls(block.labels, block.weights, block.folds, columns, *listed, int(first_cells[-1]))
+
+    def above(self, slot: int, last_bin: int) -> np.ndarray:
+        """For each row, 1 if it lies above this bin, which is not the last of the slot, and else 0."""
+        return (self.columns[slot] > last_bin).view(np.uint8)
 
     def histogram(self, bins: Bins, rows: Sequence[int], amounts: np.ndarray) -> np.ndarray:
-        """Sum the amounts of the rows by cell. The usual cell of a slot gets what its other cells leave."""
+        """Sum the amounts of the rows by cell."""
         starts = self.first_strips[rows]
         counts = self.first_strips[1:][rows] - starts
         places = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
@@ -133,6 +139,35 @@ class BinnedBlock(Block):
         for start in range(0, len(places), at_once):
             cells = bins.cell_of_fine.take(self.strips.take(places[start : start + at_once], axis=0).ravel())
             np.add.at(sums, cells, np.repeat(of_strips[start : start + at_once], STRIP))
-        sums[-1] = amounts.sum()
+        return self._completed(bins, sums, amounts.sum())
+
+    def cell_sums(self, series: Sequence[np.ndarray]) -> np.ndarray:
+        """For each series of one amount per row: its sums by listed fine cell, then 0 for the padding, and its total.
+
+        The cells are sorted once for all series, a few rows at a time so that the work stays in a processor's cache.
+        """
+        amounts, at_once = np.column_stack(series), 4096
+        sums = np.zeros((self.padding + 2, len(series)))
+        row_of_strip = np.repeat(np.arange(len(self.labels)), np.diff(self.first_strips))
+        for first in range(0, len(self.strips), _STRIPS_PER_SORT):
+            cells = self.strips[first : first + _STRIPS_PER_SORT].ravel()
+            order = np.argsort(cells, kind="stable")[: np.count_nonzero(cells != self.padding)]
+            cells, rows = cells.take(order), row_of_strip[first:].take(order // STRIP)
+            for start in range(0, len(order), at_once):
+                own = cells[start : start + at_once]
+                runs = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+                sums[own[runs]] += np.add.reduceat(amounts.take(rows[start : start + at_once], axis=0), runs)
+        sums[-1] = [own.sum() for own in series]
+        return sums.T
+
+    def coarsened(self, bins: Bins, cell_sums: np.ndarray) -> np.ndarray:
+        """One line of ``cell_sums`` as a histogram."""
+        sums = np.zeros(bins.size, cell_sums.dtype)
+        np.add.at(sums, bins.cell_of_fine, cell_sums[:-1])
+        return self._completed(bins, sums, cell_sums[-1])
+
+    def _completed(self, bins: Bins, sums: np.ndarray, total: complex) -> np.ndarray:
+        """The usual cell of a slot gets what its other cells leave of the total."""
+        sums[-1] = total
         sums[bins.cell_of_fine[self.usual]] += sums[-1] - np.add.reduceat(sums[:-2], bins.first_cells[:-1])
         return sums

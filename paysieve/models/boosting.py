@@ -31,8 +31,14 @@ from paysieve.sources.workspace import supply_executors
 ROOT = 1
 
 # Margins are stored beside the rows after this many trees. Newer trees are applied on the fly, which costs less.
+# Many fits share the cost of storing a block, and so do it twice as often.
 TREES_PER_REFRESH = 10
 
+# From this many fits on, work that they share pays, such as sorting a block by cell to sum all their roots.
+_MANY_FITS = 6
+
+_ALL = slice(None)
+
 # Gains that agree this closely are a tie, which goes to the first slot whatever the order of summation was.
 _TIE = 1e-10
 
@@ -54,17 +60,31 @@ class _Tree:
     step: float
     splits: dict[int, _Split] = field(default_factory=dict)
     means: dict[int, float] = field(default_factory=dict)
+    place_of: dict[int, int] = field(default_factory=lambda: {ROOT: 0})
+
+    def set_mean(self, node: int, mean: float) -> None:
+        """Record the mean residual of a node, and give it a place if it is new."""
+        self.means[node] = mean
+        self.place_of.setdefault(node, len(self.place_of))
+
+    def places(self, block: BinnedBlock) -> np.ndarray:
+        """For each row, the place of its leaf among ``means``."""
+        return np.broadcast_to(self._places(block, ROOT, np.min_scalar_type(len(self.place_of))), len(block.labels))
 
-    def leaves(self, block: BinnedBlock, rows: np.ndarray, node: int = ROOT) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf that any of the rows reach, with those rows."""
-        if not len(rows):
-            return
+    def _places(self, block: BinnedBlock, node: int, kind: np.dtype) -> np.ndarray:
         if (split := self.splits.get(node)) is None:
-            yield node, rows
-            return
-        above = block.columns[split.slot].take(rows) > split.last_bin
-        yield from self.leaves(block, rows.compress(~above), 2 * node)
-        yield from self.leaves(block, rows.compress(above), 2 * node + 1)
+            return kind.type(self.place_of[node])
+        left, right = self._places(block, 2 * node, kind), self._places(block, 2 * node + 1, kind)
+        # Arithmetic on whole columns of bytes is several times quicker than picking out the rows of each side.
+        return left ^ (left ^ right) * block.above(split.slot, split.last_bin)
+
+    def rows_of(self, node: int, places: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """The rows that reach this leaf, of those that ``among`` marks."""
+        return np.flatnonzero((places == self.place_of[node]) & among)
+
+    def steps(self, places: np.ndarray) -> np.ndarray:
+        """What the tree adds to the margins of rows in these places."""
+        return (self.step * np.fromiter(self.means.values(), float)).take(places)
 
     def nodes_to_sum(self, depth: int) -> set[int]:
         """The root, or the lighter of each two siblings at this depth."""
@@ -81,10 +101,21 @@ class _Fit:
     candidate: Candidate
     recent: list[_Tree] = field(default_factory=list)
 
-    def rows_and_margins(self, block: BinnedBlock, stored: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """The rows to learn from, and a copy of the stored margins of the whole block."""
-        margins = np.zeros(len(block.labels)) if stored is None else stored[self.no].copy()
-        return np.flatnonzero(block.folds != self.left_out), margins
+    def margins(
+        self, block: BinnedBlock, stored: np.ndarray | None, trees: int, rows: np.ndarray | slice = _ALL
+    ) -> np.ndarray:
+        """The margins of the rows after this many of the recent trees."""
+        margins = (np.zeros(len(block.labels)) if stored is None else stored[self.no])[rows]
+        for tree in self.recent[:trees]:
+            margins = margins + tree.steps(tree.places(block)[rows])
+        return margins
+
+    def amounts(self, block: BinnedBlock, stored: np.ndarray | None, rows: np.ndarray | slice = _ALL) -> np.ndarray:
+        """What each of the rows adds to a sum of the last tree. One of the fold that is left out adds nothing."""
+        earlier = len(self.recent) - 1
+        margins = self.margins(block, stored, earlier, rows)
+        residuals = _residuals(block.labels[rows], margins, stored is None and not earlier)
+        return block.weights[rows] * (block.folds[rows] != self.left_out) * (1 + 1j * residuals)
 
 
 def fit_boosted(
@@ -99,6 +130,7 @@ def fit_boosted(
     fits = [_Fit(no, fold, candidate) for no, (candidate, fold) in enumerate(wanted)]
     estimators = [candidate.estimator() for candidate, _ in wanted]
     finished, rounds = [[] for _ in fits], max(candidate.max_iter for candidate, _ in wanted)
+    trees_per_refresh = max(TREES_PER_REFRESH // 2, 1) if len(fits) >= _MANY_FITS else TREES_PER_REFRESH
     with ExitStack() as held:
         bins = spark.sparkContext.broadcast({choice: Bins(own, fine) for choice, own in zip(choices, thresholds)})
         held.callback(bins.destroy)
@@ -109,7 +141,7 @@ def fit_boosted(
             for fit in growing:
                 fit.recent.append(_Tree(1.0 if done == 1 else estimators[fit.no].getStepSize()))
             _grow_trees(rows, growing, bins)
-            if done % TREES_PER_REFRESH and done < rounds:
+            if done % trees_per_refresh and done < rounds:
                 continue
             moments = rows.flatMap(partial(_leaf_moments, fits)).reduceByKey(_added).collectAsMap()
             if done < rounds:
@@ -138,11 +170,11 @@ def _grow_trees(rows: RDD[_Rows], fits: Sequence[_Fit], bins: Broadcast) -> None
             held.callback(level.cleanShuffleDependencies)
             for no, node, mean, split in level.keys().collect():
                 tree = by_no[no].recent[-1]
-                tree.means[node] = mean
+                tree.set_mean(node, mean)
                 if split:
                     tree.splits[node] = split
                     for child, total in enumerate((split.left, split.right), start=2 * node):
-                        tree.means[child] = total.imag / total.real
+                        tree.set_mean(child, total.imag / total.real)
             depth += 1
             fits = [fit for fit in fits if depth < fit.candidate.max_depth and fit.recent[-1].nodes_to_sum(depth)]
 
@@ -153,13 +185,6 @@ def _residuals(labels: np.ndarray, margins: np.ndarray, is_first: bool) -> np.nd
     return signs if is_first else 4 * signs / (1 + np.exp(2 * signs * margins))
 
 
-def _add_trees(block: BinnedBlock, trees: Iterable[_Tree], rows: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    for tree in trees:
-        for leaf, reached in tree.leaves(block, rows):
-            margins[reached] += tree.step * tree.means[leaf]
-    return margins
-
-
 def _added(sums: dict, more: Mapping) -> dict:
     for key, amounts in more.items():
         sums[key] = sums[key] + amounts if key in sums else amounts
@@ -169,20 +194,37 @@ def _added(sums: dict, more: Mapping) -> dict:
 def _histograms(fits: Sequence[_Fit], depth: int, bins: Broadcast, parts: Iterable[_Rows]) -> Iterable[tuple]:
     """Per fit, the histograms of the nodes to sum at this depth."""
     sums = {fit.no: {} for fit in fits}
+    layouts = [bins.value[fit.left_out, fit.candidate.max_bins] for fit in fits]
     for block, stored in parts:
-        for fit in fits:
-            *earlier, tree = fit.recent
-            rows, margins = fit.rows_and_margins(block, stored)
-            wanted, own_bins = tree.nodes_to_sum(depth), bins.value[fit.left_out, fit.candidate.max_bins]
-            if nodes := {node: reached for node, reached in tree.leaves(block, rows) if node in wanted}:
-                _add_trees(block, earlier, np.concatenate(list(nodes.values())), margins)
-            for node, reached in nodes.items():
-                residuals = _residuals(block.labels[reached], margins[reached], stored is None and not earlier)
-                amounts = block.weights[reached] * (1 + 1j * residuals)
-                _added(sums[fit.no], {node: block.histogram(own_bins, reached, amounts)})
+        if not depth and len(fits) >= _MANY_FITS:
+            found = _root_histograms(fits, layouts, block, stored)
+        else:
+            found = (_node_histograms(fit, depth, layout, block, stored) for fit, layout in zip(fits, layouts))
+        for fit, histograms in zip(fits, found):
+            _added(sums[fit.no], histograms)
     return sums.items()
 
 
+def _root_histograms(
+    fits: Sequence[_Fit], layouts: Sequence[Bins], block: BinnedBlock, stored: np.ndarray | None
+) -> Iterator[dict]:
+    """Fits that leave out the same fold have the same weights, which are summed once."""
+    folds = list({fit.left_out for fit in fits})
+    weights = [block.weights * (block.folds != fold) for fold in folds]
+    sums = block.cell_sums([*weights, *(fit.amounts(block, stored).imag for fit in fits)])
+    for fit, layout, residuals in zip(fits, layouts, sums[len(folds) :]):
+        yield {ROOT: block.coarsened(layout, sums[folds.index(fit.left_out)] + 1j * residuals)}
+
+
+def _node_histograms(fit: _Fit, depth: int, bins: Bins, block: BinnedBlock, stored: np.ndarray | None) -> dict:
+    tree = fit.recent[-1]
+    places, learning = tree.places(block), block.folds != fit.left_out
+    nodes = {node: tree.rows_of(node, places, learning) for node in tree.nodes_to_sum(depth)}
+    amounts = fit.amounts(block, stored, np.concatenate(list(nodes.values())))
+    by_node = np.split(amounts, np.cumsum([len(rows) for rows in nodes.values()]))
+    return {node: block.histogram(bins, rows, own) for (node, rows), own in zip(nodes.items(), by_node) if len(rows)}
+
+
 def _parent_histograms(growing: set[int], entry: tuple) -> list[tuple]:
     (no, node, _, split), histogram = entry
     return [(no, {node: histogram})] if split and no in growing else []
@@ -220,22 +262,21 @@ def _best_split(histogram: np.ndarray, bins: Bins) -> _Split | None:
 
 def _refreshed(fits: Sequence[_Fit], part: _Rows) -> _Rows:
     block, stored = part
-    return block, np.array([_add_trees(block, fit.recent, *fit.rows_and_margins(block, stored)) for fit in fits])
+    return block, np.array([fit.margins(block, stored, len(fit.recent)) for fit in fits])
 
 
 def _leaf_moments(fits: Sequence[_Fit], part: _Rows) -> Iterator[tuple]:
     """Per recent tree and leaf: the weight, the weighted sums of the residuals and of their squares, and the rows."""
     block, stored = part
     for fit in fits:
-        rows, margins = fit.rows_and_margins(block, stored)
-        for place, tree in enumerate(fit.recent):
-            moments = {}
-            for leaf, reached in tree.leaves(block, rows):
-                weights = block.weights[reached]
-                residuals = _residuals(block.labels[reached], margins[reached], stored is None and not place)
-                moments[leaf] = np.array([weights.sum(), weights @ residuals, weights @ residuals**2, len(reached)])
-                margins[reached] += tree.step * tree.means[leaf]
-            yield (fit.no, place), moments
+        rows = np.flatnonzero(block.folds != fit.left_out)
+        labels, weights, margins = block.labels[rows], block.weights[rows], fit.margins(block, stored, 0, rows)
+        for number, tree in enumerate(fit.recent):
+            places, residuals = tree.places(block)[rows], _residuals(labels, margins, stored is None and not number)
+            terms = (weights, weights * residuals, weights * residuals**2, None)
+            moments = np.column_stack([np.bincount(places, term, len(tree.means)) for term in terms])
+            yield (fit.no, number), {node: own for node, own in zip(tree.means, moments) if node not in tree.splits}
+            margins = margins + tree.steps(places)
 
 
 def _as_model(

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from paysieve.models import blocks, boosting, training
+from paysieve.models import bins, blocks, boosting, training
 from paysieve.models.candidates import boosted
 from paysieve.models.fraud_model import FraudModel, apply_classifier
 from paysieve.models.inspection import column_importance
@@ -68,3 +68,17 @@ def test_a_model_from_blocks_scores_alike_after_reloading(spark, fitted_both_way
     model.save(str(tmp_path))
     reloaded = FraudModel.load(spark, str(tmp_path))
     np.testing.assert_array_equal(probabilities(reloaded, random_payments), probabilities(model, random_payments))
+
+
+def test_the_roots_of_many_fits_are_summed_from_one_sorting_of_a_block(monkeypatch):
+    monkeypatch.setattr(bins, "_STRIPS_PER_SORT", 3000)
+    chance, rows = np.random.default_rng(3), np.arange(5000)
+    columns = [np.zeros(len(rows)), *(chance.poisson(mean, len(rows)) for mean in np.linspace(0.1, 4, 30))]
+    choices = [[np.arange(0.5, 6, step)] * len(columns) for step in (1, 2)]
+    fine = bins.all_thresholds(choices)
+    block = bins.BinnedBlock.of(blocks.Block(rows % 2, np.ones(len(rows)), rows % 4, columns), fine)
+    series = chance.normal(size=(len(choices), len(rows)))
+    for thresholds, amounts, sums in zip(choices, series, block.cell_sums(series), strict=True):
+        layout = bins.Bins(thresholds, fine)
+        expected = [np.bincount(np.searchsorted(*slot), amounts, len(slot[0]) + 1) for slot in zip(thresholds, columns)]
+        np.testing.assert_allclose(block.coarsened(layout, sums)[:-2], np.concatenate(expected), atol=1e-9)
