@@ -22,11 +22,10 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.models.bins import BinnedBlock, Bins, all_thresholds, find_thresholds
-from paysieve.models.blocks import as_blocks, cached
+from paysieve.models.blocks import Block, cached
 from paysieve.models.candidates import SMALLEST_REAL_GAIN, Candidate
 from paysieve.models.fraud_model import as_fitted_by
 from paysieve.session import side_by_side
-from paysieve.sources.workspace import supply_executors
 
 ROOT = 1
 
@@ -119,11 +118,10 @@ class _Fit:
 
 
 def fit_boosted(
-    matrix: DataFrame, row_count: int, wanted: Sequence[tuple[Candidate, int]], rows_without: Mapping[int, DataFrame]
+    blocks: RDD[Block], wanted: Sequence[tuple[Candidate, int]], rows_without: Mapping[int, DataFrame]
 ) -> list[GBTClassificationModel]:
     """Fit each wanted candidate without the fold beside it. ``rows_without`` has the rows that each fold leaves."""
-    spark = matrix.sparkSession
-    supply_executors(spark)
+    spark = rows_without[wanted[0][1]].sparkSession
     choices = list(dict.fromkeys((fold, candidate.max_bins) for candidate, fold in wanted))
     thresholds = side_by_side(spark, lambda choice: find_thresholds(rows_without[choice[0]], choice[1]), choices)
     fine = all_thresholds(thresholds)
@@ -134,7 +132,7 @@ def fit_boosted(
     with ExitStack() as held:
         bins = spark.sparkContext.broadcast({choice: Bins(own, fine) for choice, own in zip(choices, thresholds)})
         held.callback(bins.destroy)
-        binned = as_blocks(matrix, row_count).map(lambda block: (BinnedBlock.of(block, fine), None))
+        binned = blocks.map(lambda block: (BinnedBlock.of(block, fine), None))
         rows = held.enter_context(cached(binned))
         for done in range(1, rounds + 1):
             growing = [fit for fit in fits if done <= fit.candidate.max_iter]

@@ -16,9 +16,9 @@ from pyspark import RDD
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.common import _py2java
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from paysieve.models.blocks import Block, as_blocks, cached
+from paysieve.models.blocks import Block, cached
 from paysieve.models.candidates import Candidate
 from paysieve.models.descent import Asking, Descent
 from paysieve.models.fraud_model import as_fitted_by
@@ -61,10 +61,10 @@ class _Moments:
 
 
 def fit_regressions(
-    matrix: DataFrame, row_count: int, wanted: Sequence[tuple[Candidate, int]]
+    spark: SparkSession, blocks: RDD[Block], wanted: Sequence[tuple[Candidate, int]]
 ) -> dict[tuple[Candidate, int], LogisticRegressionModel]:
     """Fit each wanted candidate without the fold beside it. Those that are left with a single class are passed over."""
-    with cached(as_blocks(matrix, row_count)) as blocks:
+    with cached(blocks):
         by_fold = sorted(blocks.flatMap(_fold_moments).reduceByKey(add).collect())
         moments = {fold: reduce(add, (own for other, own in by_fold if other != fold)) for _, fold in wanted}
         wanted = [(candidate, fold) for candidate, fold in wanted if 0 < moments[fold].fraud < moments[fold].weight]
@@ -77,7 +77,7 @@ def fit_regressions(
     models = {}
     for candidate, fold in wanted:
         end = paths[replace(candidate, max_iter=None), fold][: candidate.max_iter + 1][-1]
-        models[candidate, fold] = _as_model(matrix.sparkSession, candidate, moments[fold].raw_point(end))
+        models[candidate, fold] = _as_model(spark, candidate, moments[fold].raw_point(end))
     return models
 
 

@@ -22,7 +22,6 @@ from paysieve.models.candidates import BOOSTED, LOGISTIC, Candidate
 from paysieve.models.fraud_model import MARGIN, apply_classifier, set_output_columns
 from paysieve.models.regressions import fit_regressions
 from paysieve.models.training import TARGET, TrainingSet, fit_classifier, in_full_tasks, suits_blocks
-from paysieve.operators import splits
 from paysieve.operators.curves import curve_areas
 from paysieve.operators.splits import FOLD, FOLDS
 from paysieve.operators.tracking import CANDIDATE, RUN, TIE_DIGITS, as_history, summarise_fits
@@ -178,7 +177,7 @@ def fit_folds(
     On a large matrix, the fits of a family that needs many passes also share those passes.
     """
     parallel_fits = parallel_fits or _fits_to_fill_the_cluster(training.matrix)
-    matrix = training.matrix.withColumn(FOLD, splits.fold(training.key, folds))
+    matrix = training.with_folds(folds)
     fold_rows, rows_left = [0] * folds, [training.row_count] * folds
     for fold, weighted, distinct in matrix.groupBy(FOLD).agg(count_rows(matrix), F.count("*")).collect():
         fold_rows[fold], rows_left[fold] = weighted, training.row_count - distinct
@@ -197,9 +196,9 @@ def fit_folds(
     if suits_blocks(matrix, training.row_count):
         possible = [(candidate, fold) for candidate, fold in tasks if rows_left[fold]]
         if wanted := [task for task in possible if task[0].model_family == BOOSTED]:
-            fits |= zip(wanted, fit_boosted(matrix, training.row_count, wanted, dict(enumerate(others))))
+            fits |= zip(wanted, fit_boosted(training.blocks(folds), wanted, dict(enumerate(others))))
         if wanted := [task for task in possible if task[0].model_family == LOGISTIC]:
-            fits |= fit_regressions(matrix, training.row_count, wanted)
+            fits |= fit_regressions(matrix.sparkSession, training.blocks(folds), wanted)
     tasks = [task for task in tasks if task not in fits]
     fits |= zip(tasks, side_by_side(matrix.sparkSession, fit, tasks, parallel_fits))
 

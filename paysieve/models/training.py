@@ -6,8 +6,9 @@ import logging
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark import RDD
 from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel, ProbabilisticClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import quoted
 from paysieve.functions.copies import COPIES, copies_column
 from paysieve.layout import KEY, LABEL
-from paysieve.models.blocks import NO_FOLD, TARGET, matrix_width, slots_of_kind
+from paysieve.models.blocks import NO_FOLD, TARGET, Block, as_blocks, matrix_width, slots_of_kind
 from paysieve.models.boosting import fit_boosted
 from paysieve.models.candidates import BOOSTED, Candidate
 from paysieve.models.fraud_model import FraudModel, set_output_columns
+from paysieve.operators import splits
 from paysieve.operators.encoding import FEATURES, FeatureEncoder, nominal_metadata
 from paysieve.operators.selection import Features
 from paysieve.session import shuffle_partitions
@@ -105,7 +107,7 @@ def suits_blocks(matrix: DataFrame, row_count: int) -> bool:
 def fit_candidate(candidate: Candidate, matrix: DataFrame, row_count: int) -> ProbabilisticClassificationModel:
     """Fit one candidate to a design matrix that has ``row_count`` rows, at least one."""
     if candidate.model_family == BOOSTED and suits_blocks(matrix, row_count // SINGLE_FIT_FACTOR):
-        return fit_boosted(matrix, row_count, [(candidate, NO_FOLD)], {NO_FOLD: matrix})[0]
+        return fit_boosted(as_blocks(matrix, row_count), [(candidate, NO_FOLD)], {NO_FOLD: matrix})[0]
     return fit_classifier(candidate.estimator(), matrix, row_count)
 
 
@@ -117,6 +119,17 @@ class TrainingSet:
     matrix: DataFrame
     row_count: int
     key: str
+    _blocks: dict[int, RDD[Block]] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def with_folds(self, folds: int) -> DataFrame:
+        """The matrix with the fold of each row."""
+        return self.matrix.withColumn(splits.FOLD, splits.fold(self.key, folds))
+
+    def blocks(self, folds: int) -> RDD[Block]:
+        """The same as blocks. They are packed and dealt out once, for all families and all searches."""
+        if folds not in self._blocks:
+            self._blocks[folds] = as_blocks(self.with_folds(folds), self.row_count)
+        return self._blocks[folds]
 
     def fit(self, candidate: Candidate) -> FraudModel:
         """Fit the candidate to all the rows."""
