@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.copies import COPIES, copies
@@ -52,6 +52,12 @@ def slots_of_kind(matrix: DataFrame, kind: str) -> set[int]:
     return {slot["idx"] for slot in matrix.schema[FEATURES].metadata.get("ml_attr", {}).get("attrs", {}).get(kind, ())}
 
 
+def tasks_in_full_waves(spark: SparkSession, row_count: int, max_rows: int = MAX_ROWS_PER_TASK) -> int:
+    """The fewest tasks that give every core as many as the others, and none of them more than ``max_rows``."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(row_count / (cores * max_rows)), 1)
+
+
 def as_blocks(matrix: DataFrame, row_count: int) -> RDD[Block]:
     """The rows as blocks, dealt out so that a pass takes as few full waves of tasks as their number allows."""
     spark = matrix.sparkSession
@@ -61,8 +67,7 @@ def as_blocks(matrix: DataFrame, row_count: int) -> RDD[Block]:
     entries = (vector[name].alias(name) for name in ("indices", "values"))
     rows = matrix.select(TARGET, copies(matrix).cast("double").alias(COPIES), fold.alias(FOLD), *entries)
     packed = rows.mapInArrow(partial(_packed_blocks, matrix_width(matrix)), "block_no int, block binary")
-    cores = spark.sparkContext.defaultParallelism
-    tasks = cores * max(math.ceil(row_count / (cores * MAX_ROWS_PER_TASK)), 1)
+    tasks = tasks_in_full_waves(spark, row_count)
     dealt = packed.withColumn("task", (F.spark_partition_id() + F.col("block_no")) % tasks)
     return dealt.repartitionById(tasks, "task").rdd.map(lambda row: pickle.loads(row.block))
 

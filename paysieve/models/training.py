@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import quoted
 from paysieve.functions.copies import COPIES, copies_column
 from paysieve.layout import KEY, LABEL
-from paysieve.models.blocks import NO_FOLD, TARGET, Block, as_blocks, matrix_width, slots_of_kind
+from paysieve.models.blocks import NO_FOLD, TARGET, Block, as_blocks, matrix_width, slots_of_kind, tasks_in_full_waves
 from paysieve.models.boosting import fit_boosted
 from paysieve.models.candidates import BOOSTED, Candidate
 from paysieve.models.fraud_model import FraudModel, set_output_columns
@@ -29,6 +29,9 @@ from paysieve.sources.workspace import landed
 # A fit makes dozens of passes. Below this many rows, starting a task costs more than its share of a pass.
 MIN_ROWS_PER_TASK = 4000
 
+# Every task of every pass reports back, so a regression takes few tasks. Spark ML caches the rows of each in one piece.
+MAX_ROWS_PER_GRADIENT = 250_000
+
 # Gradients are summed in a tree that is deep enough for no step to merge more than about this many.
 GRADIENTS_PER_MERGE = 100
 
@@ -87,6 +90,7 @@ def fit_classifier(
     if copies_column(matrix):
         estimator.setWeightCol(COPIES)
     if isinstance(estimator, LogisticRegression):
+        matrix = matrix.coalesce(tasks_in_full_waves(matrix.sparkSession, row_count, MAX_ROWS_PER_GRADIENT))
         depth = math.ceil(math.log(max(matrix.rdd.getNumPartitions(), 1), GRADIENTS_PER_MERGE))
         estimator.setAggregationDepth(max(depth, 2))
         # Told of two classes, this learner takes a label that never varies for fraud, so it must count them itself.

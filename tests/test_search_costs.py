@@ -2,9 +2,27 @@
 
 from dataclasses import replace
 
+import numpy as np
+import pytest
+
 from paysieve.models import training
 from paysieve.models.candidates import boosted, logistic
 from paysieve.models.search import fit_folds
+from paysieve.sources.workspace import checkpointed
+from tests.support import counted_jobs
+
+
+def task_counts(spark, jobs):
+    tracker = spark.sparkContext.statusTracker()
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds})
+    return [stage.numCompletedTasks for stage in stages if stage]
+
+
+@pytest.fixture(scope="module")
+def scattered_payments(spark, random_payments):
+    """The same payments in five partitions per core."""
+    matrix = random_payments.matrix.repartition(5 * spark.sparkContext.defaultParallelism)
+    return replace(random_payments, matrix=checkpointed(matrix))
 
 
 def test_searches_on_the_same_rows_pack_them_into_blocks_once(random_payments, monkeypatch):
@@ -14,3 +32,11 @@ def test_searches_on_the_same_rows_pack_them_into_blocks_once(random_payments, m
     for candidate in (logistic(0.01, 0, 1), boosted(1, 4, 1)):
         assert all(fitted for (fitted,) in fit_folds(payments, [candidate], folds=2).classifiers)
     assert len(packed) == 1
+
+
+def test_a_refitted_regression_takes_one_task_per_core(spark, random_payments, scattered_payments):
+    with counted_jobs(spark) as jobs:
+        found = scattered_payments.fit(logistic(0.01, 0.5, 3)).classifier
+    assert max(task_counts(spark, jobs)) <= spark.sparkContext.defaultParallelism
+    expected = random_payments.fit(logistic(0.01, 0.5, 3)).classifier
+    np.testing.assert_allclose(found.coefficients.toArray(), expected.coefficients.toArray(), atol=1e-9)
