@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import union_all
 from paysieve.functions.copies import copies_column, count_rows
 from paysieve.layout import PROBABILITY
+from paysieve.models.blocks import tasks_in_full_waves
 from paysieve.models.boosting import fit_boosted
 from paysieve.models.candidates import BOOSTED, LOGISTIC, Candidate
 from paysieve.models.fraud_model import MARGIN, apply_classifier, set_output_columns
@@ -25,7 +26,7 @@ from paysieve.models.training import TARGET, TrainingSet, fit_classifier, in_ful
 from paysieve.operators.curves import curve_areas
 from paysieve.operators.splits import FOLD, FOLDS
 from paysieve.operators.tracking import CANDIDATE, RUN, TIE_DIGITS, as_history, summarise_fits
-from paysieve.session import side_by_side
+from paysieve.session import shuffle_partitions, side_by_side
 from paysieve.sources.inputs import small_table
 
 # A fit leaves the cluster idle between its passes, so several run side by side.
@@ -142,12 +143,14 @@ class FoldFits:
         """Take the exact ROC area of each classifier on its own fold. One job computes all the areas."""
         if rank_by not in (PROBABILITY, MARGIN):
             raise ValueError(f"Rows can be ranked by {PROBABILITY} or by {MARGIN}, but not by {rank_by}.")
+        spark, folds, found = self.matrix.sparkSession, range(len(self.fold_rows)), {}
 
         def score(fold: int) -> DataFrame:
-            return _validation_scores(self.matrix.where(F.col(FOLD) == fold), self.classifiers[fold], rank_by)
+            tasks = tasks_in_full_waves(spark, self.fold_rows[fold] * len(self.candidates))
+            rows = self.matrix.where(F.col(FOLD) == fold).coalesce(min(tasks, shuffle_partitions(spark)))
+            return _validation_scores(rows, self.classifiers[fold], rank_by)
 
-        folds, found = range(len(self.fold_rows)), {}
-        if scored := side_by_side(self.matrix.sparkSession, score, (fold for fold in folds if self.fold_rows[fold])):
+        if scored := side_by_side(spark, score, (fold for fold in folds if self.fold_rows[fold])):
             areas = curve_areas(union_all(scored), [CANDIDATE, FOLD], "score", TARGET)
             found = {(row[CANDIDATE], row[FOLD]): row.roc_auc for row in areas.collect()}
         by_candidate = [[found.get((no, fold)) for fold in folds] for no in range(len(self.candidates))]

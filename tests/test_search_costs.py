@@ -40,3 +40,11 @@ def test_a_refitted_regression_takes_one_task_per_core(spark, random_payments, s
     assert max(task_counts(spark, jobs)) <= spark.sparkContext.defaultParallelism
     expected = random_payments.fit(logistic(0.01, 0.5, 3)).classifier
     np.testing.assert_allclose(found.coefficients.toArray(), expected.coefficients.toArray(), atol=1e-9)
+
+
+def test_each_fold_is_scored_by_one_task_per_core(spark, random_payments, scattered_payments):
+    fits = fit_folds(random_payments, [logistic(0.01, 0, 1)], folds=2)
+    with counted_jobs(spark) as jobs:
+        found = replace(fits, matrix=scattered_payments.with_folds(2)).validate()
+    assert max(task_counts(spark, jobs)) <= 2 * spark.sparkContext.defaultParallelism
+    assert found == fits.validate()
