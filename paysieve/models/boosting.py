@@ -55,7 +55,7 @@ class _Split(NamedTuple):
 
 
 @dataclass
-class _Tree:
+class Tree:
     step: float
     splits: dict[int, _Split] = field(default_factory=dict)
     means: dict[int, float] = field(default_factory=dict)
@@ -98,7 +98,7 @@ class _Fit:
     no: int
     left_out: int
     candidate: Candidate
-    recent: list[_Tree] = field(default_factory=list)
+    recent: list[Tree] = field(default_factory=list)
 
     def margins(
         self, block: BinnedBlock, stored: np.ndarray | None, trees: int, rows: np.ndarray | slice = _ALL
@@ -121,6 +121,17 @@ def fit_boosted(
     blocks: RDD[Block], wanted: Sequence[tuple[Candidate, int]], rows_without: Mapping[int, DataFrame]
 ) -> list[GBTClassificationModel]:
     """Fit each wanted candidate without the fold beside it. ``rows_without`` has the rows that each fold leaves."""
+    grown, width = grow_together(blocks, wanted, rows_without)
+    return [
+        _as_model(rows_without[fold].sparkSession, candidate.estimator(), trees, width)
+        for (candidate, fold), trees in zip(wanted, grown)
+    ]
+
+
+def grow_together(
+    blocks: RDD[Block], wanted: Sequence[tuple[Candidate, int]], rows_without: Mapping[int, DataFrame]
+) -> tuple[list[list[tuple[Tree, dict]]], int]:
+    """The trees of each wanted fit, each with the moments of its leaves, and the number of slots."""
     spark = rows_without[wanted[0][1]].sparkSession
     choices = list(dict.fromkeys((fold, candidate.max_bins) for candidate, fold in wanted))
     thresholds = side_by_side(spark, lambda choice: find_thresholds(rows_without[choice[0]], choice[1]), choices)
@@ -137,7 +148,7 @@ def fit_boosted(
         for done in range(1, rounds + 1):
             growing = [fit for fit in fits if done <= fit.candidate.max_iter]
             for fit in growing:
-                fit.recent.append(_Tree(1.0 if done == 1 else estimators[fit.no].getStepSize()))
+                fit.recent.append(Tree(1.0 if done == 1 else estimators[fit.no].getStepSize()))
             _grow_trees(rows, growing, bins)
             if done % trees_per_refresh and done < rounds:
                 continue
@@ -149,7 +160,7 @@ def fit_boosted(
             for fit in fits:
                 finished[fit.no] += [(tree, moments[fit.no, place]) for place, tree in enumerate(fit.recent)]
             fits = [_Fit(fit.no, fit.left_out, fit.candidate) for fit in fits]
-    return [_as_model(spark, estimator, trees, len(fine)) for estimator, trees in zip(estimators, finished)]
+    return finished, len(fine)
 
 
 def _grow_trees(rows: RDD[_Rows], fits: Sequence[_Fit], bins: Broadcast) -> None:
@@ -278,7 +289,7 @@ def _leaf_moments(fits: Sequence[_Fit], part: _Rows) -> Iterator[tuple]:
 
 
 def _as_model(
-    spark: SparkSession, estimator: GBTClassifier, trees: Sequence[tuple[_Tree, dict]], width: int
+    spark: SparkSession, estimator: GBTClassifier, trees: Sequence[tuple[Tree, dict]], width: int
 ) -> GBTClassificationModel:
     """The trees as a Spark ML model. Only the JVM classes have constructors that take nodes."""
     package = spark._jvm.org.apache.spark
@@ -286,7 +297,7 @@ def _as_model(
     variance, parse = package.mllib.tree.impurity.VarianceCalculator, package.mllib.linalg.Vectors.parse
     regression = package.ml.regression.DecisionTreeRegressionModel
 
-    def build(tree: _Tree, leaves: Mapping[int, np.ndarray], node: int) -> tuple[JavaObject, np.ndarray]:
+    def build(tree: Tree, leaves: Mapping[int, np.ndarray], node: int) -> tuple[JavaObject, np.ndarray]:
         split = tree.splits.get(node)
         children = [build(tree, leaves, 2 * node + side) for side in (0, 1) if split]
         moments = sum(own for _, own in children) if split else leaves[node]

@@ -19,10 +19,11 @@ from paysieve.functions.copies import copies_column, count_rows
 from paysieve.layout import PROBABILITY
 from paysieve.models.blocks import tasks_in_full_waves
 from paysieve.models.boosting import fit_boosted
-from paysieve.models.candidates import BOOSTED, LOGISTIC, Candidate
+from paysieve.models.candidates import BOOSTED, LOGISTIC, TREE, Candidate
 from paysieve.models.fraud_model import MARGIN, apply_classifier, set_output_columns
 from paysieve.models.regressions import fit_regressions
 from paysieve.models.training import TARGET, TrainingSet, fit_classifier, in_full_tasks, suits_blocks
+from paysieve.models.trees import fit_trees
 from paysieve.operators.curves import curve_areas
 from paysieve.operators.splits import FOLD, FOLDS
 from paysieve.operators.tracking import CANDIDATE, RUN, TIE_DIGITS, as_history, summarise_fits
@@ -177,7 +178,7 @@ def fit_folds(
 ) -> FoldFits:
     """Fit every candidate without each fold in turn. All candidates share the folds and the cached matrix.
 
-    On a large matrix, the fits of a family that needs many passes also share those passes.
+    On a large matrix, the fits of a family also share their passes.
     """
     parallel_fits = parallel_fits or _fits_to_fill_the_cluster(training.matrix)
     matrix = training.with_folds(folds)
@@ -198,8 +199,9 @@ def fit_folds(
     fits = {}
     if suits_blocks(matrix, training.row_count):
         possible = [(candidate, fold) for candidate, fold in tasks if rows_left[fold]]
-        if wanted := [task for task in possible if task[0].model_family == BOOSTED]:
-            fits |= zip(wanted, fit_boosted(training.blocks(folds), wanted, dict(enumerate(others))))
+        for family, fit_together in ((BOOSTED, fit_boosted), (TREE, fit_trees)):
+            if wanted := [task for task in possible if task[0].model_family == family]:
+                fits |= zip(wanted, fit_together(training.blocks(folds), wanted, dict(enumerate(others))))
         if wanted := [task for task in possible if task[0].model_family == LOGISTIC]:
             fits |= fit_regressions(matrix.sparkSession, training.blocks(folds), wanted)
     tasks = [task for task in tasks if task not in fits]

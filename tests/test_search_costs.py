@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from paysieve.models import training
-from paysieve.models.candidates import boosted, logistic
+from paysieve.models.candidates import boosted, logistic, tree
 from paysieve.models.search import fit_folds
 from paysieve.sources.workspace import checkpointed
 from tests.support import counted_jobs
@@ -48,3 +48,18 @@ def test_each_fold_is_scored_by_one_task_per_core(spark, random_payments, scatte
         found = replace(fits, matrix=scattered_payments.with_folds(2)).validate()
     assert max(task_counts(spark, jobs)) <= 2 * spark.sparkContext.defaultParallelism
     assert found == fits.validate()
+
+
+def test_decision_trees_share_their_passes_and_have_the_same_nodes(spark, random_payments, monkeypatch):
+    grid = [tree(depth, 12) for depth in (1, 3, 5)]
+    expected = fit_folds(random_payments, grid, folds=2)
+    monkeypatch.setattr(training, "MIN_ROWS_FOR_BLOCKS", 1)
+    monkeypatch.delattr("paysieve.models.search.fit_classifier")
+    found = fit_folds(random_payments, grid, folds=2)
+    shared, alone = (
+        [line for trees in fits.classifiers for fitted in trees for line in fitted.toDebugString.splitlines()[1:]]
+        for fits in (found, expected)
+    )
+    assert shared == alone and any(" in {" in line for line in shared)
+    assert sorted(found.leaf_counts().collect()) == sorted(expected.leaf_counts().collect())
+    assert found.validate() == expected.validate()
