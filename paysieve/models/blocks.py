@@ -41,6 +41,11 @@ class Block:
     columns: list[np.ndarray]
 
 
+def holds_bits(column: np.ndarray) -> bool:
+    """Whether a column of a block has only 0 and 1."""
+    return column.dtype == np.uint8 and column.max(initial=0) <= 1
+
+
 def matrix_width(matrix: DataFrame) -> int:
     """The number of slots of a design matrix that has at least one row."""
     declared = matrix.schema[FEATURES].metadata.get("ml_attr", {}).get("num_attrs")

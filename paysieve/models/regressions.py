@@ -6,9 +6,10 @@ and results sent to the driver does not depend on the size of the grid.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import chain, starmap
 from operator import add
 
 import numpy as np
@@ -18,13 +19,13 @@ from pyspark.ml.common import _py2java
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import SparkSession
 
-from paysieve.models.blocks import Block, cached
+from paysieve.models.blocks import Block, cached, holds_bits
 from paysieve.models.candidates import Candidate
 from paysieve.models.descent import Asking, Descent
 from paysieve.models.fraud_model import as_fitted_by
 
 # Rows that are widened to doubles at once. They fit in the cache of a processor.
-_ROWS_AT_ONCE = 2048
+_ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -60,12 +61,50 @@ class _Moments:
         return loss, np.append((by_slot - errors * self.mean) * self.scale, errors)
 
 
+@dataclass(frozen=True)
+class _Panel:
+    """The rows of one fold of a block, laid out so that a few of them are quick to widen.
+
+    The slots that hold only 0 and 1 are packed into ``bits``, and the others lie in ``tables``, one per type. Each has
+    a line per row. ``slots`` says which they are, in that order.
+    """
+
+    fold: int
+    labels: np.ndarray
+    weights: np.ndarray
+    slots: np.ndarray
+    bits: np.ndarray
+    tables: list[np.ndarray]
+
+    @classmethod
+    def of_folds(cls, block: Block) -> Iterator[_Panel]:
+        """One panel for each fold that has rows in the block."""
+        by_type = {"bits": []}
+        for slot, column in enumerate(block.columns):
+            by_type.setdefault("bits" if holds_bits(column) else column.dtype.name, []).append(slot)
+        flags, *others = (np.array([block.columns[slot] for slot in own]) for own in by_type.values())
+        tables = [np.packbits(flags.astype(np.uint8, copy=False).reshape(-1, len(block.labels)), axis=0), *others]
+        slots = np.array(list(chain(*by_type.values())))
+        for fold in np.unique(block.folds).tolist():
+            rows = np.flatnonzero(block.folds == fold)
+            bits, *own = (table.take(rows, axis=1).T.copy() for table in tables)
+            yield cls(fold, block.labels[rows], block.weights[rows], slots, bits, own)
+
+    def pieces(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Values as doubles in the order of ``slots``, labels and weights, for a few rows at a time."""
+        flags = len(self.slots) - sum(table.shape[1] for table in self.tables)
+        for start in range(0, len(self.labels), _ROWS_AT_ONCE):
+            part = slice(start, start + _ROWS_AT_ONCE)
+            tables = [np.unpackbits(self.bits[part], axis=1, count=flags), *(table[part] for table in self.tables)]
+            yield np.hstack(tables, dtype=float), self.labels[part], self.weights[part]
+
+
 def fit_regressions(
     spark: SparkSession, blocks: RDD[Block], wanted: Sequence[tuple[Candidate, int]]
 ) -> dict[tuple[Candidate, int], LogisticRegressionModel]:
     """Fit each wanted candidate without the fold beside it. Those that are left with a single class are passed over."""
-    with cached(blocks):
-        by_fold = sorted(blocks.flatMap(_fold_moments).reduceByKey(add).collect())
+    with cached(blocks.flatMap(_Panel.of_folds)) as panels:
+        by_fold = sorted(panels.map(_fold_moments).reduceByKey(add).collect())
         moments = {fold: reduce(add, (own for other, own in by_fold if other != fold)) for _, fold in wanted}
         wanted = [(candidate, fold) for candidate, fold in wanted if 0 < moments[fold].fraud < moments[fold].weight]
         # A short descent is the start of a long one, which comes later here and takes its place.
@@ -73,7 +112,7 @@ def fit_regressions(
             (replace(candidate, max_iter=None), fold): _descent(candidate, moments[fold])
             for candidate, fold in sorted(wanted, key=lambda fit: fit[0].max_iter)
         }
-        paths = _descend_together(blocks, descents, moments)
+        paths = _descend_together(panels, descents, moments)
     models = {}
     for candidate, fold in wanted:
         end = paths[replace(candidate, max_iter=None), fold][: candidate.max_iter + 1][-1]
@@ -81,16 +120,15 @@ def fit_regressions(
     return models
 
 
-def _fold_moments(block: Block) -> list[tuple[int, _Moments]]:
-    found = []
-    for fold in np.unique(block.folds).tolist():
-        rows = np.flatnonzero(block.folds == fold)
-        weights, values = block.weights[rows], np.array([column.take(rows) for column in block.columns], float)
-        # Measured from its first value, a constant slot has a scatter of exactly 0.
-        mean = values[:, 0] + (values - values[:, :1]) @ weights / weights.sum()
-        scatter = (values - mean[:, None]) ** 2 @ weights
-        found.append((fold, _Moments(weights.sum(), weights @ weights, weights @ block.labels[rows], mean, scatter)))
-    return found
+def _fold_moments(panel: _Panel) -> tuple[int, _Moments]:
+    found, order = reduce(add, starmap(_moments, panel.pieces())), np.argsort(panel.slots)
+    return panel.fold, replace(found, mean=found.mean[order], scatter=found.scatter[order])
+
+
+def _moments(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> _Moments:
+    # Measured from its first value, a constant slot has a scatter of exactly 0.
+    mean = values[0] + weights @ (values - values[0]) / weights.sum()
+    return _Moments(weights.sum(), weights @ weights, weights @ labels, mean, weights @ (values - mean) ** 2)
 
 
 def _descent(candidate: Candidate, moments: _Moments) -> Asking[list[np.ndarray]]:
@@ -100,7 +138,7 @@ def _descent(candidate: Candidate, moments: _Moments) -> Asking[list[np.ndarray]
     return descent.path(start, candidate.max_iter)
 
 
-def _descend_together(blocks: RDD[Block], descents: dict, moments: dict[int, _Moments]) -> dict:
+def _descend_together(panels: RDD[_Panel], descents: dict, moments: dict[int, _Moments]) -> dict:
     """The path of each descent. One pass answers the next question of all that have not ended."""
     asked, paths = dict.fromkeys(descents), {}
     answers = [None] * len(asked)
@@ -115,22 +153,22 @@ def _descend_together(blocks: RDD[Block], descents: dict, moments: dict[int, _Mo
             return paths
         folds = [fold for _, fold in asked]
         points = np.array([moments[fold].raw_point(point) for fold, point in zip(folds, asked.values())])
-        sums = blocks.map(partial(_loss_sums, points, np.array(folds))).treeReduce(add)
+        sums = panels.map(partial(_loss_sums, points, np.array(folds))).treeReduce(add)
         answers = [moments[fold].standardised_loss(own) for fold, own in zip(folds, sums)]
 
 
-def _loss_sums(points: np.ndarray, left_out: np.ndarray, block: Block) -> np.ndarray:
+def _loss_sums(points: np.ndarray, left_out: np.ndarray, panel: _Panel) -> np.ndarray:
     """One row per point: the weighted errors summed with each slot and on their own, and then the weighted loss."""
-    sums = np.zeros((len(points), len(block.columns) + 2))
-    for start in range(0, len(block.labels), _ROWS_AT_ONCE):
-        part = slice(start, start + _ROWS_AT_ONCE)
-        values, labels = np.array([column[part] for column in block.columns], float), block.labels[part]
-        weights = block.weights[part] * (block.folds[part] != left_out[:, None])
-        margins = points[:, :-1] @ values + points[:, -1:]
+    learning, width = np.flatnonzero(left_out != panel.fold), len(panel.slots)
+    coefficients, intercepts = points[np.ix_(learning, panel.slots)], points[learning, -1:]
+    own, sums = np.zeros((len(learning), width + 2)), np.zeros((len(points), width + 2))
+    for values, labels, weights in panel.pieces():
+        margins = coefficients @ values.T + intercepts
         odds = np.exp(-np.abs(margins))
         errors = weights * (np.where(margins > 0, 1, odds) / (1 + odds) - labels)
-        losses = weights * (np.maximum(margins, 0) - labels * margins + np.log1p(odds))
-        sums += np.column_stack([errors @ values.T, errors.sum(axis=1), losses.sum(axis=1)])
+        losses = np.maximum(margins, 0) - labels * margins + np.log1p(odds)
+        own += np.column_stack([errors @ values, errors.sum(axis=1), losses @ weights])
+    sums[np.ix_(learning, [*panel.slots, width, width + 1])] = own
     return sums
 
 

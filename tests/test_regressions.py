@@ -1,10 +1,12 @@
 """Logistic regressions in shared passes have the coefficients of Spark ML's own learner, in far fewer jobs."""
 
+import pickle
 from itertools import chain
 
 import numpy as np
 
-from paysieve.models import training
+from paysieve.models import regressions, training
+from paysieve.models.blocks import Block
 from paysieve.models.candidates import logistic
 from paysieve.models.search import fit_folds
 from tests.support import counted_jobs
@@ -21,3 +23,17 @@ def test_regressions_share_their_passes_and_stop_at_the_same_points(spark, rando
         points = ([*model.coefficients.toArray(), model.intercept] for model in (shared, alone))
         np.testing.assert_allclose(*points, atol=1e-9)
     assert len(together) < len(apart) / 4
+
+
+def test_a_pass_reads_one_bit_per_flag_and_skips_the_fold_that_is_left_out():
+    chance, rows = np.random.default_rng(4), np.arange(3000)
+    flags = chance.integers(2, size=(200, len(rows)), dtype=np.uint8)
+    columns = [chance.normal(size=len(rows)), *flags, (rows % 7).astype(np.uint8), (rows / 8).astype(np.float32)]
+    block = Block((rows % 2).astype(np.int8), 1.0 + rows % 5, rows % 3, columns)
+    panels, values = list(regressions._Panel.of_folds(block)), np.array(columns, float)
+    points, left_out = chance.normal(size=(2, len(columns) + 1)) / 99, np.array([0, 2])
+    errors = 1 / (1 + np.exp(-points[:, :-1] @ values - points[:, -1:])) - block.labels
+    expected = (errors * block.weights * (block.folds != left_out[:, None])) @ values.T
+    found = sum(regressions._loss_sums(points, left_out, panel) for panel in panels)
+    np.testing.assert_allclose(found[:, :-2], expected)
+    assert len(pickle.dumps(panels)) < flags.nbytes / 3
