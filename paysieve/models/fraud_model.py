@@ -77,7 +77,7 @@ class FraudModel:
         No row is dropped. One with a null or NaN in a feature column is not scorable and gets nulls; text that the
         vocabularies lack is no obstacle.
         """
-        checked = self.encoder.with_features(rows.withColumn(SCORABLE, is_scorable(rows, self.encoder)))
+        checked = self.encoder.with_scoring_features(rows.withColumn(SCORABLE, is_scorable(rows, self.encoder)))
         return with_scores(self.classifier, checked, F.col(SCORABLE)).drop(FEATURES)
 
     def save(self, folder: str) -> None:

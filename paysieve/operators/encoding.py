@@ -22,6 +22,9 @@ from paysieve.sources.versions import current_version, new_version
 
 FEATURES = "features"
 
+# Up to this many slots, a dense vector is quicker to build and to read than a sparse one.
+MAX_DENSE_SLOTS = 1024
+
 _CELL_TYPE = f"struct<{COLUMN_NAME} string, {LEVEL} string, {LEVEL_INDEX} int, width int, hot_slot int>"
 
 
@@ -35,6 +38,12 @@ def nominal_metadata(categories: int) -> dict:
     return {"ml_attr": {"type": "nominal", "num_vals": categories}}
 
 
+def _one_hot_array(index: str, width: int) -> Column:
+    """``width`` numbers with a 1 at the index, if it is below that: a window on a constant with a 1 in its middle."""
+    constant = literal_array([*[0.0] * width, 1.0, *[0.0] * width], "double")
+    return F.slice(constant, F.expr(f"{width + 1} - least({quoted(index)}, {width})"), width)
+
+
 @dataclass(frozen=True)
 class FeatureEncoder:
     """A choice of feature columns with the vocabularies learned for them.
@@ -89,6 +98,19 @@ class FeatureEncoder:
         )
         return assembled.drop(*map(index_column, self.widths), *map(vector_column, self.widths))
 
+    def with_scoring_features(self, rows: DataFrame) -> DataFrame:
+        """Add ``features`` with the values of ``with_features``, for vectors that are read once and never stored.
+
+        Unless they are very wide, they are dense and made from one array, which spares a vector per text column.
+        """
+        if not 0 < len(self.features.numeric) + sum(self.widths.values()) <= MAX_DENSE_SLOTS:
+            return self.with_features(rows)
+        numbers = ", ".join(f"coalesce(double({quoted(name)}), double('NaN'))" for name in self.features.numeric)
+        parts = [F.expr(f"array({numbers})")] if numbers else []
+        parts += [_one_hot_array(index_column(name), width) for name, width in self.widths.items() if width]
+        assembled = self.vocabulary.with_indexes(rows).select("*", array_to_vector(F.concat(*parts)).alias(FEATURES))
+        return assembled.drop(*map(index_column, self.widths))
+
     def one_hot_cells(self, rows: DataFrame, key: str) -> DataFrame:
         """The one-hot encoding as plain columns, one row per input row and categorical column.
 
