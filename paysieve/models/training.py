@@ -23,7 +23,7 @@ from paysieve.models.fraud_model import FraudModel, set_output_columns
 from paysieve.operators import splits
 from paysieve.operators.encoding import FEATURES, FeatureEncoder, nominal_metadata
 from paysieve.operators.selection import Features
-from paysieve.session import shuffle_partitions
+from paysieve.session import WIDE_SCANS, configured, shuffle_partitions
 from paysieve.sources.workspace import landed
 
 # A fit makes dozens of passes. Below this many rows, starting a task costs more than its share of a pass.
@@ -70,7 +70,8 @@ def held_for_fitting(matrix: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     """
     if not copies_column(matrix):
         matrix = matrix.groupBy(*map(quoted, matrix.columns)).agg(F.count("*").alias(COPIES))
-    stored = landed(matrix)
+    with configured(matrix.sparkSession, WIDE_SCANS):
+        stored = landed(matrix)
     row_count = stored.count()
     tasks = max(1, min(row_count // MIN_ROWS_PER_TASK, shuffle_partitions(matrix.sparkSession)))
     content = F.xxhash64(*map(quoted, stored.columns))

@@ -9,6 +9,7 @@ from paysieve.functions.columns import text_columns
 from paysieve.layout import CARD_COMPANY, IDENTITY_SCHEMA, PRODUCT, TRANSACTION_SCHEMA
 from paysieve.operators.cleaning import ColumnChoice, clean
 from paysieve.operators.merge import Payments
+from paysieve.session import WIDE_SCANS, configured
 from paysieve.sources.csv_files import InferredTable, read_declared, read_inferred
 from paysieve.sources.inputs import read_input
 from paysieve.sources.line_archive import write_files
@@ -42,7 +43,8 @@ def clean_payments(spark: SparkSession, data_dir: str, column_choice: str | None
 
 def learning_rows(spark: SparkSession, data_dir: str, column_choice: str | None = None) -> DataFrame:
     """The clean table, joined once and stored by column for the several passes that learning makes over it."""
-    return landed(clean_payments(spark, data_dir, column_choice).counted())
+    with configured(spark, WIDE_SCANS):
+        return landed(clean_payments(spark, data_dir, column_choice).counted())
 
 
 def categories(payments: Payments) -> tuple[DataFrame, list[str]]:

@@ -7,6 +7,7 @@ from paysieve.models.candidates import tree
 from paysieve.models.training import train
 from paysieve.operators import encoding
 from paysieve.operators.selection import select_features
+from paysieve.plans import stages
 from paysieve.sources.workspace import landed
 from tests.support import frame
 
@@ -29,3 +30,11 @@ def test_scoring_makes_no_vector_per_text_column(spark):
     scored = train(rows, select_features(rows.schema), tree(1, 4)).score(rows).select("isfraud", "probability")
     assert set(scored.collect()) == {(0, 0.0), (1, 1.0)}
     assert scored._jdf.queryExecution().optimizedPlan().toString().count("UDF(") < len(texts)
+
+
+def test_learning_reads_small_batches_and_leaves_the_session_as_it_was(spark, awkward_dir, monkeypatch):
+    setting, sizes = "spark.sql.parquet.columnarReaderBatchSize", []
+    usual = spark.conf.get(setting)
+    monkeypatch.setattr(stages, "landed", lambda rows: sizes.append(spark.conf.get(setting)))
+    stages.learning_rows(spark, awkward_dir)
+    assert int(sizes[0]) < int(usual) and spark.conf.get(setting) == usual
