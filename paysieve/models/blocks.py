@@ -40,6 +40,16 @@ class Block:
     folds: np.ndarray
     columns: list[np.ndarray]
 
+    def __getstate__(self) -> dict:
+        """Every pass reads a stored block anew, so the columns of 0 and 1, often most of them, are stored as bits."""
+        columns = [None if holds_bits(column) else column for column in self.columns]
+        bits = [np.packbits(column) for column, kept in zip(self.columns, columns) if kept is None]
+        return vars(self) | {"columns": columns, "bits": np.array(bits, np.uint8)}
+
+    def __setstate__(self, state: dict) -> None:
+        unpacked = (np.unpackbits(bits, count=len(state["labels"])) for bits in state.pop("bits"))
+        vars(self).update(state, columns=[next(unpacked) if column is None else column for column in state["columns"]])
+
 
 def holds_bits(column: np.ndarray) -> bool:
     """Whether a column of a block has only 0 and 1."""

@@ -1,5 +1,7 @@
 """Boosting in shared passes gives the models of Spark ML's own learner, in far fewer jobs."""
 
+import pickle
+
 import numpy as np
 import pytest
 
@@ -82,3 +84,12 @@ def test_the_roots_of_many_fits_are_summed_from_one_sorting_of_a_block(monkeypat
         layout = bins.Bins(thresholds, fine)
         expected = [np.bincount(np.searchsorted(*slot), amounts, len(slot[0]) + 1) for slot in zip(thresholds, columns)]
         np.testing.assert_allclose(block.coarsened(layout, sums)[:-2], np.concatenate(expected), atol=1e-9)
+
+
+def test_a_stored_block_takes_one_bit_per_flag():
+    rows = np.arange(5001)
+    flags = np.random.default_rng(5).integers(2, size=(200, len(rows)), dtype=np.uint8)
+    block = blocks.Block(flags[0], np.ones(len(rows)), flags[1], [rows / 3, *flags, rows.astype(np.uint8)])
+    stored = pickle.dumps(block)
+    np.testing.assert_array_equal(pickle.loads(stored).columns, block.columns)
+    assert len(stored) < flags.nbytes / 3
